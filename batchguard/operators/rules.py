@@ -10,7 +10,9 @@ the small per-batch table, never over rows.
 
 Outcome of a rule: ``Passed``, ``Failed``, or ``Anomaly`` for volume rules.
 Missing means NULL, or NaN in a floating column; bounds and statistics skip
-missing values.
+missing values. A missing bound means "unbounded"; a rule missing its
+threshold or age limit cannot pass (it fails closed) but still reports its
+actual value.
 """
 
 from __future__ import annotations
@@ -252,6 +254,12 @@ def _applies(r: Rule) -> Column:
     return F.lit(True) if r.context is None else F.col("context") == F.lit(r.context)
 
 
+def _param(value: float | None) -> Column:
+    """A rule parameter as a literal; a missing threshold or age limit is NULL,
+    so the comparison fails and the rule fails closed."""
+    return F.lit(value).cast("double")
+
+
 def _passed_outcome(passed: Column) -> Column:
     return F.when(passed, F.lit(PASSED)).otherwise(F.lit(FAILED))
 
@@ -279,24 +287,20 @@ def _rule_result(r: Rule, key_index: dict) -> tuple[Column, Column]:
         ok = m.isNull() | (m <= F.lit(r.upper_bound)) if r.upper_bound is not None else F.lit(True)
         return _passed_outcome(ok), m.cast("double")
     if kind == "compliance":
-        if r.threshold is None:
-            raise ValueError(f"compliance rule {rid} has no threshold")
         actual = F.when(n > 0, F.col(f"comply_{rid}") / n)
-        return _passed_outcome(F.coalesce(actual > F.lit(r.threshold), F.lit(False))), actual
+        return _passed_outcome(F.coalesce(actual > _param(r.threshold), F.lit(False))), actual
     if kind == "row_count_ratio":
-        if r.threshold is None:
-            raise ValueError(f"row_count_ratio rule {rid} has no threshold")
         ratio = F.when((F.col("hist_n") >= MIN_HISTORY) & (F.col("hist_mean") != 0),
                        n / F.col("hist_mean"))
-        outcome = F.when(ratio.isNull() | (ratio > F.lit(r.threshold)), F.lit(PASSED)) \
+        outcome = F.when(ratio.isNull() | (ratio > _param(r.threshold)), F.lit(PASSED)) \
                    .otherwise(F.lit(ANOMALY))
         return outcome, ratio
     if kind == "freshness":
-        if r.max_age_hours is None:
-            raise ValueError(f"freshness rule {rid} has no max_age_hours")
         tested = F.col(f"fresh_{rid}")
-        ok = F.coalesce(at_or_after_age_limit(tested, F.col("checked_at"), r.max_age_hours),
-                        F.lit(False))
+        ok = F.lit(False)
+        if r.max_age_hours is not None:
+            ok = F.coalesce(at_or_after_age_limit(tested, F.col("checked_at"), r.max_age_hours),
+                            F.lit(False))
         return _passed_outcome(ok), hours_between(F.col("checked_at"), tested)
     raise ValueError(f"rule {rid}: {kind} is not a check")
 
