@@ -76,7 +76,6 @@ def apply_guardrails(diagnoses: DataFrame, max_failed_ratio: float = MAX_FAILED_
     action, message = guarded(F.col("severity"), F.col("recommended_action"),
                               F.col("confidence_score"), F.col("failed_rules"),
                               F.col("total_rules"), max_failed_ratio, min_confidence)
-    out = diagnoses.withColumn("recommended_action", action) \
-        .withColumn("guardrail_applied", message)
+    out = diagnoses.withColumns({"recommended_action": action, "guardrail_applied": message})
     return out.withColumn("route", route(F.col("recommended_action"), F.col("confidence_score"),
                                          min_confidence))

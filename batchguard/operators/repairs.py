@@ -114,10 +114,12 @@ def deduplicate(rows: DataFrame, keys=None, keep: str | None = None,
     if not keys:
         return rows.distinct()
     group = by + [k for k in keys if k not in by]
-    for k in group + list(order_by or []):
+    for k in group:
         _dtype(rows, k)
     if keep is None:
         return rows.dropDuplicates(group)
+    for k in order_by:
+        _dtype(rows, k)
     if keep not in ("first", "last"):
         raise ValueError(f"unknown keep {keep!r}")
     pick = F.min_by if keep == "first" else F.max_by
