@@ -194,13 +194,22 @@ def normalize_action(raw: Column) -> Column:
     return F.coalesce(F.try_element_at(_map(ACTION_NAMES), key), F.lit("ALERT_ONLY"))
 
 
+def distinct_replies(replies: DataFrame) -> DataFrame:
+    """One row per reply id (a reply stored twice is an identical copy).
+
+    Replies without an id (stand-ins made in this run) are all kept.
+    """
+    with_id = replies.filter(F.col("reply_id").isNotNull()).dropDuplicates(["reply_id"])
+    return with_id.unionByName(replies.filter(F.col("reply_id").isNull()))
+
+
 def parse_replies(replies: DataFrame) -> DataFrame:
     """One normalised diagnosis per distinct reply.
 
     Columns: reply_id, batch_id, attempt, requested_at, root_cause, severity,
     recommended_action, confidence_score, fix_type, parse_status, json_text.
     """
-    base = replies.dropDuplicates(["reply_id"])
+    base = distinct_replies(replies)
     text = F.col("reply_text")
     json_text = strict_object(json_candidate(text))
     base = base.select("reply_id", "batch_id", "attempt", "requested_at", "reply_text",

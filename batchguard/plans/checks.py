@@ -66,8 +66,10 @@ class CheckRun:
     def rules(self) -> list[R.Rule]:
         return R.load_rules(tables.read_quality_rules(self.spark, self.data_dir))
 
+    zone_prefix = ""
+
     def zone(self, name: str) -> str:
-        return f"{zone_root(self.spark, self.data_dir)}/{name}"
+        return f"{zone_root(self.spark, self.data_dir)}/{self.zone_prefix}{name}"
 
     # ---- shared results -----------------------------------------------
     @cached_property

@@ -137,6 +137,9 @@ class Workflow(CheckRun):
                  max_failed_ratio: float = P.MAX_FAILED_RATIO,
                  min_confidence: float = P.MIN_CONFIDENCE):
         super().__init__(spark, data_dir)
+        if offline_fallback:
+            # The full pipeline is its own deployment with its own zones.
+            self.zone_prefix = "pipeline/"
         self.run_id = run_id
         self.run_ts = run_ts
         self.offline_fallback = offline_fallback
@@ -225,8 +228,9 @@ class Workflow(CheckRun):
         path, cast_path = self.zone("remediated"), self.zone("remediated_cast")
         zones.refuse_overlap(path, self.data_dir)
         fix_batches = self.plans.select("batch_id")
-        zones.overwrite_partitions(self.fixed_rows(), path, ["batch_id"])
+        # Clear this run's batches first: a repair may leave a batch without rows.
         zones.empty_partitions(self.spark, path, "batch_id", fix_batches, schemas.RAW_ORDERS)
+        zones.overwrite_partitions(self.fixed_rows(), path, ["batch_id"])
         zones.overwrite_partitions(self.cast_rows(), cast_path, ["batch_id"])
 
     def remediated_rows(self) -> DataFrame:
