@@ -9,6 +9,7 @@ batch that may hold a third of all rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +40,15 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     if rows <= broadcast_limit(big.sparkSession):
         small = F.broadcast(small)
     return big.join(small, on, how)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it once.
+
+    Persisting first lets the checkpoint write read the computed rows instead
+    of running the plan a second time; the checkpoint survives lost executors.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out

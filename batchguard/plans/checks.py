@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchguard import schemas
-from batchguard.functions.joins import join_small, measured
+from batchguard.functions.joins import cut_lineage, join_small, measured
 from batchguard.operators import metrics as M
 from batchguard.operators import rules as R
 from batchguard.operators import summary as S
@@ -37,6 +37,8 @@ METRICS_SCHEMA = T.StructType([
 
 SUMMARY_JSON_SCHEMA = schemas.SUMMARY
 
+LEDGER_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
+
 
 class CheckRun:
     """Inputs and shared intermediate results of one check run over a dataset."""
@@ -76,7 +78,7 @@ class CheckRun:
     def _profiled(self):
         batches = self.batches
         profile, key_sets = R.batch_profile(self.raw, batches, self.rules)
-        return profile.checkpoint(), key_sets
+        return cut_lineage(profile), key_sets
 
     @property
     def profile(self) -> DataFrame:
@@ -85,7 +87,7 @@ class CheckRun:
     @cached_property
     def outcomes(self) -> DataFrame:
         out = R.evaluate(self.profile, self.rules, self._profiled[1])
-        return out.checkpoint()
+        return cut_lineage(out)
 
     @cached_property
     def metric_rows(self) -> DataFrame:
@@ -109,14 +111,19 @@ class CheckRun:
 
     # ---- writes ---------------------------------------------------------
     def write_outcomes(self) -> None:
-        zones.overwrite_partitions(self.outcomes, self.zone("outcomes"), ["batch_id"])
+        """Per-rule outcomes, partitioned by context: a check run covers every
+        landed batch of the contexts it reads, so it replaces their partitions
+        whole, with one commit per context instead of one per batch."""
+        out = self.outcomes.join(self.batches.select("batch_id", "context"), "batch_id")
+        zones.overwrite_partitions(out, self.zone("outcomes"), ["context"], small=True)
 
     def write_metrics(self) -> None:
-        zones.overwrite_partitions(self.metric_rows, self.zone("metrics"), ["context", "batch_id"])
+        zones.overwrite_partitions(self.metric_rows, self.zone("metrics"), ["context", "batch_id"],
+                                   small=True)
 
     def write_summary(self) -> None:
         zones.overwrite_partitions(self.summary_records, self.zone("summary"), ["batch_id"],
-                                   fmt="json", options={"ignoreNullFields": "false"})
+                                   fmt="json", options={"ignoreNullFields": "false"}, small=True)
 
     def write_curated(self, hold_anomalies: bool = False) -> str:
         """Publish unchanged rows of publishable batches; clear batches that lost it."""
@@ -128,8 +135,14 @@ class CheckRun:
         publish = gate.filter("publishable").select("batch_id")
         rows = self.batch_rows(publish).select(*schemas.RAW_COLUMNS)
         zones.overwrite_partitions(rows, path, ["batch_id"])
-        zones.empty_partitions(self.spark, path, "batch_id",
-                               gate.filter(~F.col("publishable")), schemas.RAW_ORDERS)
+        # The ledger lists the batches the zone publishes; only batches that
+        # lost their status since the last run need their partition emptied.
+        ledger_path = f"{path}/_published"
+        previous = zones.read_zone(self.spark, ledger_path, LEDGER_SCHEMA)
+        lost = previous.join(gate.filter(~F.col("publishable")), "batch_id", "left_semi")
+        zones.empty_partitions(self.spark, path, "batch_id", lost, schemas.RAW_ORDERS)
+        ledger = previous.join(gate.select("batch_id"), "batch_id", "left_anti").unionByName(publish)
+        cut_lineage(ledger).write.mode("overwrite").parquet(ledger_path)
         return path
 
     def read_curated(self, hold_anomalies: bool = False) -> DataFrame:
@@ -259,7 +272,7 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     run = CheckRun(spark, data_dir)
-    profile = M.batch_metrics(run.raw, run.batches).checkpoint()
+    profile = cut_lineage(M.batch_metrics(run.raw, run.batches))
     return M.metric_anomalies(profile, run.batches)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchguard import schemas
+from batchguard.functions.joins import cut_lineage
 from batchguard.operators import diagnosis as D
 from batchguard.operators import incidents as I
 from batchguard.operators import policy as P
@@ -48,7 +49,7 @@ def diagnose_with_model(spark: SparkSession, data_dir: str, model=None) -> DataF
     if model is None:
         offline = run.offline.select("batch_id", "reply_text")
         out = prompts.join(offline, "batch_id", "left").withColumn("model_name", F.lit("offline"))
-        return out.select("batch_id", "prompt", "model_name", "reply_text").checkpoint()
+        return cut_lineage(out.select("batch_id", "prompt", "model_name", "reply_text"))
 
     def ask(batches):
         for pdf in batches:
@@ -58,7 +59,7 @@ def diagnose_with_model(spark: SparkSession, data_dir: str, model=None) -> DataF
             yield pdf[["batch_id", "prompt", "model_name", "reply_text"]]
 
     schema = "batch_id bigint, prompt string, model_name string, reply_text string"
-    return prompts.mapInPandas(ask, schema).checkpoint()
+    return cut_lineage(prompts.mapInPandas(ask, schema))
 
 
 # ---- reply parsing ---------------------------------------------------------------
@@ -160,7 +161,7 @@ def apply_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
 def recheck_after_fix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules evaluated again over each repaired batch."""
     run = Workflow(spark, data_dir)
-    fixed = run.fixed_rows().checkpoint()
+    fixed = cut_lineage(run.fixed_rows())
     with_rows = fixed.select("batch_id").distinct()
     out = run.recheck(fixed).join(with_rows, "batch_id", "left_semi")
     return out.select("batch_id", "rule_id", "rule_name", "outcome", "actual_value")

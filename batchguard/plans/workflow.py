@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchguard import schemas
-from batchguard.functions.joins import join_small, measured
+from batchguard.functions.joins import cut_lineage, join_small, measured
 from batchguard.operators import diagnosis as D
 from batchguard.operators import policy as P
 from batchguard.operators import repairs as RP
@@ -189,7 +189,7 @@ class Workflow(CheckRun):
     def diagnoses(self) -> DataFrame:
         """One guarded, routed diagnosis per batch; checkpointed (small)."""
         guarded = self.guard(self.chosen_replies, self.max_failed_ratio, self.min_confidence)
-        return guarded.select(*DIAGNOSIS_COLUMNS, "json_text").checkpoint()
+        return cut_lineage(guarded.select(*DIAGNOSIS_COLUMNS, "json_text"))
 
     # ---- fixes ------------------------------------------------------------
     @cached_property
@@ -258,7 +258,7 @@ class Workflow(CheckRun):
     def recheck_outcomes(self) -> DataFrame:
         casts = self.remediated_casts().drop("cast_failed").withColumn("units", F.col("units").cast("string"))
         rows = self.remediated_rows().unionByName(casts.select(*schemas.RAW_COLUMNS))
-        return self.recheck(rows).checkpoint()
+        return cut_lineage(self.recheck(rows))
 
     @cached_property
     def remediation(self) -> DataFrame:
@@ -277,12 +277,13 @@ class Workflow(CheckRun):
                       .when(is_cast, F.coalesce("_cast_after", F.lit(0)))
                       .otherwise(F.coalesce("_after", F.lit(0))))
         recheck = F.when(F.col("valid_plan"), F.coalesce("_recheck", F.lit(0)))
-        return out.select(
+        report = out.select(
             "batch_id", "fix_type", "valid_plan", "rows_before", rows_after.cast("bigint").alias("rows_after"),
             F.when(F.col("valid_plan") & is_cast, F.coalesce("_cast_fail", F.lit(0)))
              .otherwise(F.lit(0)).cast("bigint").alias("cast_failures"),
             recheck.cast("bigint").alias("recheck_failed_rules"),
-            (F.col("valid_plan") & F.coalesce(recheck == 0, F.lit(False))).alias("success")).checkpoint()
+            (F.col("valid_plan") & F.coalesce(recheck == 0, F.lit(False))).alias("success"))
+        return cut_lineage(report)
 
     # ---- quarantine ---------------------------------------------------------
     def quarantine_rows(self) -> DataFrame:
@@ -305,7 +306,7 @@ class Workflow(CheckRun):
         zones.refuse_overlap(path, self.data_dir)
         zones.overwrite_partitions(self.quarantine_rows(), path, ["quarantine_timestamp", "batch_id"])
         zones.overwrite_partitions(self.manifest(), self.zone("manifests"), ["batch_id"], fmt="json",
-                                   options={"ignoreNullFields": "false"})
+                                   options={"ignoreNullFields": "false"}, small=True)
 
     def read_quarantine(self) -> DataFrame:
         back = zones.read_zone(self.spark, self.zone("quarantine"), QUARANTINE_SCHEMA)
@@ -349,7 +350,7 @@ class Workflow(CheckRun):
 
     def write_alerts(self, remediation: DataFrame | None) -> DataFrame:
         alerts = self.alerts(remediation)
-        zones.overwrite_partitions(alerts, self.zone("alerts"), ["batch_id"])
+        zones.overwrite_partitions(alerts, self.zone("alerts"), ["batch_id"], small=True)
         back = zones.read_zone(self.spark, self.zone("alerts"), ALERT_SCHEMA)
         return back.join(alerts.select("batch_id"), "batch_id", "left_semi")
 
@@ -389,7 +390,7 @@ class Workflow(CheckRun):
             past.write.mode("overwrite").parquet(path)
         log = self.spark.read.schema(schemas.INCIDENTS).parquet(path)
         fresh = new_rows.join(log.select("incident_id").distinct(), "incident_id", "left_anti")
-        fresh = fresh.checkpoint()
+        fresh = cut_lineage(fresh)
         if not fresh.isEmpty():
             fresh.select(*schemas.INCIDENTS.fieldNames()).write.mode("append").parquet(path)
         return self.spark.read.schema(schemas.INCIDENTS).parquet(path)

@@ -47,8 +47,15 @@ def refuse_overlap(output: str, *inputs: str) -> None:
 
 
 def overwrite_partitions(df: DataFrame, path: str, by: list[str], fmt: str = "parquet",
-                         options: dict | None = None) -> None:
-    """Write ``df`` partitioned by ``by``, replacing only the partitions it has."""
+                         options: dict | None = None, small: bool = False) -> None:
+    """Write ``df`` partitioned by ``by``, replacing only the partitions it has.
+
+    ``small`` marks a per-batch control table: it is first hash-partitioned
+    by the partition columns, so each batch becomes one file. Order rows are
+    never shuffled for a write; they are stored by batch already.
+    """
+    if small:
+        df = df.repartition(*by)
     writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(*by).format(fmt))
     for key, value in (options or {}).items():
