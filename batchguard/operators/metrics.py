@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchguard.functions.columns import present, present_value
-from batchguard.operators.rules import HISTORY_BATCHES, MIN_HISTORY
+from batchguard.operators.rules import HISTORY_BATCHES, MIN_HISTORY, distinct_name, key_counts
 
 PROFILE_METRICS = ("row_count", "completeness", "mean_total", "stddev_total", "distinct_customers")
 
@@ -32,8 +32,10 @@ def batch_metrics(rows: DataFrame, batches: DataFrame, value: str = "order_total
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(present(value, dtype)).alias("_present"),
         F.avg(v).alias("mean_total"),
-        F.stddev_pop(v).alias("stddev_total"),
-        F.count_distinct(key).alias("distinct_customers"))
+        F.stddev_pop(v).alias("stddev_total"))
+    distinct = key_counts(rows, [], [key]).select(
+        "batch_id", F.col(distinct_name(key)).alias("distinct_customers"))
+    agg = agg.join(distinct, "batch_id", "left")
     out = batches.select("batch_id").join(agg, "batch_id", "left") \
         .fillna(0, subset=["row_count", "_present", "distinct_customers"])
     return out.select(

@@ -174,39 +174,56 @@ def rule_aggregates(rules: list[Rule], schema: T.StructType) -> dict[str, tuple[
             name = _single(r)
             aggs[f"metric_{rid}"] = (F.stddev_pop(present_value(name, _dtype(schema, name))), False)
         elif kind == "metric_distinct_count":
-            name = _single(r)
-            aggs[f"metric_{rid}"] = (F.count_distinct(present_value(name, _dtype(schema, name)))
-                                     .cast("double"), False)
+            _dtype(schema, _single(r))
     return aggs
 
 
-def key_uniqueness(rows: DataFrame, key_sets: list[tuple[str, ...]]) -> DataFrame | None:
-    """Per batch and key set: distinct present keys and keys seen in one row only.
+def distinct_name(column: str) -> str:
+    return f"distinct__{column}"
+
+
+def key_counts(rows: DataFrame, key_sets: list[tuple[str, ...]],
+               distinct: list[str] | None = None) -> DataFrame | None:
+    """Per batch: uniqueness counts per key set and distinct present values per column.
 
     Rows are first reduced to counts per batch and union of all key columns
-    (partial aggregation collapses repeated keys map-side); each key set is
-    then rolled up from that small table. Keys with a NULL part are ignored.
-    Columns: ``batch_id``, ``uq_keys_<i>``, ``uq_singles_<i>`` per key set.
+    (partial aggregation collapses repeated keys map-side, and one exchange
+    serves every key set); each key set or column is then rolled up from
+    that much smaller table, so no aggregate of the main pass has to ride
+    along a per-key shuffle. Keys with a NULL part (NaN too, for floating
+    columns) are ignored.
+    Columns: ``batch_id``, ``uq_keys_<i>``, ``uq_singles_<i>`` per key set,
+    ``distinct__<column>`` per distinct column.
     """
-    if not key_sets:
+    distinct = list(distinct or [])
+    if not key_sets and not distinct:
         return None
     union: list[str] = []
-    for keys in key_sets:
+    for keys in list(key_sets) + [(c,) for c in distinct]:
         for k in keys:
             if k not in union:
                 union.append(k)
     base = rows.groupBy("batch_id", *union).agg(F.count(F.lit(1)).alias("_n"))
-    result = None
+    parts = []
     for i, keys in enumerate(key_sets):
+        # Keys with a NULL part are counted out here rather than filtered
+        # before, so every roll-up reuses the same pre-aggregated exchange.
         part = base
-        for k in keys:
-            part = part.filter(F.col(k).isNotNull())
         if list(keys) != union:
             part = part.groupBy("batch_id", *keys).agg(F.sum("_n").alias("_n"))
-        part = part.groupBy("batch_id").agg(
-            F.count(F.lit(1)).alias(f"uq_keys_{i}"),
-            F.count_if(F.col("_n") == 1).alias(f"uq_singles_{i}"))
-        result = part if result is None else result.join(part, "batch_id", "full")
+        complete = F.lit(True)
+        for k in keys:
+            complete = complete & present(k, rows.schema[k].dataType)
+        parts.append(part.groupBy("batch_id").agg(
+            F.count_if(complete).alias(f"uq_keys_{i}"),
+            F.count_if(complete & (F.col("_n") == 1)).alias(f"uq_singles_{i}")))
+    for c in distinct:
+        part = base if union == [c] else base.groupBy("batch_id", c).agg(F.sum("_n").alias("_n"))
+        parts.append(part.groupBy("batch_id").agg(
+            F.count_if(present(c, rows.schema[c].dataType)).alias(distinct_name(c))))
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.join(part, "batch_id", "full")
     return result
 
 
@@ -226,12 +243,16 @@ def batch_profile(rows: DataFrame, batches: DataFrame, rules: list[Rule]) -> tup
                 _dtype(schema, name)
             if tuple(r.columns) not in key_sets:
                 key_sets.append(tuple(r.columns))
-    uniq = key_uniqueness(rows, key_sets)
-    if uniq is not None:
-        grouped = grouped.join(uniq, "batch_id", "left")
+    distinct = []
+    for r in rules:
+        if r.rule_kind == "metric_distinct_count" and _single(r) not in distinct:
+            distinct.append(_single(r))
+    keyed = key_counts(rows, key_sets, distinct)
+    if keyed is not None:
+        grouped = grouped.join(keyed, "batch_id", "left")
     profile = batches.select(*BATCH_KEYS).join(grouped, "batch_id", "left")
     counts = [name for name, (_, is_count) in aggs.items() if is_count]
-    counts += [c for c in grouped.columns if c.startswith("uq_")]
+    counts += [c for c in grouped.columns if c.startswith("uq_") or c.startswith("distinct__")]
     return profile.fillna(0, subset=counts), key_sets
 
 
@@ -349,9 +370,11 @@ def metric_values(profile: DataFrame, rules: list[Rule]) -> DataFrame:
     for r in metrics:
         if r.rule_kind == "metric_completeness":
             value = F.when(n > 0, F.col(f"present_{r.rule_id}") / n)
+        elif r.rule_kind == "metric_distinct_count":
+            value = F.col(distinct_name(_single(r)))
         else:
             value = F.col(f"metric_{r.rule_id}")
-            if r.rule_kind in ("metric_row_count", "metric_distinct_count"):
+            if r.rule_kind == "metric_row_count":
                 value = F.coalesce(value, F.lit(0.0))
         items.append(F.when(_applies(r), F.struct(
             F.lit(r.rule_name).alias("metric"), value.cast("double").alias("value"))))
