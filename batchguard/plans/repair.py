@@ -92,13 +92,15 @@ def type_cast_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The cast rows have a new schema, so they are written to their own zone,
     apart from batches of the old schema; failed casts are counted per batch
-    in a small report beside them.
+    from the written rows, in a small report beside them (one table for the
+    whole run, as the job casts every batch).
     """
     raw = _raw(spark, data_dir)
     cast = RP.cast_plain_int(raw, "units")
     root = zone_root(spark, data_dir)
     zones.refuse_overlap(root, data_dir)
     zones.overwrite_partitions(cast, f"{root}/cast_units", ["batch_id"])
-    report = cast.groupBy("batch_id").agg(F.count_if("cast_failed").alias("cast_failures"))
-    zones.overwrite_partitions(report, f"{root}/cast_units_report", ["batch_id"])
-    return spark.read.parquet(f"{root}/cast_units").select(*cast.columns)
+    back = spark.read.parquet(f"{root}/cast_units").select(*cast.columns)
+    report = back.groupBy("batch_id").agg(F.count_if("cast_failed").alias("cast_failures"))
+    report.write.mode("overwrite").parquet(f"{root}/cast_units_report")
+    return back

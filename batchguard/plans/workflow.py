@@ -206,14 +206,23 @@ class Workflow(CheckRun):
         of repair types, options and columns, not by the data."""
         return [r["p"] for r in self.plans.filter("valid_plan").select("p").distinct().collect()]
 
-    def fixed_rows(self, include_casts: bool = False) -> DataFrame:
+    @cached_property
+    def fix_batch_rows(self) -> DataFrame:
+        """Rows of all batches with a valid plan, read in ONE scan of the order
+        rows and checkpointed, so each plan branch reads only this subset."""
+        valid = self.plans.filter("valid_plan").select("batch_id", F.col("p.type").alias("_type"))
+        rows = self.batch_rows(valid).select(*schemas.RAW_COLUMNS)
+        return cut_lineage(rows)
+
+    def fixed_rows(self) -> DataFrame:
         """Repaired rows of every batch with a valid plan, one branch per plan shape."""
         parts = []
         for shape in self.plan_shapes:
             if shape["type"] == "type_cast":
                 continue
             batches = self.plans.filter(F.col("p").eqNullSafe(_shape_literal(shape)))
-            rows = self.batch_rows(batches).select(*schemas.RAW_COLUMNS)
+            rows = join_small(self.fix_batch_rows, batches.select("batch_id"), "batch_id", "left_semi",
+                              rows=self.batch_count)
             parts.append(repair_for(rows, shape).select(*schemas.RAW_COLUMNS))
         if not parts:
             return self.spark.createDataFrame([], schemas.RAW_ORDERS)
@@ -221,7 +230,8 @@ class Workflow(CheckRun):
 
     def cast_rows(self) -> DataFrame:
         casts = self.plans.filter(F.col("valid_plan") & (F.col("p.type") == "type_cast"))
-        rows = self.batch_rows(casts).select(*schemas.RAW_COLUMNS)
+        rows = join_small(self.fix_batch_rows, casts.select("batch_id"), "batch_id", "left_semi",
+                          rows=self.batch_count)
         return RP.cast_plain_int(rows, "units")
 
     def write_remediated(self) -> None:
