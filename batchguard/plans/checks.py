@@ -343,3 +343,21 @@ def freshness_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Oldest order at most 900 hours older than the check time (no late rows)."""
     return _single_rule(spark, data_dir, _rule("freshness", ["order_date"], max_age_hours=900.0,
                                                freshness_mode="all"))
+
+
+# ---- feed health ------------------------------------------------------------
+
+def feed_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per context, feed and rule: how many checked batches broke the rule,
+    its issue rate and the period of the latest issue, to rank the feeds that
+    need attention."""
+    run = CheckRun(spark, data_dir)
+    facts = run.batches.select("batch_id", "context", "source", "period_start")
+    issue = F.col("outcome").isin(R.FAILED, R.ANOMALY)
+    out = run.outcomes.join(facts, "batch_id").groupBy("context", "source", "rule_name").agg(
+        F.count(F.lit(1)).alias("batches_checked"),
+        F.count_if(F.col("outcome") == R.FAILED).alias("failed_batches"),
+        F.count_if(F.col("outcome") == R.ANOMALY).alias("anomaly_batches"),
+        F.max(F.when(issue, F.col("period_start"))).alias("last_issue_period"))
+    return out.withColumn(
+        "issue_rate", (F.col("failed_batches") + F.col("anomaly_batches")) / F.col("batches_checked"))

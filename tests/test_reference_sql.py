@@ -30,7 +30,7 @@ JOBS = {
     "outliers_iqr_exact": repair.outliers_iqr_exact, "outliers_zscore": repair.outliers_zscore,
     "type_cast_units": repair.type_cast_units, "keyword_diagnosis": diagnose.keyword_diagnosis,
     "latest_incident_per_batch": diagnose.latest_incident_per_batch,
-    "incident_patterns": diagnose.incident_patterns,
+    "incident_patterns": diagnose.incident_patterns, "feed_scorecard": checks.feed_scorecard,
 }
 
 SQL = reference_sql()
