@@ -29,6 +29,11 @@ RECOMMENDED_CONF = {
 }
 
 
+# Version of the zone folder layout; state kept under another layout is
+# never read.
+ZONE_LAYOUT = "layout-2"
+
+
 def get_session(master: str | None = None, shuffle_partitions: int | None = None,
                 app_name: str = "batchguard", extra: dict | None = None) -> SparkSession:
     """Build (or reuse) a session with the settings the jobs expect."""
@@ -73,4 +78,4 @@ def zone_root(spark: SparkSession, data_dir: str) -> str:
     """
     base = spark.conf.get("batchguard.zones", None) or (shared_dir(spark) + "/batchguard-zones")
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{base.rstrip('/')}/{tag}"
+    return f"{base.rstrip('/')}/{ZONE_LAYOUT}/{tag}"

@@ -92,10 +92,13 @@ def test_stream_resumes_and_matches_batch_check(spark, small):
     sources = [r["source"] for r in batches.select("source").distinct().orderBy("source").collect()]
     by_source = raw.join(batches.select("batch_id", "source"), "batch_id")
     files = []
-    for i, s in enumerate(sources):
-        by_source.filter(F.col("source") == s).drop("source").coalesce(1) \
-            .write.parquet(f"{staging}/feed{i}")
-        files += sorted(glob.glob(f"{staging}/feed{i}/*.parquet"))
+    # Each feed lands in two files (even and odd arrival numbers), so every
+    # batch receives rows in two different micro-batches.
+    for half_id in (0, 1):
+        for i, s in enumerate(sources):
+            part = by_source.filter((F.col("source") == s) & (F.col("ingest_seq") % 2 == half_id))
+            part.drop("source").coalesce(1).write.parquet(f"{staging}/feed{i}-{half_id}")
+            files += sorted(glob.glob(f"{staging}/feed{i}-{half_id}/*.parquet"))
     # The first files land and the stream runs and stops; then the rest lands.
     half = max(1, len(files) // 2)
     for i, f in enumerate(files[:half]):
