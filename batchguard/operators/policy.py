@@ -32,7 +32,7 @@ def confidence_guard(action: Column, confidence: Column,
 
 def failure_ratio_hit(failed: Column, total: Column, max_failed_ratio: float = MAX_FAILED_RATIO) -> Column:
     """More than ``max_failed_ratio`` of the batch's rules failed (rules, not rows)."""
-    return (total > 0) & ((failed / total) > F.lit(max_failed_ratio))
+    return (total > 0) & (F.try_divide(failed, total) > F.lit(max_failed_ratio))
 
 
 def failure_ratio_guard(action: Column, failed: Column, total: Column,
