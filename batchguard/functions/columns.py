@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FLOATING = (T.DoubleType, T.FloatType)
-NUMERIC = (T.DoubleType, T.FloatType, T.DecimalType, T.LongType, T.IntegerType,
-           T.ShortType, T.ByteType)
 
 MICROS_PER_HOUR = 3_600_000_000
 

@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from batchguard.functions.columns import (at_or_after_age_limit, hours_between, is_floating,
-                                          is_plain_int, missing, present, present_value)
+from batchguard.functions.columns import (at_or_after_age_limit, hours_between, is_plain_int,
+                                          present, present_value)
 
 CHECK_KINDS = ("is_complete", "is_unique", "values_at_least", "values_at_most",
                "compliance", "row_count_ratio", "freshness")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pathlib import Path
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """SQL text by job name, from the ``.sql`` files in this folder."""
     here = Path(__file__).parent
     parts = {p.stem[1:]: p.read_text() for p in here.glob("_*.sql")}

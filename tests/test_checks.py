@@ -1,4 +1,4 @@
-"""Check jobs without reference SQL: round trips and cross-checks between jobs."""
+"""Check jobs without expected SQL: round trips and cross-checks between jobs."""
 
 from __future__ import annotations
 

@@ -1,10 +1,10 @@
-"""Jobs against DuckDB reference SQL over the same tables."""
+"""Jobs against DuckDB expected SQL over the same tables."""
 
 from __future__ import annotations
 
 import pytest
 
-from batchguard.plans import checks, diagnose, reference_sql, repair
+from batchguard.plans import checks, diagnose, expected_sql, repair
 
 from .helpers import assert_same, duck
 
@@ -33,7 +33,7 @@ JOBS = {
     "incident_patterns": diagnose.incident_patterns, "feed_scorecard": checks.feed_scorecard,
 }
 
-SQL = reference_sql()
+SQL = expected_sql()
 
 
 def test_every_sql_has_a_job():
