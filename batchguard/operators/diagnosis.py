@@ -90,10 +90,22 @@ def strict_object(candidate: Column) -> Column:
     return F.when((F.size(elements) == 2) & first.startswith("OBJECT"), candidate)
 
 
+def with_json_text(df: DataFrame, text_col: str = "reply_text") -> DataFrame:
+    """Add ``json_text``: the strict JSON object of the text, or NULL.
+
+    The candidate and its wrapped parse are computed once each, in their own
+    projections."""
+    out = df.withColumn("_cand", json_candidate(F.col(text_col)))
+    out = out.withColumn("_elems", F.try_variant_get(
+        F.try_parse_json(F.concat(F.lit("["), F.col("_cand"), F.lit(",0]"))), "$", "array<variant>"))
+    first = F.schema_of_variant(F.element_at("_elems", 1))
+    ok = (F.size("_elems") == 2) & first.startswith("OBJECT")
+    return out.withColumn("json_text", F.when(ok, F.col("_cand"))).drop("_cand", "_elems")
+
+
 def extract_diagnosis(replies: DataFrame) -> DataFrame:
     """``reply_id, json_found, json_text`` for each distinct reply."""
-    out = replies.dropDuplicates(["reply_id"]).select(
-        "reply_id", strict_object(json_candidate(F.col("reply_text"))).alias("json_text"))
+    out = with_json_text(replies.dropDuplicates(["reply_id"]))
     return out.select("reply_id", F.col("json_text").isNotNull().alias("json_found"), "json_text")
 
 
@@ -129,9 +141,9 @@ def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def _string_field(v: Column, name: str, default: str) -> tuple[Column, Column]:
-    """(value, invalid): absent gives the default; null or non-string too, marked invalid."""
-    f = _field(v, name)
+def _string_field(f: Column, default: str) -> tuple[Column, Column]:
+    """(value, invalid) of a parsed field: absent gives the default; null or
+    a non-string value gives it too, marked invalid."""
     is_string = _kind(f) == "STRING"
     value = F.when(f.isNull(), F.lit(default)).when(is_string, F.variant_get(f, "$", "string")) \
         .otherwise(F.lit(default))
@@ -139,9 +151,8 @@ def _string_field(v: Column, name: str, default: str) -> tuple[Column, Column]:
     return value, invalid
 
 
-def _confidence(v: Column) -> tuple[Column, Column]:
+def _confidence(f: Column) -> tuple[Column, Column]:
     """Absent: 0.5. A number (or decimal text) within [0, 1]: itself. Else 0.0, invalid."""
-    f = _field(v, "confidence_score")
     kind = _kind(f)
     is_number = F.lit(False)
     for t in _NUMBER_TYPES:
@@ -166,23 +177,51 @@ def fix_type(v: Column) -> Column:
     return F.when(_kind(t) == "STRING", F.variant_get(t, "$", "string"))
 
 
+FIELD_COLUMNS = ["root_cause", "raw_severity", "raw_action", "confidence_score", "fix_type",
+                 "parse_status"]
+
+
+def with_diagnosis_fields(df: DataFrame, json_col: str = "json_text") -> DataFrame:
+    """Add the five diagnosis fields of the strict JSON object in ``json_col``
+    (defaults filled, ``parse_status`` ok or invalid_field).
+
+    The object is parsed once and each field extracted once, in their own
+    projections, so the per-field rules reuse them instead of re-parsing.
+    """
+    parsed = df.withColumn("_v", F.parse_json(F.col(json_col)))
+    v = F.col("_v")
+    parsed = parsed.withColumns({
+        "_root": F.try_variant_get(v, "$.root_cause", "string"),
+        "_sev": _field(v, "severity"), "_act": _field(v, "recommended_action"),
+        "_conf": _field(v, "confidence_score"), "_fix": fix_type(v)})
+    severity, bad_severity = _string_field(F.col("_sev"), DEFAULT_SEVERITY)
+    action, bad_action = _string_field(F.col("_act"), DEFAULT_ACTION)
+    confidence, bad_confidence = _confidence(F.col("_conf"))
+    status = F.when(bad_severity | bad_action | bad_confidence, F.lit("invalid_field")) \
+        .otherwise(F.lit("ok"))
+    out = parsed.withColumns({
+        "root_cause": F.coalesce(F.col("_root"), F.lit(DEFAULT_ROOT_CAUSE)),
+        "raw_severity": severity, "raw_action": action, "confidence_score": confidence,
+        "fix_type": F.col("_fix"), "parse_status": status})
+    return out.drop("_v", "_root", "_sev", "_act", "_conf", "_fix")
+
+
 def diagnosis_fields(json_text: Column) -> dict[str, Column]:
-    """The five diagnosis fields of a strict JSON object, defaults filled."""
+    """The five diagnosis fields of a strict JSON object as column expressions."""
     v = F.parse_json(json_text)
-    root = F.coalesce(F.try_variant_get(v, "$.root_cause", "string"), F.lit(DEFAULT_ROOT_CAUSE))
-    severity, bad_severity = _string_field(v, "severity", DEFAULT_SEVERITY)
-    action, bad_action = _string_field(v, "recommended_action", DEFAULT_ACTION)
-    confidence, bad_confidence = _confidence(v)
+    severity, bad_severity = _string_field(_field(v, "severity"), DEFAULT_SEVERITY)
+    action, bad_action = _string_field(_field(v, "recommended_action"), DEFAULT_ACTION)
+    confidence, bad_confidence = _confidence(_field(v, "confidence_score"))
     status = F.when(bad_severity | bad_action | bad_confidence, F.lit("invalid_field")) \
         .otherwise(F.lit("ok"))
+    root = F.coalesce(F.try_variant_get(v, "$.root_cause", "string"), F.lit(DEFAULT_ROOT_CAUSE))
     return {"root_cause": root, "raw_severity": severity, "raw_action": action,
             "confidence_score": confidence, "fix_type": fix_type(v), "parse_status": status}
 
 
 def diagnosis_defaults(replies: DataFrame) -> DataFrame:
     found = extract_diagnosis(replies).filter("json_found")
-    fields = diagnosis_fields(F.col("json_text"))
-    return found.select("reply_id", *[c.alias(n) for n, c in fields.items()])
+    return with_diagnosis_fields(found).select("reply_id", *FIELD_COLUMNS)
 
 
 def normalize_severity(raw: Column) -> Column:
@@ -209,24 +248,22 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     Columns: reply_id, batch_id, attempt, requested_at, root_cause, severity,
     recommended_action, confidence_score, fix_type, parse_status, json_text.
     """
-    base = distinct_replies(replies)
-    text = F.col("reply_text")
-    json_text = strict_object(json_candidate(text))
-    base = base.select("reply_id", "batch_id", "attempt", "requested_at", "reply_text",
-                       json_text.alias("json_text"))
+    base = with_json_text(distinct_replies(replies).select(
+        "reply_id", "batch_id", "attempt", "requested_at", "reply_text"))
+    base = with_diagnosis_fields(base)
     found = F.col("json_text").isNotNull()
-    fields = diagnosis_fields(F.col("json_text"))
+    text = F.col("reply_text")
     return base.select(
         "reply_id", "batch_id", "attempt", "requested_at",
-        F.when(found, fields["root_cause"]).otherwise(keyword_cause(text)).alias("root_cause"),
-        F.when(found, normalize_severity(fields["raw_severity"]))
+        F.when(found, F.col("root_cause")).otherwise(keyword_cause(text)).alias("root_cause"),
+        F.when(found, normalize_severity(F.col("raw_severity")))
          .otherwise(F.lit(FALLBACK_SEVERITY)).alias("severity"),
-        F.when(found, normalize_action(fields["raw_action"]))
+        F.when(found, normalize_action(F.col("raw_action")))
          .otherwise(F.lit(FALLBACK_ACTION)).alias("recommended_action"),
-        F.when(found, fields["confidence_score"])
+        F.when(found, F.col("confidence_score"))
          .otherwise(F.lit(FALLBACK_CONFIDENCE)).cast("double").alias("confidence_score"),
-        F.when(found, fields["fix_type"]).alias("fix_type"),
-        F.when(found, fields["parse_status"]).otherwise(F.lit("fallback")).alias("parse_status"),
+        F.when(found, F.col("fix_type")).alias("fix_type"),
+        F.when(found, F.col("parse_status")).otherwise(F.lit("fallback")).alias("parse_status"),
         "json_text")
 
 
