@@ -12,10 +12,18 @@ values) never gather a whole group in one task. They take three steps:
    occurrences of each distinct value inside it (a band of about 6*eps*n
    values, repeated values collapsed map-side);
 3. a running count over the band, which is small, finds the exact value.
+
+When a group is so large that even its band is big (a batch holding a third
+of all rows), refinement rounds first narrow the bracket: each round counts
+the values below it and sketches a fine percentile grid of the values
+inside it, and the grid points around the wanted rank become the new
+bracket.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +33,12 @@ from batchguard.functions.joins import join_small, measured
 BRACKET_ACCURACY = 10_000
 BRACKET_MARGIN = 3
 
+# Largest band of values one group may rank in a task; wider bands are
+# narrowed by refinement rounds, each sketching this many grid intervals.
+BAND_LIMIT = 2_000_000
+GRID_POINTS = 1_000
+MAX_ROUNDS = 4
+
 
 def approx_quantiles(rows: DataFrame, by: list[str], value: str, probs: list[float],
                      accuracy: int) -> DataFrame:
@@ -34,11 +48,14 @@ def approx_quantiles(rows: DataFrame, by: list[str], value: str, probs: list[flo
     return out.select(*by, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
 
 
-def exact_lower_quantiles(rows: DataFrame, by: list[str], value: str,
-                          probs: list[float]) -> DataFrame:
+def exact_lower_quantiles(rows: DataFrame, by: list[str], value: str, probs: list[float],
+                          band_limit: int = BAND_LIMIT) -> DataFrame:
     """Exact lower quantiles per group: columns ``by``, ``n`` and ``q0, q1, ...``.
 
-    ``value`` must already be NULL where missing; groups without values are absent.
+    ``value`` must already be NULL where missing; groups without values are
+    absent. While the widest band could exceed ``band_limit`` values,
+    refinement rounds narrow the brackets, so the final ranking never holds
+    more than about ``band_limit`` values of one group in a task.
     """
     eps = 1.0 / BRACKET_ACCURACY
     edges = []
@@ -52,12 +69,17 @@ def exact_lower_quantiles(rows: DataFrame, by: list[str], value: str,
     parts = []
     for i, p in enumerate(probs):
         lo, hi = F.col("_edge")[2 * i], F.col("_edge")[2 * i + 1]
-        parts.append(sketch.select(*by, "n", F.lit(i).alias("_i"), lo.alias("_lo"), hi.alias("_hi"),
+        parts.append(sketch.select(*by, F.lit(i).alias("_i"), lo.alias("_lo"), hi.alias("_hi"),
                                    F.greatest(F.lit(1), F.ceil(F.lit(p) * F.col("n")))
                                    .cast("bigint").alias("_k")))
-    brackets = parts[0]
-    for part in parts[1:]:
-        brackets = brackets.unionByName(part)
+    brackets = reduce(DataFrame.unionByName, parts)
+    widest = (sketch.agg(F.max("n")).first()[0] or 0) * 2 * BRACKET_MARGIN * eps
+    brackets, _ = measured(brackets)
+    for _ in range(MAX_ROUNDS):
+        if widest <= band_limit:
+            break
+        brackets, widest = _refine(vals, brackets, by, value, groups * len(probs))
+
     joined = join_small(vals, brackets, by, "inner", rows=groups * len(probs))
     v = F.col(value)
     in_band = (v >= F.col("_lo")) & (v <= F.col("_hi"))
@@ -75,3 +97,28 @@ def exact_lower_quantiles(rows: DataFrame, by: list[str], value: str,
     wide = wide.select(*by, *[F.col(str(i)).alias(f"q{i}") for i in range(len(probs))])
     return sketch.select(*by, "n").join(wide, by, "left")
 
+
+def _refine(vals: DataFrame, brackets: DataFrame, by: list[str], value: str, rows: int):
+    """One refinement round: count the values below and inside each bracket
+    and sketch a percentile grid of the values inside; the grid points around
+    the wanted rank (with the sketch's margin) form the new, narrower bracket.
+    Returns the new brackets and the widest band they may still hold."""
+    eps = 1.0 / BRACKET_ACCURACY
+    grid = [j / GRID_POINTS for j in range(GRID_POINTS + 1)]
+    v = F.col(value)
+    in_band = (v >= F.col("_lo")) & (v <= F.col("_hi"))
+    joined = join_small(vals, brackets, by, "inner", rows=rows)
+    stats = joined.groupBy(*by, "_i", "_k").agg(
+        F.count_if(v < F.col("_lo")).alias("_below"), F.count_if(in_band).alias("_inside"),
+        F.percentile_approx(F.when(in_band, v), grid, BRACKET_ACCURACY).alias("_grid"))
+    share = (F.col("_k") - F.col("_below")) / F.col("_inside")
+    j_lo = F.greatest(F.lit(0), F.floor((share - BRACKET_MARGIN * eps) * GRID_POINTS)).cast("int")
+    j_hi = F.least(F.lit(GRID_POINTS), F.ceil((share + BRACKET_MARGIN * eps) * GRID_POINTS)).cast("int")
+    refined = stats.select(*by, "_i", "_k", F.col("_grid")[j_lo].alias("_lo"),
+                           F.col("_grid")[j_hi].alias("_hi"), "_inside")
+    refined, _ = measured(refined)
+    # A bracket reduced to one value is one distinct value however many rows
+    # repeat it; the band aggregation collapses those, so it needs no round.
+    inside = refined.agg(F.max(F.when(F.col("_lo") < F.col("_hi"), F.col("_inside")))).first()[0] or 0
+    widest = inside * (2.0 / GRID_POINTS + 2 * BRACKET_MARGIN * eps)
+    return refined.drop("_inside"), widest

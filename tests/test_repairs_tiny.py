@@ -122,3 +122,20 @@ def test_dedup_keeps_null_keys_as_one_group(spark):
                                "batch_id bigint, k bigint, seq bigint")
     out = RP.deduplicate(df, ["k"], keep="last", order_by=("seq",))
     assert sorted(r["seq"] for r in out.collect()) == [2, 3, 4]
+
+
+def test_exact_quantiles_with_refinement_rounds(spark):
+    import random
+    rng = random.Random(11)
+    # Many repeated values and one big group, with a tiny band limit so the
+    # refinement rounds run.
+    rows = [(0, float(rng.randint(0, 2000))) for _ in range(30000)] + [(1, 5.0), (1, 7.0)]
+    df = spark.createDataFrame(rows, "batch_id bigint, v double")
+    probs = [0.25, 0.5, 0.75]
+    got = {r["batch_id"]: r for r in
+           exact_lower_quantiles(df, ["batch_id"], "v", probs, band_limit=10).collect()}
+    for b in (0, 1):
+        vals = sorted(v for bb, v in rows if bb == b)
+        for i, p in enumerate(probs):
+            k = max(1, math.ceil(p * len(vals)))
+            assert got[b][f"q{i}"] == vals[k - 1], (b, p)
