@@ -187,22 +187,26 @@ def evaluate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome counts per checked batch: total, passed, failed and anomalous rules."""
     run = CheckRun(spark, data_dir)
     return run.summary.select("batch_id", "total_rules", "passed_rules", "failed_rules",
                               "anomalies_detected")
 
 
 def issue_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed and anomalous rules of each checked batch, by rule name, with values as text."""
     run = CheckRun(spark, data_dir)
     return S.issue_details(run.outcomes, run.batches)
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each checked batch needs a diagnosis (any failure or anomaly) and may be published (no failure)."""
     run = CheckRun(spark, data_dir)
     return run.summary.select("batch_id", "needs_diagnosis", "publishable")
 
 
 def rule_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every failed or anomalous rule outcome, for review and for diagnosis requests."""
     run = CheckRun(spark, data_dir)
     return S.rule_issues(run.outcomes).select("batch_id", "rule_id", "rule_name", "outcome",
                                               "actual_value")
@@ -241,36 +245,44 @@ def publish_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- single analyzers ------------------------------------------------------
 
 def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of every checked batch: rows, completeness, mean and spread of totals, distinct customers."""
     run = CheckRun(spark, data_dir)
     return M.batch_metrics(run.raw, run.batches)
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of every checked batch, repeated rows included (0 when empty)."""
     return batch_metrics(spark, data_dir).select("batch_id", "row_count")
 
 
 def completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of rows of every checked batch whose total is present."""
     return batch_metrics(spark, data_dir).select("batch_id", "completeness")
 
 
 def mean_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of the present totals of every checked batch."""
     return batch_metrics(spark, data_dir).select("batch_id", "mean_total")
 
 
 def stddev_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population standard deviation of the present totals of every checked batch."""
     return batch_metrics(spark, data_dir).select("batch_id", "stddev_total")
 
 
 def distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of distinct customers of every checked batch."""
     return batch_metrics(spark, data_dir).select("batch_id", "distinct_customers")
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers of every checked batch from a mergeable sketch (about 1% error)."""
     run = CheckRun(spark, data_dir)
     return M.approx_distinct(run.raw, run.batches)
 
 
 def metric_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch metrics more than 3 sample deviations from the same feed's last 10 batches."""
     run = CheckRun(spark, data_dir)
     profile = cut_lineage(M.batch_metrics(run.raw, run.batches))
     return M.metric_anomalies(profile, run.batches)

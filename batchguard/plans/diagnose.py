@@ -65,29 +65,35 @@ def diagnose_with_model(spark: SparkSession, data_dir: str, model=None) -> DataF
 # ---- reply parsing ---------------------------------------------------------------
 
 def extract_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strict JSON object of every archived reply, when it has exactly one."""
     return D.extract_diagnosis(_replies(spark, data_dir))
 
 
 def keyword_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword fallback diagnosis of every archived reply."""
     return D.keyword_diagnosis(_replies(spark, data_dir))
 
 
 def diagnosis_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnosis fields of every reply with a JSON object, defaults filled, invalid fields marked."""
     return D.diagnosis_defaults(_replies(spark, data_dir))
 
 
 def normalize_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free-text severity of every JSON reply mapped to critical, high, medium or low."""
     d = D.diagnosis_defaults(_replies(spark, data_dir))
     return d.select("reply_id", "raw_severity", D.normalize_severity(F.col("raw_severity")).alias("severity"))
 
 
 def normalize_action(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free-text action of every JSON reply mapped to AUTO_FIX, QUARANTINE, ROLLBACK or ALERT_ONLY."""
     d = D.diagnosis_defaults(_replies(spark, data_dir))
     return d.select("reply_id", "raw_action",
                     D.normalize_action(F.col("raw_action")).alias("recommended_action"))
 
 
 def parse_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised diagnosis of every archived reply: from its JSON object, else from keywords."""
     return D.parse_replies(_replies(spark, data_dir)).select(
         "reply_id", "batch_id", "attempt", "root_cause", "severity", "recommended_action",
         "confidence_score", "fix_type", "parse_status")
@@ -96,12 +102,14 @@ def parse_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- guardrails and routes ---------------------------------------------------------
 
 def guard_critical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Critical diagnoses forced to an alert for human review."""
     d = D.parse_replies(_replies(spark, data_dir))
     action, msg = P.critical_guard(F.col("severity"), F.col("recommended_action"))
     return d.select("reply_id", action.alias("recommended_action"), msg.alias("guardrail_applied"))
 
 
 def guard_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Automatic fixes with confidence below 0.8 downgraded to alerts."""
     d = D.parse_replies(_replies(spark, data_dir))
     action, msg = P.confidence_guard(F.col("recommended_action"), F.col("confidence_score"))
     return d.select("reply_id", action.alias("recommended_action"), msg.alias("guardrail_applied"))
@@ -113,6 +121,7 @@ def _counted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def guard_failure_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnoses of batches where more than a tenth of the rules failed, quarantined."""
     d = _counted(spark, data_dir)
     action, msg = P.failure_ratio_guard(F.col("recommended_action"), F.col("failed_rules"),
                                         F.col("total_rules"))
@@ -121,12 +130,14 @@ def guard_failure_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_guardrails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three guardrails in their fixed precedence over every parsed reply."""
     d = P.apply_guardrails(_counted(spark, data_dir))
     return d.select("reply_id", "batch_id", "severity", "confidence_score", "recommended_action",
                     "guardrail_applied")
 
 
 def route_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """fix, quarantine or alert for every guarded diagnosis."""
     d = P.apply_guardrails(_counted(spark, data_dir))
     return d.select("reply_id", "batch_id", "route")
 
@@ -175,18 +186,21 @@ def remediate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy quarantine-routed batches to the quarantine zone with their tags; read them back."""
     run = Workflow(spark, data_dir)
     run.write_quarantine()
     return run.read_quarantine()
 
 
 def quarantine_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one JSON manifest per quarantined batch; read the manifests back."""
     run = Workflow(spark, data_dir)
     run.write_quarantine()
     return run.read_manifests()
 
 
 def raise_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one alert per batch that needs a human (alert, quarantine, failed fix)."""
     run = Workflow(spark, data_dir)
     run.write_remediated()
     return run.write_alerts(run.remediation)
@@ -237,10 +251,12 @@ def check_and_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- incident log ------------------------------------------------------------------
 
 def latest_incident_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current decision of every batch in the incident log (later rows win)."""
     shared_dir(spark)
     return I.latest_per_batch(tables.read_past_incidents(spark, data_dir))
 
 
 def incident_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring causes per context in the incident log, with fix success rates."""
     shared_dir(spark)
     return I.incident_patterns(tables.read_past_incidents(spark, data_dir))

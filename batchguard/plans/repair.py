@@ -23,6 +23,7 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_nulls_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing totals filled with their batch's mean total."""
     return RP.fill_nulls(_raw(spark, data_dir), "order_total", "mean")
 
 
@@ -32,26 +33,32 @@ def fill_nulls_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_nulls_median_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing totals filled with their batch's exact lower median."""
     return RP.fill_nulls(_raw(spark, data_dir), "order_total", "median", exact=True)
 
 
 def fill_nulls_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing totals filled with their batch's most frequent total (smallest on ties)."""
     return RP.fill_nulls(_raw(spark, data_dir), "order_total", "mode")
 
 
 def fill_nulls_constant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing totals set to 0."""
     return RP.fill_nulls(_raw(spark, data_dir), "order_total", "constant", value=0.0)
 
 
 def negatives_remove(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with a missing or negative total removed."""
     return RP.fix_negatives(_raw(spark, data_dir), "order_total", "remove")
 
 
 def negatives_absolute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Negative totals replaced by their magnitude."""
     return RP.fix_negatives(_raw(spark, data_dir), "order_total", "absolute")
 
 
 def negatives_zero(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Negative totals set to 0."""
     return RP.fix_negatives(_raw(spark, data_dir), "order_total", "zero")
 
 
@@ -66,6 +73,7 @@ def deduplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicate_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest arriving row per batch and order_id."""
     return RP.deduplicate(_raw(spark, data_dir), ["order_id"], keep="first").select(*DEDUP_COLUMNS)
 
 
@@ -80,10 +88,12 @@ def outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outliers_iqr_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows outside their batch's exact interquartile fences (k = 1.5) removed."""
     return RP.filter_outliers(_raw(spark, data_dir), "order_total", "iqr", 1.5, exact=True)
 
 
 def outliers_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows more than 3 sample deviations from their batch mean removed."""
     return RP.filter_outliers(_raw(spark, data_dir), "order_total", "zscore", 3.0)
 
 
