@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 from pathlib import Path
 
 import pytest
@@ -14,6 +15,8 @@ from batchguard.session import get_session
 def spark():
     session = get_session("local[4]", 8, app_name="batchguard-tests",
                           extra={"spark.ui.showConsoleProgress": "false"})
+    # Each test run writes its zones under a folder of its own.
+    session.conf.set("batchguard.zones", tempfile.mkdtemp(prefix="batchguard-test-zones-"))
     yield session
     session.stop()
 
