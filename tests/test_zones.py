@@ -52,12 +52,19 @@ def test_batch_that_lost_publishing_is_emptied(spark, small):
 
 
 def test_job_error_is_logged_once(spark, small):
+    previous = spark.conf.get("batchguard.zones", None)
     spark.conf.set("batchguard.zones", tempfile.mkdtemp(prefix="error-log-zones-"))
-    run = Workflow(spark, small, run_id="run-error-test", offline_fallback=True)
-    run.log_job_error(RuntimeError("made-up failure for the test"))
-    run.log_job_error(RuntimeError("made-up failure for the test"))
-    log = spark.read.parquet(run.zone("incidents"))
-    errors = log.filter(F.col("root_cause").startswith("Job error"))
-    assert errors.count() == 1
-    assert errors.first()["outcome"] == "FAILED"
-    assert log.count() == tables.read_past_incidents(spark, small).count() + 1
+    try:
+        run = Workflow(spark, small, run_id="run-error-test", offline_fallback=True)
+        run.log_job_error(RuntimeError("made-up failure for the test"))
+        run.log_job_error(RuntimeError("made-up failure for the test"))
+        log = spark.read.parquet(run.zone("incidents"))
+        errors = log.filter(F.col("root_cause").startswith("Job error"))
+        assert errors.count() == 1
+        assert errors.first()["outcome"] == "FAILED"
+        assert log.count() == tables.read_past_incidents(spark, small).count() + 1
+    finally:
+        if previous is None:
+            spark.conf.unset("batchguard.zones")
+        else:
+            spark.conf.set("batchguard.zones", previous)
