@@ -165,8 +165,11 @@ def replay_guardrails(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- actions -------------------------------------------------------------------------
 
 def apply_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repaired rows of every fix-routed batch with a valid plan."""
-    return Workflow(spark, data_dir).fixed_rows().select(*schemas.RAW_COLUMNS)
+    """Repaired rows of every fix-routed batch with a valid plan; the plan
+    check of every fix-routed batch (valid or not) is written to the zone."""
+    run = Workflow(spark, data_dir)
+    run.write_plan_report()
+    return run.fixed_rows().select(*schemas.RAW_COLUMNS)
 
 
 def recheck_after_fix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,8 +184,11 @@ def recheck_after_fix(spark: SparkSession, data_dir: str) -> DataFrame:
 def remediate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair, write, re-check and report every fix-routed batch."""
     run = Workflow(spark, data_dir)
+    run.write_plan_report()
     run.write_remediated()
-    return run.remediation.select(*REMEDIATION_COLUMNS)
+    remediation = run.remediation
+    run.write_alerts(remediation)
+    return remediation.select(*REMEDIATION_COLUMNS)
 
 
 def quarantine_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,11 +215,15 @@ def raise_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge this run's decisions into the incident log; return the log."""
     run = Workflow(spark, data_dir)
-    run.write_remediated()
-    remediation = run.remediation
-    run.write_quarantine()
-    run.write_alerts(remediation)
-    return run.merge_incidents(run.incident_rows(remediation))
+    try:
+        run.write_remediated()
+        remediation = run.remediation
+        run.write_quarantine()
+        run.write_alerts(remediation)
+        return run.merge_incidents(run.incident_rows(remediation))
+    except Exception as error:
+        run.log_job_error(error)
+        raise
 
 
 def check_and_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -206,6 +206,12 @@ class Workflow(CheckRun):
         of repair types, options and columns, not by the data."""
         return [r["p"] for r in self.plans.filter("valid_plan").select("p").distinct().collect()]
 
+    def write_plan_report(self) -> None:
+        """Record the plan check of every fix-routed batch, valid or not."""
+        report = self.plans.select("batch_id", "fix_type", "valid_plan",
+                                   F.to_json("plan").alias("plan"))
+        zones.overwrite_partitions(report, self.zone("plans"), ["batch_id"], small=True)
+
     @cached_property
     def fix_batch_rows(self) -> DataFrame:
         """Rows of all batches with a valid plan, read in ONE scan of the order
