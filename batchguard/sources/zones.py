@@ -23,20 +23,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of the top-level ``column=value`` folders under ``path``."""
-    p, fs = _hadoop_path(spark, path)
-    if not fs.exists(p):
-        return []
-    prefix = column + "="
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            out.append(name[len(prefix):])
-    return out
-
-
 def refuse_overlap(output: str, *inputs: str) -> None:
     """Never write into an input folder (or an input into an output)."""
     out = output.rstrip("/") + "/"
@@ -68,18 +54,20 @@ def empty_partitions(spark: SparkSession, path: str, column: str, batch_ids: Dat
     """Replace existing ``column=value`` partitions of the given batches by empty ones.
 
     Used when a batch lost its right to a zone (for example it is no longer
-    publishable): the rerun must leave none of its rows behind. Only the
-    batches listed in ``batch_ids`` that already have a partition are touched.
+    publishable): the rerun must leave none of its rows behind. The callers
+    pass only the few batches whose status changed (or this run's fix
+    batches), so the list is small; only partitions that exist are touched,
+    and the zone itself is never listed in full.
     """
-    present = partition_values(spark, path, column)
-    if not present:
+    candidates = batch_ids.select(F.col(column).cast("string").alias("v")).distinct().collect()
+    if not candidates or not exists(spark, path):
         return
-    stale = (batch_ids.select(F.col(column).cast("string").alias("v"))
-             .filter(F.col("v").isin(present)).distinct().collect())
     data_schema = T.StructType([f for f in schema.fields if f.name != column])
     empty = spark.createDataFrame([], data_schema)
-    for row in stale:
-        empty.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/{column}={row['v']}")
+    for row in candidates:
+        target = f"{path.rstrip('/')}/{column}={row['v']}"
+        if exists(spark, target):
+            empty.write.mode("overwrite").format(fmt).save(target)
 
 
 def read_zone(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
