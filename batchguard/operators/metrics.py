@@ -52,6 +52,21 @@ def approx_distinct(rows: DataFrame, batches: DataFrame, key: str = "customer_id
     return batches.select("batch_id").join(agg, "batch_id", "left").fillna(0, subset=[name])
 
 
+def rolling_baseline(long: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``baseline_n``, ``baseline_mean`` and ``baseline_sd`` (sample) of
+    ``value`` over up to 10 immediately earlier batches of the same ``keys``
+    by period start; NULL values are skipped, and mean and deviation are NULL
+    with fewer than 3 values. The window runs over one row per batch."""
+    w = (Window.partitionBy(*keys).orderBy("period_start", "batch_id")
+         .rowsBetween(-HISTORY_BATCHES, -1))
+    n = F.count("value").over(w)
+    enough = n >= MIN_HISTORY
+    return long.withColumns({
+        "baseline_n": n,
+        "baseline_mean": F.when(enough, F.avg("value").over(w)),
+        "baseline_sd": F.when(enough, F.stddev_samp("value").over(w))})
+
+
 def metric_anomalies(metrics: DataFrame, batches: DataFrame,
                      names: tuple = PROFILE_METRICS, k: float = 3.0) -> DataFrame:
     """Flag metric values more than ``k`` sample deviations from their history.
@@ -64,18 +79,25 @@ def metric_anomalies(metrics: DataFrame, batches: DataFrame,
         F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("value"))
         for n in names])).alias("m")).select("batch_id", "m.metric", "m.value")
     long = long.join(batches.select("batch_id", "source", "period_start"), "batch_id")
-    w = (Window.partitionBy("source", "metric").orderBy("period_start", "batch_id")
-         .rowsBetween(-HISTORY_BATCHES, -1))
-    long = long.select(
-        "batch_id", "metric", "value",
-        F.count("value").over(w).alias("_n"),
-        F.avg("value").over(w).alias("_mean"),
-        F.stddev_samp("value").over(w).alias("_sd"))
-    enough = F.col("_n") >= MIN_HISTORY
-    mean = F.when(enough, F.col("_mean"))
-    sd = F.when(enough, F.col("_sd"))
+    long = rolling_baseline(long, ["source", "metric"])
+    mean, sd = F.col("baseline_mean"), F.col("baseline_sd")
     diff = F.abs(F.col("value") - mean)
-    flagged = F.coalesce(enough & F.col("value").isNotNull() &
+    flagged = F.coalesce(mean.isNotNull() & F.col("value").isNotNull() &
                          F.when(sd == 0, diff > 0).otherwise(diff > F.lit(k) * sd), F.lit(False))
-    return long.select("batch_id", "metric", "value", mean.alias("baseline_mean"),
-                       sd.alias("baseline_sd"), flagged.alias("flagged"))
+    return long.select("batch_id", "metric", "value", "baseline_mean", "baseline_sd",
+                       flagged.alias("flagged"))
+
+
+def metric_trend(history: DataFrame, batches: DataFrame) -> DataFrame:
+    """Published analyzer values with each feed's rolling baseline and a z-score.
+
+    ``history``: context, batch_id, metric, value. The z-score is the
+    distance from the baseline mean in sample deviations, NULL without a
+    baseline or with a zero deviation.
+    """
+    long = history.join(batches.select("batch_id", "source", "period_start"), "batch_id")
+    long = rolling_baseline(long, ["context", "source", "metric"])
+    sd = F.col("baseline_sd")
+    z = F.when(sd > 0, (F.col("value") - F.col("baseline_mean")) / sd)
+    return long.select("context", "source", "batch_id", "period_start", "metric", "value",
+                       "baseline_mean", "baseline_sd", z.alias("z_score"))

@@ -373,3 +373,10 @@ def feed_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.when(issue, F.col("period_start"))).alias("last_issue_period"))
     return out.withColumn(
         "issue_rate", (F.col("failed_batches") + F.col("anomaly_batches")) / F.col("batches_checked"))
+
+
+def metric_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published analyzer value with the rolling baseline of the same
+    feed's last 10 batches and its z-score, to follow drift between flags."""
+    run = CheckRun(spark, data_dir)
+    return M.metric_trend(run.metric_rows, run.batches)

@@ -75,3 +75,17 @@ def test_read_raw_orders_attaches_batch_facts(spark, data):
     sample = rows.limit(50).collect()
     for r in sample:
         assert r["source_file"].endswith("/" + r["file_name"]) or r["source_file"] == r["file_name"]
+
+
+def test_metric_trend_agrees_with_anomaly_baselines(spark, data):
+    trend = {(r["batch_id"], METRIC_OF_RULE[r["metric"]]): r for r in checks.metric_trend(spark, data).collect()}
+    anomalies = checks.metric_anomalies(spark, data).collect()
+    assert len(trend) == len(anomalies)
+    for a in anomalies:
+        t = trend[(a["batch_id"], a["metric"])]
+        for col in ("value", "baseline_mean", "baseline_sd"):
+            assert (t[col] is None) == (a[col] is None)
+            if a[col] is not None:
+                assert t[col] == pytest.approx(a[col])
+        if t["z_score"] is not None:
+            assert abs(t["z_score"]) * a["baseline_sd"] == pytest.approx(abs(a["value"] - a["baseline_mean"]))
