@@ -9,7 +9,7 @@ ever gathered into one task. Missing means NULL, or NaN in a floating column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,8 +54,8 @@ def fill_nulls(rows: DataFrame, column: str, strategy: str = "mean", value=None,
     if strategy == "constant":
         if value is None:
             raise ValueError("constant fill needs a value")
-        return rows.withColumn(column, F.when(missing(column, dtype), F.lit(value).cast(dtype))
-                               .otherwise(c))
+        fill = value if isinstance(value, Column) else F.lit(value)
+        return rows.withColumn(column, F.when(missing(column, dtype), fill.cast(dtype)).otherwise(c))
     vals = _present_values(rows, by, column)
     if strategy == "mean":
         stats = vals.groupBy(*by).agg(F.avg(column).alias("_fill"))
@@ -129,19 +129,23 @@ def deduplicate(rows: DataFrame, keys=None, keep: str | None = None,
 
 
 def filter_outliers(rows: DataFrame, column: str, method: str = "iqr",
-                    threshold: float | None = None, by=BY, exact: bool = True) -> DataFrame:
+                    threshold: float | Column | None = None, by=BY, exact: bool = True) -> DataFrame:
     """Keep rows whose value is present and inside the batch's fences.
 
     iqr: [q1 - k*iqr, q3 + k*iqr] from exact lower quartiles (or sketch
     quartiles), k = 1.5 by default. zscore: within k sample deviations of the
     mean, k = 3 by default; a zero or undefined deviation keeps every present
-    value. Rows with a missing value are dropped.
+    value. Rows with a missing value are dropped. ``threshold`` may be a
+    column of the rows, so batches can carry their own k.
     """
     by = list(by)
     dtype = _dtype(rows, column)
     if method not in OUTLIER_METHODS:
         raise ValueError(f"unknown outlier method {method!r}")
-    k = DEFAULT_THRESHOLD[method] if threshold is None else float(threshold)
+    if isinstance(threshold, Column):
+        k = threshold
+    else:
+        k = F.lit(DEFAULT_THRESHOLD[method] if threshold is None else float(threshold))
     vals = _present_values(rows, by, column)
     c = F.col(column)
     if method == "iqr":
@@ -149,14 +153,13 @@ def filter_outliers(rows: DataFrame, column: str, method: str = "iqr",
             q = exact_lower_quantiles(vals, by, column, [0.25, 0.75])
         else:
             q = approx_quantiles(vals, by, column, [0.25, 0.75], APPROX_ACCURACY)
-        iqr = F.col("q1") - F.col("q0")
-        stats = q.select(*by, (F.col("q0") - F.lit(k) * iqr).alias("_lo"),
-                         (F.col("q1") + F.lit(k) * iqr).alias("_hi"))
-        keep = c.between(F.col("_lo"), F.col("_hi"))
+        stats = q.select(*by, F.col("q0").alias("_q1"), F.col("q1").alias("_q3"))
+        iqr = F.col("_q3") - F.col("_q1")
+        keep = c.between(F.col("_q1") - k * iqr, F.col("_q3") + k * iqr)
     else:
         stats = vals.groupBy(*by).agg(F.avg(column).alias("_m"), F.stddev_samp(column).alias("_s"))
         keep = (F.col("_s").isNull() | (F.col("_s") == 0) |
-                (F.abs(c - F.col("_m")) <= F.lit(k) * F.col("_s")))
+                (F.abs(c - F.col("_m")) <= k * F.col("_s")))
     out = join_small(rows.filter(present(column, dtype)), stats, by, "inner")
     return out.filter(keep).select(*rows.columns)
 

@@ -102,26 +102,32 @@ def validate_plans(plans: DataFrame, schema: T.StructType) -> DataFrame:
         ptype.alias("type"),
         F.when(ptype != "deduplicate", p["column"]).alias("column"),
         F.when(ptype == "fill_nulls", strategy).alias("strategy"),
-        F.when(ptype == "fill_nulls", p["value"]).alias("value"),
         F.when(ptype == "remove_negatives", action).alias("action"),
         F.when(ptype == "filter_outliers", method).alias("method"),
-        F.when(ptype == "filter_outliers", threshold).alias("threshold"),
         F.when(ptype == "deduplicate", keys).alias("key_columns"),
         F.when(ptype == "deduplicate", keep).alias("keep"),
         F.when(ptype == "deduplicate", order_by).alias("order_by"))
-    return plans.withColumn("valid_plan", valid).withColumn("p", F.when(valid, shape))
+    # The shape holds only names and options from closed sets, so the number
+    # of shapes is bounded by the schema; free numbers (k, a constant) stay
+    # per-batch columns.
+    return plans.withColumns({
+        "valid_plan": valid, "p": F.when(valid, shape),
+        "p_threshold": F.when(valid & (ptype == "filter_outliers"), threshold),
+        "p_value": F.when(valid & (ptype == "fill_nulls") & (strategy == "constant"),
+                          p["value"].try_cast("double"))})
 
 
 def repair_for(rows: DataFrame, shape) -> DataFrame:
-    """Apply one validated plan shape to the rows of its batches."""
+    """Apply one validated plan shape to the rows of its batches; the rows
+    carry their batch's ``_threshold`` and ``_value``."""
     kind = shape["type"]
     if kind == "fill_nulls":
-        return RP.fill_nulls(rows, shape["column"], shape["strategy"], value=shape["value"],
+        return RP.fill_nulls(rows, shape["column"], shape["strategy"], value=F.col("_value"),
                              exact=True)
     if kind == "remove_negatives":
         return RP.fix_negatives(rows, shape["column"], shape["action"])
     if kind == "filter_outliers":
-        return RP.filter_outliers(rows, shape["column"], shape["method"], shape["threshold"],
+        return RP.filter_outliers(rows, shape["column"], shape["method"], F.col("_threshold"),
                                   exact=True)
     if kind == "deduplicate":
         return RP.deduplicate(rows, list(shape["key_columns"] or []), keep=shape["keep"],
@@ -226,9 +232,9 @@ class Workflow(CheckRun):
         for shape in self.plan_shapes:
             if shape["type"] == "type_cast":
                 continue
-            batches = self.plans.filter(F.col("p").eqNullSafe(_shape_literal(shape)))
-            rows = join_small(self.fix_batch_rows, batches.select("batch_id"), "batch_id", "left_semi",
-                              rows=self.batch_count)
+            batches = self.plans.filter(F.col("p").eqNullSafe(_shape_literal(shape))).select(
+                "batch_id", F.col("p_threshold").alias("_threshold"), F.col("p_value").alias("_value"))
+            rows = join_small(self.fix_batch_rows, batches, "batch_id", "inner", rows=self.batch_count)
             parts.append(repair_for(rows, shape).select(*schemas.RAW_COLUMNS))
         if not parts:
             return self.spark.createDataFrame([], schemas.RAW_ORDERS)
@@ -430,13 +436,13 @@ class Workflow(CheckRun):
 def _shape_literal(shape) -> F.Column:
     """A Column equal to a collected plan-shape Row."""
     d = shape.asDict(recursive=True)
-    return F.struct(
-        F.lit(d["type"]).cast("string").alias("type"), F.lit(d["column"]).cast("string").alias("column"),
-        F.lit(d["strategy"]).cast("string").alias("strategy"), F.lit(d["value"]).cast("string").alias("value"),
-        F.lit(d["action"]).cast("string").alias("action"), F.lit(d["method"]).cast("string").alias("method"),
-        F.lit(d["threshold"]).cast("double").alias("threshold"),
-        (F.array(*[F.lit(k) for k in d["key_columns"]]) if d["key_columns"] is not None
-         else F.lit(None)).cast("array<string>").alias("key_columns"),
-        F.lit(d["keep"]).cast("string").alias("keep"),
-        (F.array(*[F.lit(k) for k in d["order_by"]]) if d["order_by"] is not None
-         else F.lit(None)).cast("array<string>").alias("order_by"))
+
+    def text(name):
+        return F.lit(d[name]).cast("string").alias(name)
+
+    def names(name):
+        value = F.array(*[F.lit(k) for k in d[name]]) if d[name] is not None else F.lit(None)
+        return value.cast("array<string>").alias(name)
+
+    return F.struct(text("type"), text("column"), text("strategy"), text("action"),
+                    text("method"), names("key_columns"), text("keep"), names("order_by"))

@@ -54,7 +54,7 @@ def test_plan_validation(spark):
         elif p["type"] == "remove_negatives":
             assert p["action"] == option
         elif p["type"] == "filter_outliers":
-            assert p["threshold"] == pytest.approx(option)
+            assert r["p_threshold"] == pytest.approx(option)
         elif p["type"] == "deduplicate":
             assert p["keep"] == option and list(p["order_by"]) == ["ingest_seq"]
 
@@ -67,5 +67,23 @@ def test_each_shape_repairs_only_its_column(spark):
         [(1, '{"fix_instructions": {"type": "deduplicate", "key_columns": ["order_id"], "keep": "last"}}')],
         "batch_id bigint, json_text string").select("batch_id", D.fix_plan(F.col("json_text")).alias("plan"))
     shape = validate_plans(plans, schemas.RAW_ORDERS).collect()[0]["p"]
+    rows = rows.withColumns({"_threshold": F.lit(None).cast("double"), "_value": F.lit(None).cast("double")})
     out = sorted(r["ingest_seq"] for r in repair_for(rows, shape).collect())
     assert out == [2, 3]
+
+
+def test_per_batch_thresholds_share_one_branch(spark):
+    rows = spark.createDataFrame(
+        [(b, i, i, 5, float(v), None, "1", "EUR", "f") for b in (1, 2)
+         for i, v in enumerate([10, 11, 12, 13, 14, 15, 16, 17, 18, 60])], schemas.RAW_ORDERS)
+    plans = spark.createDataFrame(
+        [(1, '{"fix_instructions": {"type": "filter_outliers", "column": "order_total", "method": "zscore", "threshold": 1}}'),
+         (2, '{"fix_instructions": {"type": "filter_outliers", "column": "order_total", "method": "zscore", "threshold": 3}}')],
+        "batch_id bigint, json_text string").select("batch_id", D.fix_plan(F.col("json_text")).alias("plan"))
+    checked = validate_plans(plans, schemas.RAW_ORDERS)
+    assert checked.select("p").distinct().count() == 1
+    params = checked.select("batch_id", F.col("p_threshold").alias("_threshold"),
+                            F.col("p_value").alias("_value"))
+    shape = checked.first()["p"]
+    kept = repair_for(rows.join(params, "batch_id"), shape).groupBy("batch_id").count().collect()
+    assert {r["batch_id"]: r["count"] for r in kept} == {1: 9, 2: 10}
