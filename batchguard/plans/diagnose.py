@@ -187,7 +187,7 @@ def remediate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     run.write_plan_report()
     run.write_remediated()
     remediation = run.remediation
-    run.write_alerts(remediation)
+    run.write_alerts(remediation, routes=("fix",))
     return remediation.select(*REMEDIATION_COLUMNS)
 
 

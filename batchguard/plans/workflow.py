@@ -370,8 +370,11 @@ class Workflow(CheckRun):
             F.when(F.col("severity") == "critical", F.lit("critical")).otherwise(F.lit("normal"))
              .alias("channel"), "severity", reason.alias("reason"))
 
-    def write_alerts(self, remediation: DataFrame | None) -> DataFrame:
+    def write_alerts(self, remediation: DataFrame | None, routes: tuple | None = None) -> DataFrame:
+        """Write the alerts (of the given routes only, when given) and read them back."""
         alerts = self.alerts(remediation)
+        if routes is not None:
+            alerts = alerts.filter(F.col("route").isin(*routes))
         zones.overwrite_partitions(alerts, self.zone("alerts"), ["batch_id"], small=True)
         back = zones.read_zone(self.spark, self.zone("alerts"), ALERT_SCHEMA)
         return back.join(alerts.select("batch_id"), "batch_id", "left_semi")
