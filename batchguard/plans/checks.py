@@ -58,11 +58,17 @@ class CheckRun:
         return tables.read_load_batches(self.spark, self.data_dir)
 
     @cached_property
+    def _measured_batches(self) -> tuple[DataFrame, int]:
+        return measured(self.load_batches.filter(F.col("checked_at").isNotNull()))
+
+    @property
     def batches(self) -> DataFrame:
         """Checked batches (landed, with a check time), measured once."""
-        df, self.batch_count = measured(
-            self.load_batches.filter(F.col("checked_at").isNotNull()))
-        return df
+        return self._measured_batches[0]
+
+    @property
+    def batch_count(self) -> int:
+        return self._measured_batches[1]
 
     @cached_property
     def rules(self) -> list[R.Rule]:
