@@ -1,4 +1,14 @@
-"""Diagnosis, policy and action jobs; each takes a session and the input folder."""
+"""Diagnosis, policy and action jobs; each takes a session and the input folder.
+
+Reply jobs (``extract_diagnosis`` ... ``parse_replies``) read the archived
+model replies only. Guardrail and route jobs add each reply's batch counts
+from the check. ``diagnose_batches`` picks the latest reply of every batch
+needing diagnosis; the action jobs then repair (``apply_fixes``,
+``remediate_batches``), quarantine, alert and log, and ``check_and_repair``
+runs the whole workflow, with a stand-in diagnosis for batches that have no
+reply. Jobs that write replace only their own batches' outputs, so reruns
+are safe.
+"""
 
 from __future__ import annotations
 
