@@ -38,6 +38,11 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def collected(df: DataFrame):
+    """A table of known size as pandas, passed on in Arrow batches instead of rows."""
+    return df.toArrow().to_pandas()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to shared storage once and go on from the written rows.
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchguard.functions.joins import join_small
-from batchguard.llm.common import read_documents, stored
+from batchguard.llm.common import collected, read_documents, stored
 
 WINDOW = 20
 STEP = WINDOW // 4  # words in one symbol of a suffix
@@ -74,13 +74,14 @@ def repeated_phrases(texts: DataFrame) -> np.ndarray:
             yield pd.DataFrame({"phrase": phrases.view(np.int64), "n": n})
 
     bit = F.shiftrightunsigned("phrase", 64 - MAP_BITS)
-    marked = (texts.select("text").mapInPandas(run, "phrase long, n long")
-              .groupBy("phrase").agg(F.sum("n").alias("n")).filter("n > 1")
-              .select(F.shiftright(bit, 3).alias("byte"), F.expr(
-                  f"shiftleft(1, cast(shiftrightunsigned(phrase, {64 - MAP_BITS}) & 7 as int))")
-                  .alias("bit")).groupBy("byte").agg(F.bit_or("bit").alias("bits")).toPandas())
-    bits = np.zeros(1 << (MAP_BITS - 3), np.uint8)
-    bits[marked["byte"]] = marked["bits"]
+    marked = collected(
+        texts.select("text").mapInPandas(run, "phrase long, n long")
+        .groupBy("phrase").agg(F.sum("n").alias("n")).filter("n > 1")
+        .select(F.shiftright(bit, 6).alias("place"), F.expr(
+            f"shiftleft(1L, cast(shiftrightunsigned(phrase, {64 - MAP_BITS}) & 63 as int))")
+            .alias("bit")).groupBy("place").agg(F.bit_or("bit").alias("bits")))
+    bits = np.zeros(1 << (MAP_BITS - 6), np.uint64)
+    bits[marked["place"]] = marked["bits"].to_numpy().view(np.uint64)
     return bits
 
 
@@ -98,8 +99,7 @@ def suffixes(texts: DataFrame) -> DataFrame:
                     continue
                 phrases, places = window_phrases(codes)
                 at = phrases >> np.uint64(64 - MAP_BITS)
-                again = bits[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(
-                    np.uint8) & 1
+                again = bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1)
                 start = np.flatnonzero(again[places])
                 rest = mixed(codes[start + STEP], codes[start + 2 * STEP], codes[start + 3 * STEP])
                 parts.append(pd.DataFrame({"first": codes[start].view(np.int64),
