@@ -109,7 +109,8 @@ def bucket_links(prints: DataFrame, max_bits: int, bucket_rows: int) -> DataFram
     def link(batches):
         for batch in batches:
             found = [pair for prints, nodes in zip(batch["prints"], batch["nodes"])
-                     for pair in links_in_bucket(np.asarray(prints), np.asarray(nodes), max_bits)]
+                     for pair in links_in_bucket(np.asarray(prints).view(np.uint64),
+                                                     np.asarray(nodes), max_bits)]
             yield pd.DataFrame(found, columns=["a", "b"])
 
     kind = prints.schema["node"].dataType
