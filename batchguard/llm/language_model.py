@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from batchguard.llm.common import bucket, read_documents, stored
+from batchguard.llm.common import bucket, collected, read_documents, stored
 
 MAX_CONTEXT = 2
 MIN_SHARE = 2e-6
@@ -120,8 +120,8 @@ def grow(tree: SuffixTree, docs: DataFrame) -> None:
             parts.append(ends[:-1][usable] * known.symbols + ids[1:][usable])
         return np.unique(np.concatenate(parts), return_counts=True)
 
-    frequent = (sum_counts(docs, longer, "long").filter(F.col("n") >= MIN_SHARE * tree.tokens)
-                .toPandas().sort_values("key"))
+    frequent = collected(sum_counts(docs, longer, "long").filter(
+        F.col("n") >= MIN_SHARE * tree.tokens)).sort_values("key")
     keys, counts = frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
     before, last = np.divmod(keys, max(1, tree.symbols))
     if not tree.levels:
@@ -149,7 +149,7 @@ def train(docs: DataFrame, text_col: str = "text") -> tuple[SuffixTree, DataFram
     texts = docs.select(F.col(text_col).alias("text"))
     counts = stored(sum_counts(texts, count_words, "binary"), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "key").limit(VOCABULARY).toPandas()
+    top = collected(counts.orderBy(F.desc("n"), "key").limit(VOCABULARY))
     tree = SuffixTree({bytes(w): i for i, w in enumerate(top["key"])}, top["n"].to_numpy(np.int64),
                       tokens, distinct)
     tree.symbols = int((tree.word_counts >= MIN_SHARE * tokens).sum())

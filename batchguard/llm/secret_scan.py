@@ -79,8 +79,8 @@ def scan_secrets(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_col:
     Returns one row per input row: the id, blob_id (SHA-256 of the text) and
     findings, an array of (start, kind, end) ordered by start and then by the
     order of ``rules``. A missing text counts as empty and has no findings.
-    Rows that repeat an id or a text are reported each; their text is scanned
-    once. Other columns are ignored, and an empty table gives an empty result.
+    Rows that share a text are reported each, but it is scanned once, or once for
+    each row if a whole row is repeated. Other columns are ignored, and an empty table gives an empty result.
     """
     spark = docs.sparkSession
     content = docs.select(F.col(id_col).alias("id"),

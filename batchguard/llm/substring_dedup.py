@@ -48,9 +48,8 @@ def symbols(text: str | None) -> np.ndarray:
     words = (text or "").encode("utf-8", "surrogatepass").split()
     if len(words) < WINDOW:
         return np.empty(0, np.uint64)
-    joined, ends = b" ".join(words), np.cumsum([len(w) + 1 for w in words]).tolist()
-    return np.array([xxhash.xxh3_64_intdigest(joined[a:b - 1])
-                     for a, b in zip([0, *ends], ends[STEP - 1:])], dtype=np.uint64)
+    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    return mixed(*[codes[k:len(codes) - STEP + 1 + k] for k in range(STEP)])
 
 
 def window_phrases(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,18 +121,18 @@ def copied_windows(texts: DataFrame) -> DataFrame:
     groups = suffixes(texts).repartitionByRange(*order).sortWithinPartitions(*order)
 
     def run(batches):
-        group, before = TaskContext.get().partitionId(), None
+        group, last = TaskContext.get().partitionId(), None
         for batch in batches:
-            if batch.empty:
-                continue
-            node = batch[["first", "rest"]].to_numpy()
-            copies = np.append(before is not None and (node[0] == before).all(),
-                               (node[1:] == node[:-1]).all(axis=1))
-            if before is None:
-                yield batch[:1].assign(group=group, role="opens")
-            yield batch[copies].assign(group=group, role="copy")
-            before, last = node[-1], batch[-1:]
-        if before is not None:
+            rows = batch if last is None else pd.concat([last, batch])
+            # A row delivered twice is one suffix, not a copy of itself.
+            rows = rows[~rows.duplicated(order)]
+            node = rows[["first", "rest"]].to_numpy()
+            copy = np.append(np.zeros(min(1, len(node)), bool), (node[1:] == node[:-1]).all(axis=1))
+            if last is None and len(rows):
+                yield rows[:1].assign(group=group, role="opens")
+            yield rows[copy].assign(group=group, role="copy")
+            last = rows[-1:] if len(rows) else last
+        if last is not None:
             yield last.assign(group=group, role="closes")
 
     schema = T.StructType([*groups.schema.fields, T.StructField("group", T.IntegerType()),
