@@ -90,25 +90,34 @@ def suffixes(texts: DataFrame) -> DataFrame:
 
     def run(batches):
         bits = shared.value
+
+        def table(ids, rows, parts):
+            first, rest, start = map(np.concatenate, zip(*parts))
+            return pd.DataFrame({"first": first.view(np.int64), "rest": rest.view(np.int64),
+                                 "id": ids.take(np.repeat(rows, [len(p[0]) for p in parts])).values,
+                                 "start": start})
+
         for batch in batches:
-            parts, size = [], 0
-            for key, text in zip(batch["id"], batch["text"]):
+            rows, parts, size = [], [], 0
+            for row, text in enumerate(batch["text"]):
                 codes = symbols(text)
                 if not len(codes):
                     continue
                 phrases, places = window_phrases(codes)
                 at = phrases >> np.uint64(64 - MAP_BITS)
-                again = bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1)
-                start = np.flatnonzero(again[places])
-                rest = mixed(codes[start + STEP], codes[start + 2 * STEP], codes[start + 3 * STEP])
-                parts.append(pd.DataFrame({"first": codes[start].view(np.int64),
-                                           "rest": rest.view(np.int64), "id": key, "start": start}))
+                again = bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))
+                start = np.flatnonzero((again & np.uint64(1))[places])
+                if not len(start):
+                    continue
+                rows.append(row)
+                parts.append((codes[start], mixed(*[codes[start + k * STEP] for k in (1, 2, 3)]),
+                              start))
                 size += len(start)
                 if size >= ROWS:
-                    yield pd.concat(parts)
-                    parts, size = [], 0
+                    yield table(batch["id"], rows, parts)
+                    rows, parts, size = [], [], 0
             if parts:
-                yield pd.concat(parts)
+                yield table(batch["id"], rows, parts)
 
     return texts.mapInPandas(run, T.StructType([
         T.StructField("first", T.LongType()), T.StructField("rest", T.LongType()),

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from batchguard.llm.common import bucket, read_documents
+from batchguard.llm.common import bucket, read_documents, stored
 from batchguard.llm.logistic import fit_on_sample, predict_logistic
 from batchguard.sources.tables import table_path
 
@@ -90,13 +90,14 @@ def automaton(terms: dict[str, float]) -> ahocorasick.Automaton | None:
 
 def learn_lexicon(labelled: DataFrame) -> tuple[dict[str, float], set[str]]:
     """Weighted terms and exception phrases from rows with text and toxic (0 or 1)."""
-    counts = count_terms(labelled, lambda folded: stems(folded.split()))
+    counts = stored(count_terms(labelled, lambda folded: stems(folded.split())).filter(
+        (F.col("toxic") >= LEAST_DOCUMENTS) | (F.col("term") == "")), "term-counts")
     totals = counts.filter("term = ''").first()
     if totals is None or not totals["toxic"] or not totals["other"]:
         return {}, set()
     weight = F.log((F.col("toxic") + 0.5) / (totals["toxic"] + 1)) - F.log(
         (F.col("other") + 0.5) / (totals["other"] + 1))
-    chosen = (counts.filter((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("term") != ""))
+    chosen = (counts.filter(F.col("term") != "")
               .withColumn("weight", weight).filter(F.col("weight") >= LEAST_WEIGHT)
               .orderBy(F.desc("toxic"), "term").limit(LEXICON_TERMS).collect())
     lexicon = {r["term"]: r["weight"] for r in chosen}
