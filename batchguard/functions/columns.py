@@ -74,8 +74,8 @@ def decimal_text(col: str | Column) -> Column:
     """A double as plain decimal text (no exponent), NULL stays NULL."""
     c = F.col(col) if isinstance(col, str) else col
     plain = c.cast("string")
-    fixed = F.regexp_replace(F.regexp_replace(F.format_string("%.6f", c), "0+$", ""), r"\.$", ".0")
-    tiny = F.regexp_replace(F.regexp_replace(F.format_string("%.20f", c), "0+$", ""), r"\.$", ".0")
+    fixed = F.regexp_replace(F.regexp_replace(F.format_string("%.10f", c), "0+$", ""), r"\.$", ".0")
+    tiny = F.regexp_replace(F.regexp_replace(F.format_string("%.345f", c), "0+$", ""), r"\.$", ".0")
     a = F.abs(c)
     return (F.when(c.isNull(), F.lit(None).cast("string"))
             .when(F.isnan(c) | (a == F.lit(float("inf"))), plain)

@@ -344,7 +344,10 @@ def fix_plan(json_text: Column) -> Column:
     fields, bad = [], F.lit(False)
     for name, dtype in _PLAN_FIELDS:
         raw = _field(obj, name)
-        if dtype == "string":
+        if name == "value":  # a constant may be sent as a number or as text
+            value = F.when(~_kind(raw).rlike("^(OBJECT|ARRAY|BOOLEAN|VOID)"),
+                           F.variant_get(raw, "$", "string"))
+        elif dtype == "string":
             value = F.when(_kind(raw) == "STRING", F.variant_get(raw, "$", "string"))
         elif dtype == "double":
             value = F.try_variant_get(raw, "$", "double")

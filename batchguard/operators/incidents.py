@@ -16,6 +16,11 @@ from batchguard import schemas
 LOG_COLUMNS = schemas.INCIDENTS.fieldNames()
 
 
+def trimmed(column: str) -> F.Column:
+    """Text without white space of any kind at either end."""
+    return F.regexp_replace(column, r"^\s+|\s+$", "")
+
+
 def latest_per_batch(log: DataFrame) -> DataFrame:
     """The current row of each batch (latest time, then largest id) and its row count."""
     latest = F.max(F.struct("logged_at", "incident_id", *[c for c in LOG_COLUMNS
@@ -24,7 +29,7 @@ def latest_per_batch(log: DataFrame) -> DataFrame:
     cols = [F.col(f"_r.{c}").alias(c) for c in LOG_COLUMNS if c != "batch_id"]
     out = out.select("batch_id", *cols, "log_rows")
     return out.select("batch_id", "incident_id", "logged_at", "context", "source", "outcome",
-                      F.upper(F.trim("outcome")).alias("status"), "route", "root_cause", "severity",
+                      F.upper(trimmed("outcome")).alias("status"), "route", "root_cause", "severity",
                       "fix_type", "rows_before", "rows_after", "log_rows")
 
 
@@ -40,7 +45,7 @@ def incident_patterns(log: DataFrame) -> DataFrame:
 
     Causes compare trimmed and lower-cased.
     """
-    incidents = latest_per_incident(log).withColumn("cause", F.lower(F.trim("root_cause")))
+    incidents = latest_per_incident(log).withColumn("cause", F.lower(trimmed("root_cause")))
     is_fix = F.col("route") == "fix"
     out = incidents.groupBy("context", "cause").agg(
         F.count(F.lit(1)).alias("incidents"),

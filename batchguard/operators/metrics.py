@@ -64,7 +64,10 @@ def rolling_baseline(long: DataFrame, keys: list[str]) -> DataFrame:
     return long.withColumns({
         "baseline_n": n,
         "baseline_mean": F.when(enough, F.avg("value").over(w)),
-        "baseline_sd": F.when(enough, F.stddev_samp("value").over(w))})
+        "baseline_sd": F.when(enough, F.stddev_samp("value").over(w)),
+        # The value of a history that never changed; an average can be off by rounding.
+        "baseline_constant": F.when(enough & (F.min("value").over(w) == F.max("value").over(w)),
+                                    F.min("value").over(w))})
 
 
 def metric_anomalies(metrics: DataFrame, batches: DataFrame,
@@ -83,7 +86,9 @@ def metric_anomalies(metrics: DataFrame, batches: DataFrame,
     mean, sd = F.col("baseline_mean"), F.col("baseline_sd")
     diff = F.abs(F.col("value") - mean)
     flagged = F.coalesce(mean.isNotNull() & F.col("value").isNotNull() &
-                         F.when(sd == 0, diff > 0).otherwise(diff > F.lit(k) * sd), F.lit(False))
+                         F.when(F.col("baseline_constant").isNotNull(),
+                                F.col("value") != F.col("baseline_constant"))
+                         .otherwise(diff > F.lit(k) * sd), F.lit(False))
     return long.select("batch_id", "metric", "value", "baseline_mean", "baseline_sd",
                        flagged.alias("flagged"))
 

@@ -39,9 +39,6 @@ PASSED, FAILED, ANOMALY = "Passed", "Failed", "Anomaly"
 HISTORY_BATCHES = 10
 MIN_HISTORY = 3
 
-# A ruleset is configuration; a table larger than this is not a ruleset.
-MAX_RULES = 100_000
-
 BATCH_KEYS = ("batch_id", "context", "source", "period_start", "checked_at")
 
 OUTCOME_SCHEMA = "batch_id bigint, rule_id bigint, rule_name string, rule_kind string, " \
@@ -79,15 +76,12 @@ def load_rules(rules_df: DataFrame, enabled_only: bool = True) -> list[Rule]:
     """Read a rules table into the driver as the plan's configuration."""
     if enabled_only:
         rules_df = rules_df.filter(F.col("enabled"))
-    rows = rules_df.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rules table has more than {MAX_RULES} rules")
     rules = [Rule(rule_id=r["rule_id"], context=r["context"], rule_name=r["rule_name"],
                   rule_kind=r["rule_kind"], columns=tuple(r["columns"] or ()),
                   lower_bound=_num(r["lower_bound"]), upper_bound=_num(r["upper_bound"]),
                   threshold=_num(r["threshold"]), max_age_hours=_num(r["max_age_hours"]),
                   freshness_mode=r["freshness_mode"], enabled=bool(r["enabled"]))
-             for r in rows]
+             for r in rules_df.collect()]
     for rule in rules:
         if rule.rule_kind not in CHECK_KINDS + METRIC_KINDS:
             raise ValueError(f"rule {rule.rule_id}: unknown kind {rule.rule_kind!r}")

@@ -9,6 +9,8 @@ takes a session and the folder holding the input tables.
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,8 +39,6 @@ METRICS_SCHEMA = T.StructType([
 
 SUMMARY_JSON_SCHEMA = schemas.SUMMARY
 
-LEDGER_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
-
 
 class CheckRun:
     """Inputs and shared intermediate results of one check run over a dataset."""
@@ -76,8 +76,18 @@ class CheckRun:
 
     zone_prefix = ""
 
+    @cached_property
+    def snapshot(self) -> str:
+        """Folder name of this run's outputs; names sort by start time."""
+        return f"run={datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
     def zone(self, name: str) -> str:
-        return f"{zone_root(self.spark, self.data_dir)}/{self.zone_prefix}{name}"
+        """This run's folder in a zone.
+
+        Every run writes whole zones anew, so a zone never mixes batches of two
+        runs; its newest folder with a _SUCCESS file is the current one.
+        """
+        return f"{zone_root(self.spark, self.data_dir)}/{self.zone_prefix}{name}/{self.snapshot}"
 
     # ---- shared results -----------------------------------------------
     @cached_property
@@ -132,7 +142,7 @@ class CheckRun:
                                    fmt="json", options={"ignoreNullFields": "false"}, small=True)
 
     def write_curated(self, hold_anomalies: bool = False) -> str:
-        """Publish unchanged rows of publishable batches; clear batches that lost it."""
+        """Publish the unchanged rows of publishable batches, and of no others."""
         name = "curated_strict" if hold_anomalies else "curated"
         path = self.zone(name)
         zones.refuse_overlap(path, self.data_dir)
@@ -141,14 +151,6 @@ class CheckRun:
         publish = gate.filter("publishable").select("batch_id")
         rows = self.batch_rows(publish).select(*schemas.RAW_COLUMNS)
         zones.overwrite_partitions(rows, path, ["batch_id"])
-        # The ledger lists the batches the zone publishes; only batches that
-        # lost their status since the last run need their partition emptied.
-        ledger_path = f"{path}/_published"
-        previous = zones.read_zone(self.spark, ledger_path, LEDGER_SCHEMA)
-        lost = previous.join(gate.filter(~F.col("publishable")), "batch_id", "left_semi")
-        zones.empty_partitions(self.spark, path, "batch_id", lost, schemas.RAW_ORDERS)
-        ledger = previous.join(gate.select("batch_id"), "batch_id", "left_anti").unionByName(publish)
-        cut_lineage(ledger).write.mode("overwrite").parquet(ledger_path)
         return path
 
     def read_curated(self, hold_anomalies: bool = False) -> DataFrame:

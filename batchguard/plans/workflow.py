@@ -27,6 +27,7 @@ from batchguard.operators import repairs as RP
 from batchguard.operators import rules as R
 from batchguard.operators import summary as S
 from batchguard.plans.checks import CheckRun
+from batchguard.session import zone_root
 from batchguard.sources import tables, zones
 
 DEFAULT_RUN_ID = "run-2026-01-15"
@@ -71,7 +72,7 @@ def validate_plans(plans: DataFrame, schema: T.StructType) -> DataFrame:
     A plan is valid when its type is known, its options are known values and
     its columns exist with the right type: fills, sign repairs and outlier
     filters on a floating column; deduplication on existing key and order
-    columns; casts on a text column to int.
+    columns; casts of the text column units to int.
     """
     floating = RP.floating_columns(schema)
     texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
@@ -95,7 +96,7 @@ def validate_plans(plans: DataFrame, schema: T.StructType) -> DataFrame:
              .when(ptype == "filter_outliers", on_float & method.isin(*RP.OUTLIER_METHODS) &
                    (threshold > 0))
              .when(ptype == "deduplicate", all_known & keep.isin("first", "last"))
-             .when(ptype == "type_cast", p["column"].isin(texts) & target.isin("int", "integer"))
+             .when(ptype == "type_cast", (p["column"] == "units") & F.lit("units" in texts) & target.isin("int", "integer"))
              .otherwise(F.lit(False)))
     valid = F.coalesce(valid & ~F.coalesce(p["malformed"], F.lit(False)), F.lit(False))
     shape = F.struct(
@@ -104,7 +105,7 @@ def validate_plans(plans: DataFrame, schema: T.StructType) -> DataFrame:
         F.when(ptype == "fill_nulls", strategy).alias("strategy"),
         F.when(ptype == "remove_negatives", action).alias("action"),
         F.when(ptype == "filter_outliers", method).alias("method"),
-        F.when(ptype == "deduplicate", keys).alias("key_columns"),
+        F.when(ptype == "deduplicate", F.array_sort(F.array_distinct(keys))).alias("key_columns"),
         F.when(ptype == "deduplicate", keep).alias("keep"),
         F.when(ptype == "deduplicate", order_by).alias("order_by"))
     # The shape holds only names and options from closed sets, so the number
@@ -249,10 +250,8 @@ class Workflow(CheckRun):
     def write_remediated(self) -> None:
         path, cast_path = self.zone("remediated"), self.zone("remediated_cast")
         zones.refuse_overlap(path, self.data_dir)
-        fix_batches = self.plans.select("batch_id")
-        # Clear this run's batches first: a repair may leave a batch without rows.
-        zones.empty_partitions(self.spark, path, "batch_id", fix_batches, schemas.RAW_ORDERS)
-        zones.overwrite_partitions(self.fixed_rows(), path, ["batch_id"])
+        # Repairs shuffle rows; bring each batch's together, so that it is a few files.
+        zones.overwrite_partitions(self.fixed_rows().hint("rebalance", "batch_id"), path, ["batch_id"])
         zones.overwrite_partitions(self.cast_rows(), cast_path, ["batch_id"])
 
     def remediated_rows(self) -> DataFrame:
@@ -403,28 +402,34 @@ class Workflow(CheckRun):
              .otherwise(F.col("row_count")).cast("bigint").alias("rows_before"),
             F.when(is_fix, F.col("_ra")).cast("bigint").alias("rows_after"))
 
+    @property
+    def incident_log(self) -> str:
+        """Where all runs append their incidents."""
+        return f"{zone_root(self.spark, self.data_dir)}/{self.zone_prefix}incidents"
+
     def merge_incidents(self, new_rows: DataFrame) -> DataFrame:
-        """Append rows whose incident_id is not yet in the log; return the log.
+        """Append rows whose incident_id is not yet logged; return the whole log.
 
-        The log starts as a copy of the past incidents; rows already logged
-        (by id) are never added again, so reruns add nothing.
+        The log is the past incidents as they are now, followed by the rows that
+        runs have added. Rows already logged (by id) are never added again, so
+        reruns add nothing.
         """
-        path = self.zone("incidents")
-        if not zones.exists(self.spark, path):
-            past = tables.read_past_incidents(self.spark, self.data_dir)
-            past.write.mode("overwrite").parquet(path)
-        log = self.spark.read.schema(schemas.INCIDENTS).parquet(path)
+        path = self.incident_log
+        past = tables.read_past_incidents(self.spark, self.data_dir).select(
+            *schemas.INCIDENTS.fieldNames())
+        log = past.unionByName(zones.read_zone(self.spark, path, schemas.INCIDENTS))
         fresh = new_rows.join(log.select("incident_id").distinct(), "incident_id", "left_anti")
         fresh = cut_lineage(fresh)
         if not fresh.isEmpty():
             fresh.select(*schemas.INCIDENTS.fieldNames()).write.mode("append").parquet(path)
-        return self.spark.read.schema(schemas.INCIDENTS).parquet(path)
+        return past.unionByName(zones.read_zone(self.spark, path, schemas.INCIDENTS))
 
     def log_job_error(self, error: Exception) -> None:
         """Record a job-level failure in the incident log (then the caller re-raises)."""
-        key = f"{self.run_id}|job-error"
+        cause = f"Job error: {type(error).__name__}: {error}"
+        key = f"{self.run_id}|{cause}"
         row = self.spark.createDataFrame([(None, None, None, "FAILED", "alert",
-                                           f"Job error: {type(error).__name__}: {error}"[:1000])],
+                                           cause)],
                                          "context string, source string, batch_id bigint, outcome string, "
                                          "route string, root_cause string")
         row = row.select(

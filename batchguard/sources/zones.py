@@ -49,27 +49,6 @@ def overwrite_partitions(df: DataFrame, path: str, by: list[str], fmt: str = "pa
     writer.save(path)
 
 
-def empty_partitions(spark: SparkSession, path: str, column: str, batch_ids: DataFrame,
-                     schema: T.StructType, fmt: str = "parquet") -> None:
-    """Replace existing ``column=value`` partitions of the given batches by empty ones.
-
-    Used when a batch lost its right to a zone (for example it is no longer
-    publishable): the rerun must leave none of its rows behind. The callers
-    pass only the few batches whose status changed (or this run's fix
-    batches), so the list is small; only partitions that exist are touched,
-    and the zone itself is never listed in full.
-    """
-    candidates = batch_ids.select(F.col(column).cast("string").alias("v")).distinct().collect()
-    if not candidates or not exists(spark, path):
-        return
-    data_schema = T.StructType([f for f in schema.fields if f.name != column])
-    empty = spark.createDataFrame([], data_schema)
-    for row in candidates:
-        target = f"{path.rstrip('/')}/{column}={row['v']}"
-        if exists(spark, target):
-            empty.write.mode("overwrite").format(fmt).save(target)
-
-
 def read_zone(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a zone back with a fixed schema; an unwritten zone reads as empty."""
     if not exists(spark, path):

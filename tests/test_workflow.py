@@ -34,9 +34,10 @@ def test_pipeline_routes_and_reruns(spark, small):
         assert (r["route"] == "publish") == (r["outcome"] == "CURATED")
         assert r["published"] == (r["failed_rules"] == 0)
     run = Workflow(spark, small, offline_fallback=True)
-    log = spark.read.parquet(run.zone("incidents"))
+    added = spark.read.parquet(run.incident_log)
     past = tables.read_past_incidents(spark, small)
-    assert log.count() == past.count() + sum(1 for r in first if r["route"] != "publish")
+    assert added.count() == sum(1 for r in first if r["route"] != "publish")
+    log = past.unionByName(added)
     new_ids = log.join(past.select("incident_id"), "incident_id", "left_anti")
     assert new_ids.select("incident_id").distinct().count() == new_ids.count()
 
@@ -55,12 +56,10 @@ def test_curated_zone_is_replaced_per_batch(spark):
     zones.overwrite_partitions(rows, path, ["batch_id"])
     zones.overwrite_partitions(rows, path, ["batch_id"])
     assert spark.read.parquet(path).count() == 4
-    # Batch 2 loses its right to the zone, batch 1 is rewritten with one row.
+    # Batch 1 is rewritten with one row.
     zones.overwrite_partitions(rows.filter("v = 1"), path, ["batch_id"])
-    zones.empty_partitions(spark, path, "batch_id", spark.createDataFrame([(2,)], "batch_id bigint"),
-                           rows.schema)
     got = sorted((r["batch_id"], r["v"]) for r in spark.read.parquet(path).collect())
-    assert got == [(1, 1), (3, 4)]
+    assert got == [(1, 1), (2, 3), (3, 4)]
 
 
 def test_write_curated_reads_back_publishable_rows(spark, small):

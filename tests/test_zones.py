@@ -58,11 +58,14 @@ def test_job_error_is_logged_once(spark, small):
         run = Workflow(spark, small, run_id="run-error-test", offline_fallback=True)
         run.log_job_error(RuntimeError("made-up failure for the test"))
         run.log_job_error(RuntimeError("made-up failure for the test"))
-        log = spark.read.parquet(run.zone("incidents"))
+        run.log_job_error(RuntimeError("another made-up failure " + "x" * 2000))
+        log = tables.read_past_incidents(spark, small).unionByName(
+            spark.read.parquet(run.incident_log))
         errors = log.filter(F.col("root_cause").startswith("Job error"))
-        assert errors.count() == 1
+        assert errors.count() == 2
+        assert errors.agg(F.max(F.length("root_cause"))).first()[0] > 2000
         assert errors.first()["outcome"] == "FAILED"
-        assert log.count() == tables.read_past_incidents(spark, small).count() + 1
+        assert log.count() == tables.read_past_incidents(spark, small).count() + 2
     finally:
         if previous is None:
             spark.conf.unset("batchguard.zones")
