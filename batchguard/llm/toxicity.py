@@ -176,14 +176,18 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
 
 
 HELD_OUT_OF, HELD_OUT = 4, 2
+# Most labels that training uses, those with the least hashes of their ids. They
+# are few enough to go to the texts, which then need no shuffle.
+TRAINING_LABELS = 200_000
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the toxicity of every document; labels of a quarter are held out."""
     docs = read_documents(spark, data_dir)
-    labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", "toxic")
     held_out = bucket(F.col("doc_id"), HELD_OUT_OF) == HELD_OUT
-    scored = score_toxicity(docs, docs.select("doc_id", "text").join(labels, "doc_id")
-                            .filter(~held_out))
+    labels = (spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", "toxic")
+              .filter(~held_out & F.col("toxic").isNotNull())
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_LABELS))
+    scored = score_toxicity(docs, docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
