@@ -8,8 +8,6 @@ each text is scored by adding up the rows of its n-grams.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +21,6 @@ ORDERS = (1, 2, 3)
 # Texts are hashed in pieces of so many characters, so memory does not follow
 # the length of a text.
 PIECE = 1 << 18
-LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
 
@@ -92,7 +89,7 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray],
         for batch in batches:
             best, scores = [], []
             for text in batch["text"]:
-                if not langs or text is None or not LETTER.search(text):
+                if not langs or text is None or not any(map(str.isalpha, text)):
                     best.append(UNDETERMINED)
                     scores.append(0.0)
                     continue

@@ -28,7 +28,7 @@ def documents(spark):
              (7, passage("de", 90, 4), "de", "b"), (8, long, "en", "a"),
              (9, passage("de", 30, 9) + " " + passage("en", 60, 1), None, "c"),
              (10, 'password = "Zq7_made-up" AKIAMADEUPMADEUP0 ' + "0af1" * 8, "en", "c"),
-             (11, "", "en", "a"), (12, None, "de", "a"), (13, "12 !? 34", None, None)]
+             (11, "", "en", "a"), (12, None, "de", "a"), (13, "12 !? 3½²", None, None)]
     rows = [(i, t, lang, s, len(t or ""), "x", "y", "z") for i, t, lang, s in texts]
     return spark.createDataFrame(rows + [rows[3]], COLUMNS)  # row 4 is delivered twice
 
