@@ -16,8 +16,11 @@ values) never gather a whole group in one task. They take three steps:
 When a group is so large that even its band is big (a batch holding a third
 of all rows), refinement rounds first narrow the bracket: each round counts
 the values below it and sketches a fine percentile grid of the values
-inside it, and the grid points around the wanted rank become the new
-bracket.
+strictly inside it, and the grid points around the wanted rank become the new
+bracket. Rounds go on until every band is small.
+
+The counts also show whether a bracket holds its rank. One that does not is
+opened to all values of its group and narrowed again.
 """
 
 from __future__ import annotations
@@ -37,7 +40,6 @@ BRACKET_MARGIN = 3
 # narrowed by refinement rounds, each sketching this many grid intervals.
 BAND_LIMIT = 2_000_000
 GRID_POINTS = 1_000
-MAX_ROUNDS = 4
 
 
 def approx_quantiles(rows: DataFrame, by: list[str], value: str, probs: list[float],
@@ -75,16 +77,19 @@ def exact_lower_quantiles(rows: DataFrame, by: list[str], value: str, probs: lis
     brackets = reduce(DataFrame.unionByName, parts)
     widest = (sketch.agg(F.max("n")).first()[0] or 0) * 2 * BRACKET_MARGIN * eps
     brackets, _ = measured(brackets)
-    for _ in range(MAX_ROUNDS):
-        if widest <= band_limit:
+    pairs = groups * len(probs)
+    while True:
+        while widest > band_limit:
+            brackets, widest = _refine(vals, brackets, by, value, pairs)
+        band, _ = measured(_band(vals, brackets, by, value, pairs))
+        held = band.groupBy(*by, "_i", "_k").agg(
+            F.sum("_below").alias("_below"),
+            F.sum(F.when(F.col("_v").isNotNull(), F.col("_c")).otherwise(0)).alias("_inside"))
+        if held.filter((F.col("_k") <= F.col("_below"))
+                       | (F.col("_k") > F.col("_below") + F.col("_inside"))).isEmpty():
             break
-        brackets, widest = _refine(vals, brackets, by, value, groups * len(probs))
+        brackets, widest = _refine(vals, brackets, by, value, pairs)
 
-    joined = join_small(vals, brackets, by, "inner", rows=groups * len(probs))
-    v = F.col(value)
-    in_band = (v >= F.col("_lo")) & (v <= F.col("_hi"))
-    band = joined.groupBy(*by, "_i", "_k", F.when(in_band, v).alias("_v")).agg(
-        F.count(F.lit(1)).alias("_c"), F.count_if(v < F.col("_lo")).alias("_below"))
     w_group = Window.partitionBy(*by, "_i")
     w_run = w_group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = band.select(
@@ -98,27 +103,46 @@ def exact_lower_quantiles(rows: DataFrame, by: list[str], value: str, probs: lis
     return sketch.select(*by, "n").join(wide, by, "left")
 
 
+def _band(vals: DataFrame, brackets: DataFrame, by: list[str], value: str, rows: int) -> DataFrame:
+    """Occurrences of each distinct value inside the brackets, and of all values below."""
+    v = F.col(value)
+    in_band = (v >= F.col("_lo")) & (v <= F.col("_hi"))
+    return join_small(vals, brackets, by, "inner", rows=rows).groupBy(
+        *by, "_i", "_k", F.when(in_band, v).alias("_v")).agg(
+        F.count(F.lit(1)).alias("_c"), F.count_if(v < F.col("_lo")).alias("_below"))
+
+
 def _refine(vals: DataFrame, brackets: DataFrame, by: list[str], value: str, rows: int):
-    """One refinement round: count the values below and inside each bracket
-    and sketch a percentile grid of the values inside; the grid points around
-    the wanted rank (with the sketch's margin) form the new, narrower bracket.
-    Returns the new brackets and the widest band they may still hold."""
+    """One refinement round; returns the new brackets and the widest band they may hold.
+
+    The wanted rank lies on an end of its bracket, which then is the answer, or
+    strictly inside, where the points of a percentile grid around it (with the
+    sketch's margin) are the new ends. Repeats of an end never count as inside,
+    so every round narrows the band. A bracket without its rank is opened to all
+    values of the group.
+    """
     eps = 1.0 / BRACKET_ACCURACY
     grid = [j / GRID_POINTS for j in range(GRID_POINTS + 1)]
-    v = F.col(value)
-    in_band = (v >= F.col("_lo")) & (v <= F.col("_hi"))
-    joined = join_small(vals, brackets, by, "inner", rows=rows)
-    stats = joined.groupBy(*by, "_i", "_k").agg(
-        F.count_if(v < F.col("_lo")).alias("_below"), F.count_if(in_band).alias("_inside"),
-        F.percentile_approx(F.when(in_band, v), grid, BRACKET_ACCURACY).alias("_grid"))
-    share = (F.col("_k") - F.col("_below")) / F.col("_inside")
-    j_lo = F.greatest(F.lit(0), F.floor((share - BRACKET_MARGIN * eps) * GRID_POINTS)).cast("int")
-    j_hi = F.least(F.lit(GRID_POINTS), F.ceil((share + BRACKET_MARGIN * eps) * GRID_POINTS)).cast("int")
-    refined = stats.select(*by, "_i", "_k", F.col("_grid")[j_lo].alias("_lo"),
-                           F.col("_grid")[j_hi].alias("_hi"), "_inside")
-    refined, _ = measured(refined)
-    # A bracket reduced to one value is one distinct value however many rows
-    # repeat it; the band aggregation collapses those, so it needs no round.
-    inside = refined.agg(F.max(F.when(F.col("_lo") < F.col("_hi"), F.col("_inside")))).first()[0] or 0
-    widest = inside * (2.0 / GRID_POINTS + 2 * BRACKET_MARGIN * eps)
-    return refined.drop("_inside"), widest
+    v, lo, hi, k = F.col(value), F.col("_lo"), F.col("_hi"), F.col("_k")
+    strictly = (v > lo) & (v < hi)
+    stats = join_small(vals, brackets, by, "inner", rows=rows).groupBy(
+        *by, "_i", "_k", "_lo", "_hi").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(v).alias("_min"), F.max(v).alias("_max"),
+        F.count_if(v < lo).alias("_below"), F.count_if(v <= lo).alias("_to_lo"),
+        F.count_if(v <= hi).alias("_to_hi"), F.count_if(strictly).alias("_inside"),
+        F.percentile_approx(F.when(strictly, v), grid, BRACKET_ACCURACY).alias("_grid"))
+    share = F.try_divide(k - F.col("_to_lo"), F.col("_inside"))
+    j_lo = F.greatest(F.lit(0), F.floor((share - BRACKET_MARGIN * eps) * GRID_POINTS))
+    j_hi = F.least(F.lit(GRID_POINTS), F.ceil((share + BRACKET_MARGIN * eps) * GRID_POINTS))
+    missed = (k <= F.col("_below")) | (k > F.col("_to_hi"))
+    on_lo, on_hi = k <= F.col("_to_lo"), k > F.col("_to_lo") + F.col("_inside")
+
+    def end(opened: str, point: F.Column) -> F.Column:
+        return (F.when(missed, F.col(opened)).when(on_lo, lo).when(on_hi, hi)
+                .otherwise(F.get("_grid", point.cast("int"))))
+
+    width = (F.when(missed, F.col("_n")).when(on_lo | on_hi, 0)
+             .otherwise(F.col("_inside") * (2.0 / GRID_POINTS + 2 * BRACKET_MARGIN * eps)))
+    refined, _ = measured(stats.select(*by, "_i", "_k", end("_min", j_lo).alias("_lo"),
+                                       end("_max", j_hi).alias("_hi"), width.alias("_width")))
+    return refined.drop("_width"), refined.agg(F.max("_width")).first()[0] or 0

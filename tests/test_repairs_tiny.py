@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from batchguard.operators import quantiles
 from batchguard.operators import repairs as RP
 from batchguard.operators.quantiles import approx_quantiles, exact_lower_quantiles
 
@@ -139,3 +140,17 @@ def test_exact_quantiles_with_refinement_rounds(spark):
         for i, p in enumerate(probs):
             k = max(1, math.ceil(p * len(vals)))
             assert got[b][f"q{i}"] == vals[k - 1], (b, p)
+
+
+def test_exact_quantiles_when_the_sketch_misses_the_rank(spark, monkeypatch):
+    # A negative margin puts both ends of the first bracket on the wrong side.
+    monkeypatch.setattr(quantiles, "BRACKET_MARGIN", -50)
+    df = spark.range(1, 5001).selectExpr("1L as batch_id", "double(id) as v")
+    got = exact_lower_quantiles(df, ["batch_id"], "v", [0.25, 0.5]).first()
+    assert (got["q0"], got["q1"]) == (1250.0, 2500.0)
+
+
+def test_exact_quantiles_of_values_repeated_beyond_the_band_limit(spark):
+    df = spark.range(4000).selectExpr("1L as batch_id", "double(id % 2) as v")
+    got = exact_lower_quantiles(df, ["batch_id"], "v", [0.25, 0.5, 0.75], band_limit=1).first()
+    assert (got["q0"], got["q1"], got["q2"]) == (0.0, 0.0, 1.0)
