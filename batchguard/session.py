@@ -31,7 +31,7 @@ RECOMMENDED_CONF = {
 
 # Version of the zone folder layout; state kept under another layout is
 # never read.
-ZONE_LAYOUT = "layout-4"
+ZONE_LAYOUT = "layout-5"
 
 
 def get_session(master: str | None = None, shuffle_partitions: int | None = None,

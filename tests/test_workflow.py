@@ -14,7 +14,8 @@ from batchguard import schemas
 from batchguard.plans import checks, diagnose
 from batchguard.plans.workflow import Workflow
 from batchguard.sources import tables, zones
-from batchguard.streaming.check_stream import check_summary, stream_checks
+from batchguard.streaming.check_stream import (check_summary, recheck_set, staged_rows,
+                                              stream_checks)
 from batchguard.operators import rules as R
 
 
@@ -102,11 +103,35 @@ def test_stream_resumes_and_matches_batch_check(spark, small):
     half = max(1, len(files) // 2)
     for i, f in enumerate(files[:half]):
         shutil.copy(f, f"{landing}/orders-{i}.parquet")
-    stream_checks(spark, landing, "*.parquet", batches, rules, state)
+    def run():
+        return stream_checks(spark, landing, "*.parquet", batches, rules, state,
+                             files_per_trigger=1, compact_every=2)
+
+    run()
     for i, f in enumerate(files[half:], start=half):
         shutil.copy(f, f"{landing}/orders-{i}.parquet")
-    got = stream_checks(spark, landing, "*.parquet", batches, rules, state)
-    again = stream_checks(spark, landing, "*.parquet", batches, rules, state)
+    got = run()
+    again = run()
     with_rows = raw.select("batch_id").distinct()
     want = check_summary(raw, batches, rules).join(with_rows, "batch_id", "left_semi")
     assert sorted(got.collect()) == sorted(want.collect()) == sorted(again.collect())
+
+
+def test_staged_rows_reads_only_the_folders_of_wanted_batches(spark, tmp_path):
+    spark.range(40).selectExpr("id % 8 AS batch_id", "id AS v").write.partitionBy("batch_id") \
+        .parquet(f"{tmp_path}/staged")
+    staged = spark.read.parquet(f"{tmp_path}/staged")
+    wanted = spark.createDataFrame([(2,), (6,)], "batch_id int")
+    rows, n = staged_rows(staged, wanted)
+    assert n == 2 and {r["batch_id"] for r in rows.collect()} == {2, 6} and rows.count() == 10
+    assert "dynamicpruning" in rows._jdf.queryExecution().executedPlan().toString()
+    none, n = staged_rows(staged, wanted.filter("batch_id > 9"))
+    assert n == 0 and none.count() == 0
+
+
+def test_recheck_set_reaches_ten_batches_of_the_feed(spark):
+    batches = spark.createDataFrame([(i, "ab"[i % 2], i) for i in range(40)],
+                                    "batch_id long, source string, period_start long")
+    touched = spark.createDataFrame([(4,), (10,)], "batch_id long")
+    found = sorted(r[0] for r in recheck_set(batches, touched).collect())
+    assert found == list(range(4, 31, 2))
