@@ -49,9 +49,9 @@ def diagnose_with_model(spark: SparkSession, data_dir: str, model=None) -> DataF
 
     ``model`` is a function from a pandas Series of prompts to a Series of
     replies (a hosted model client in production). It runs inside tasks,
-    batch by batch over Arrow, and its replies are checkpointed so later
-    steps never call it twice. Without a client, the stand-in diagnosis text
-    is the reply.
+    batch by batch over Arrow. Its replies are stored: the same prompt is not
+    sent to it again, and later runs diagnose the batches by them. Without a
+    client, the stand-in diagnosis text is the reply, and nothing is stored.
     """
     run = Workflow(spark, data_dir)
     needing = run.summary.filter("needs_diagnosis").select("batch_id")
@@ -61,15 +61,7 @@ def diagnose_with_model(spark: SparkSession, data_dir: str, model=None) -> DataF
         out = prompts.join(offline, "batch_id", "left").withColumn("model_name", F.lit("offline"))
         return cut_lineage(out.select("batch_id", "prompt", "model_name", "reply_text"))
 
-    def ask(batches):
-        for pdf in batches:
-            pdf = pdf.copy()
-            pdf["reply_text"] = model(pdf["prompt"]).astype(object)
-            pdf["model_name"] = getattr(model, "__name__", "model")
-            yield pdf[["batch_id", "prompt", "model_name", "reply_text"]]
-
-    schema = "batch_id bigint, prompt string, model_name string, reply_text string"
-    return cut_lineage(prompts.mapInPandas(ask, schema))
+    return run.ask_model(prompts, model).select("batch_id", "prompt", "model_name", "reply_text")
 
 
 # ---- reply parsing ---------------------------------------------------------------

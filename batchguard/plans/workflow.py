@@ -55,6 +55,10 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("channel", T.StringType()), T.StructField("severity", T.StringType()),
     T.StructField("reason", T.StringType())])
 
+# Replies of a model client, with the request that each one answers.
+MODEL_REPLY_SCHEMA = T.StructType([*schemas.DIAGNOSIS_REPLIES.fields,
+                                   T.StructField("prompt", T.StringType())])
+
 REMEDIATION_COLUMNS = ["batch_id", "fix_type", "valid_plan", "rows_before", "rows_after",
                        "cast_failures", "recheck_failed_rules", "success"]
 
@@ -162,6 +166,39 @@ class Workflow(CheckRun):
     def parsed_replies(self) -> DataFrame:
         return D.parse_replies(self.replies)
 
+    @property
+    def model_reply_store(self) -> str:
+        """Where all runs keep the replies of model clients."""
+        return f"{zone_root(self.spark, self.data_dir)}/model_replies"
+
+    def model_replies(self) -> DataFrame:
+        return zones.read_zone(self.spark, self.model_reply_store, MODEL_REPLY_SCHEMA)
+
+    def ask_model(self, prompts: DataFrame, model) -> DataFrame:
+        """Replies of ``model`` to the prompts (one a batch), each asked for only once.
+
+        A new reply is stored as the batch's next attempt, so that later runs
+        diagnose the batch by it.
+        """
+        name, stored = getattr(model, "__name__", "model"), self.model_replies()
+        answered = stored.filter(F.col("model_name") == name).select("batch_id", "prompt")
+        earlier = self.replies.select("batch_id", "attempt").unionByName(
+            stored.select("batch_id", "attempt")).groupBy("batch_id").agg(F.max("attempt").alias("_last"))
+        new = prompts.join(answered, ["batch_id", "prompt"], "left_anti").join(
+            earlier, "batch_id", "left").select(
+            F.xxhash64("batch_id", "prompt", F.lit(name)).alias("reply_id"), "batch_id",
+            (F.coalesce("_last", F.lit(0)) + 1).cast("int").alias("attempt"),
+            F.current_timestamp().alias("requested_at"), F.lit(name).alias("model_name"), "prompt")
+
+        def ask(batches):
+            for pdf in batches:
+                yield pdf.assign(reply_text=model(pdf["prompt"]).astype(object))[
+                    MODEL_REPLY_SCHEMA.fieldNames()]
+
+        new.mapInPandas(ask, MODEL_REPLY_SCHEMA).write.mode("append").parquet(self.model_reply_store)
+        return self.model_replies().filter(F.col("model_name") == name).join(
+            prompts, ["batch_id", "prompt"], "left_semi")
+
     @cached_property
     def rule_columns(self) -> DataFrame:
         return self.spark.createDataFrame(
@@ -182,7 +219,9 @@ class Workflow(CheckRun):
         """Latest parsed reply of each batch needing diagnosis (plus, with the
         offline fallback, a stand-in reply for batches without one)."""
         needing = self.summary.filter("needs_diagnosis").select("batch_id")
-        chosen = D.latest_replies(self.parsed_replies).join(needing, "batch_id", "left_semi")
+        columns = schemas.DIAGNOSIS_REPLIES.fieldNames()
+        replies = self.replies.select(*columns).unionByName(self.model_replies().select(*columns))
+        chosen = D.latest_replies(D.parse_replies(replies)).join(needing, "batch_id", "left_semi")
         if self.offline_fallback:
             missing = self.offline.join(chosen.select("batch_id"), "batch_id", "left_anti")
             stand_in = missing.select(
@@ -425,7 +464,7 @@ class Workflow(CheckRun):
         return past.unionByName(zones.read_zone(self.spark, path, schemas.INCIDENTS))
 
     def log_job_error(self, error: Exception) -> None:
-        """Record a job-level failure in the incident log (then the caller re-raises)."""
+        """Record a job-level failure as an alert and in the incident log (then the caller re-raises)."""
         cause = f"Job error: {type(error).__name__}: {error}"
         key = f"{self.run_id}|{cause}"
         row = self.spark.createDataFrame([(None, None, None, "FAILED", "alert",
@@ -438,6 +477,9 @@ class Workflow(CheckRun):
             "outcome", "route", "root_cause", F.lit("critical").alias("severity"),
             F.lit(None).cast("string").alias("fix_type"), F.lit(None).cast("bigint").alias("rows_before"),
             F.lit(None).cast("bigint").alias("rows_after"))
+        alert = row.select("batch_id", "route", F.lit("critical").alias("channel"), "severity",
+                           F.col("root_cause").alias("reason"))
+        zones.overwrite_partitions(alert, self.zone("alerts"), ["batch_id"], small=True)
         self.merge_incidents(row)
 
 

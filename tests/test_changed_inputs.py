@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,3 +100,24 @@ def test_decimal_text_keeps_all_digits(spark):
         decimal_text("v")).collect()]
     assert [None if t is None else float(t) for t in found] == values
     assert not any("E" in t for t in found if t)
+
+
+def test_model_replies_are_stored_and_used_by_the_next_run(spark, copied):
+    asked = spark.sparkContext.accumulator(0)
+
+    # A made-up model client: it answers every prompt with a fixed diagnosis
+    # that asks to deduplicate on order_id.
+    def fake_model(prompts: pd.Series) -> pd.Series:
+        asked.add(len(prompts))
+        return pd.Series(['{"root_cause": "Made-up cause", "severity": "low", '
+                          '"recommended_action": "auto_fix", "confidence_score": 0.95, '
+                          '"fix_instructions": {"type": "deduplicate", "key_columns": ["order_id"]}}']
+                         * len(prompts))
+
+    needing = checks.quality_gate(spark, copied.path).filter("needs_diagnosis").count()
+    first = sorted(diagnose.diagnose_with_model(spark, copied.path, model=fake_model).collect())
+    again = sorted(diagnose.diagnose_with_model(spark, copied.path, model=fake_model).collect())
+    assert len(first) == needing == asked.value and first == again
+    used = diagnose.diagnose_batches(spark, copied.path).collect()
+    assert len(used) == needing
+    assert {(r["root_cause"], r["fix_type"]) for r in used} == {("Made-up cause", "deduplicate")}

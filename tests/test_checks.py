@@ -90,28 +90,3 @@ def test_metric_trend_agrees_with_anomaly_baselines(spark, data):
                 assert t[col] == pytest.approx(a[col])
         if t["z_score"] is not None:
             assert abs(t["z_score"]) * a["baseline_sd"] == pytest.approx(abs(a["value"] - a["baseline_mean"]))
-
-
-def test_model_client_runs_per_batch_of_prompts(spark, data_root):
-    import pandas as pd
-
-    from batchguard.operators import diagnosis as D
-
-    # A made-up model client for the test: it answers every prompt with a
-    # fixed diagnosis that asks to deduplicate on order_id.
-    def fake_model(prompts: pd.Series) -> pd.Series:
-        return pd.Series(['{"root_cause": "Duplicate records", "severity": "low", '
-                          '"recommended_action": "auto_fix", "confidence_score": 0.95, '
-                          '"fix_instructions": {"type": "deduplicate", "key_columns": ["order_id"]}}']
-                         * len(prompts))
-
-    data = str(data_root / "sf0.001")
-    replies = diagnose.diagnose_with_model(spark, data, model=fake_model)
-    needing = checks.quality_gate(spark, data).filter("needs_diagnosis").count()
-    assert replies.count() == needing
-    parsed = D.parse_replies(replies.select(
-        F.col("batch_id").alias("reply_id"), "batch_id", F.lit(1).alias("attempt"),
-        F.lit(None).cast("timestamp").alias("requested_at"), "model_name", "reply_text")).collect()
-    assert {r["recommended_action"] for r in parsed} == {"AUTO_FIX"}
-    assert {r["fix_type"] for r in parsed} == {"deduplicate"}
-    assert replies.count() == needing

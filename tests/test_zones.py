@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from batchguard.plans import checks
 from batchguard.plans.checks import CheckRun
-from batchguard.plans.workflow import Workflow
+from batchguard.plans.workflow import ALERT_SCHEMA, Workflow
 from batchguard.session import zone_root
 from batchguard.sources import tables, zones
 
@@ -65,6 +65,9 @@ def test_job_error_is_logged_once(spark, small):
         assert errors.count() == 2
         assert errors.agg(F.max(F.length("root_cause"))).first()[0] > 2000
         assert errors.first()["outcome"] == "FAILED"
+        alert = zones.read_zone(spark, run.zone("alerts"), ALERT_SCHEMA).first()
+        assert alert["batch_id"] is None and alert["channel"] == "critical"
+        assert alert["reason"].startswith("Job error: RuntimeError: another made-up failure")
         assert log.count() == tables.read_past_incidents(spark, small).count() + 2
     finally:
         if previous is None:
