@@ -203,7 +203,7 @@ def key_counts(rows: DataFrame, key_sets: list[tuple[str, ...]],
         # Keys with a NULL part are counted out here rather than filtered
         # before, so every roll-up reuses the same pre-aggregated exchange.
         part = base
-        if list(keys) != union:
+        if set(keys) != set(union):
             part = part.groupBy("batch_id", *keys).agg(F.sum("_n").alias("_n"))
         complete = F.lit(True)
         for k in keys:
@@ -213,8 +213,11 @@ def key_counts(rows: DataFrame, key_sets: list[tuple[str, ...]],
             F.count_if(complete & (F.col("_n") == 1)).alias(f"uq_singles_{i}")))
     for c in distinct:
         part = base if union == [c] else base.groupBy("batch_id", c).agg(F.sum("_n").alias("_n"))
+        # Every count is above 0; reading it keeps this exchange equal to the
+        # others', which a plan without counts would not be.
         parts.append(part.groupBy("batch_id").agg(
-            F.count_if(present(c, rows.schema[c].dataType)).alias(distinct_name(c))))
+            F.count_if(present(c, rows.schema[c].dataType) & (F.col("_n") > 0))
+            .alias(distinct_name(c))))
     result = parts[0]
     for part in parts[1:]:
         result = result.join(part, "batch_id", "full")

@@ -121,3 +121,43 @@ def test_model_replies_are_stored_and_used_by_the_next_run(spark, copied):
     used = diagnose.diagnose_batches(spark, copied.path).collect()
     assert len(used) == needing
     assert {(r["root_cause"], r["fix_type"]) for r in used} == {("Made-up cause", "deduplicate")}
+
+
+def test_quarantine_and_alerts_follow_the_latest_replies(spark, copied):
+    counts = {r["batch_id"]: r for r in checks.quality_summary(spark, copied.path).collect()}
+    needing = sorted(b for b, r in counts.items() if r["failed_rules"] or r["anomalies_detected"])
+    # Made-up replies: every other batch is critical, the rest are to be quarantined.
+    actions = {b: ("critical", "alert_only") if i % 2 else ("high", "quarantine")
+               for i, b in enumerate(needing)}
+
+    def answer(df):
+        rows = [(i, b, 1, None, "made-up", json.dumps(
+            {"root_cause": f"cause {b}", "severity": severity, "recommended_action": action,
+             "confidence_score": 0.9})) for i, (b, (severity, action)) in enumerate(actions.items())]
+        return spark.createDataFrame(rows, schemas.DIAGNOSIS_REPLIES)
+
+    copied.change("diagnosis_replies", answer)
+    want = {}
+    for b, (severity, _) in actions.items():
+        many = counts[b]["failed_rules"] > 0.1 * counts[b]["total_rules"]
+        critical = severity == "critical"
+        want[b] = ("quarantine" if many or not critical else "alert",
+                   "critical" if critical else "normal",
+                   "Too many rules failed - quarantining data" if many else
+                   "Critical issues require human review" if critical else f"cause {b}")
+    alerts = diagnose.raise_alerts(spark, copied.path).collect()
+    assert {r["batch_id"]: (r["route"], r["channel"], r["reason"]) for r in alerts} == want
+    assert len(alerts) == len(want)
+
+    held = [b for b in needing if want[b][0] == "quarantine"]
+    manifests = diagnose.quarantine_manifest(spark, copied.path).collect()
+    assert {r["batch_id"]: (r["reason"], r["failed_rules"], r["total_rules"]) for r in manifests} == {
+        b: (f"cause {b}", counts[b]["failed_rules"], counts[b]["total_rules"]) for b in held}
+    rows = diagnose.quarantine_batches(spark, copied.path)
+    tags = rows.select("batch_id", "quarantine_reason", "failed_rules").distinct().collect()
+    assert all(r[1] == f"cause {r[0]}" and r[2] == counts[r[0]]["failed_rules"] for r in tags)
+    raw = tables.read_raw_orders(spark, copied.path).filter(F.col("batch_id").isin(held)).select(
+        *schemas.RAW_COLUMNS)
+    found = rows.select(*schemas.RAW_COLUMNS)
+    assert found.count() == raw.count() > 0
+    assert raw.exceptAll(found).isEmpty() and found.exceptAll(raw).isEmpty()

@@ -7,7 +7,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from batchguard.operators import rules
 from batchguard.plans import checks, diagnose
+from batchguard.sources import tables
 
 METRIC_OF_RULE = {"row_count": "row_count", "completeness_order_total": "completeness",
                   "mean_order_total": "mean_total", "stddev_order_total": "stddev_total",
@@ -90,3 +92,18 @@ def test_metric_trend_agrees_with_anomaly_baselines(spark, data):
                 assert t[col] == pytest.approx(a[col])
         if t["z_score"] is not None:
             assert abs(t["z_score"]) * a["baseline_sd"] == pytest.approx(abs(a["value"] - a["baseline_mean"]))
+
+
+def test_profile_scans_orders_once_for_aggregates_and_once_for_keys(spark, data_root):
+    small = str(data_root / "sf0.001")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    # Without adaptive execution the plan shows reused exchanges before it runs.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        profile, _ = rules.batch_profile(
+            tables.read_raw_orders(spark, small), tables.read_checked_batches(spark, small),
+            rules.load_rules(tables.read_quality_rules(spark, small)))
+        plan = profile._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("raw_orders.parquet") == 2
