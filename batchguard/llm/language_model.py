@@ -1,23 +1,25 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-A context of up to MAX_CONTEXT words becomes a state of the tree if it is
-frequent and its next words are distributed differently from those after the
-context without its first word. Next-word distributions are smoothed with that
-shorter context's. A text is scored with the longest state that ends at each
-word. Frequent strings are counted level by level, and since each holds at
-least MIN_SHARE of the training tokens, a level has at most 1 / MIN_SHARE of
-them, however large the corpus is. Words outside the broadcast vocabulary are
-joined to their counts instead.
+A context becomes a state of the tree if it occurs at least LEAST_COUNT times
+and its next words are distributed differently from those after the context
+without its first word. Next-word distributions are smoothed with that shorter
+context's. A text is scored with the longest state that ends at each word.
+
+Strings of up to MAX_CONTEXT words and the next are counted length by length in
+Spark tables. They are named by 64-bit hashes. The log probability of a text is a sum
+of one weight for every string in it, so scoring joins the strings of the texts
+to the table of weights. The weights of the most frequent strings go to every
+task instead, as does a bit map of fixed size that holds back most strings
+without a weight; it may let some through but never stops one that has a weight.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from dataclasses import dataclass, field
-from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,158 +27,248 @@ from pyspark.sql import types as T
 from batchguard.llm.common import bucket, collected, read_documents, stored
 
 MAX_CONTEXT = 2
-MIN_SHARE = 2e-6
+LEAST_COUNT = 4
 # Least mean log ratio (nats) between a state's and its parent's distribution.
 MIN_DIVERGENCE = 0.01
 # Observations that the parent's distribution is worth.
 SMOOTHING = 5.0
-# Most frequent words that are sent to every task.
-VOCABULARY = 1 << 18
-END = b""
+# Most frequent strings whose weights are sent to every task.
+FREQUENT = 1 << 20
+MAP_BITS = 28
+# From this length on, only the runs of words that frequent strings cover are read.
+RUNS_FROM = 4
+PIECE = 1 << 21  # bytes of text handled at once, unless one text is longer
+START, END = np.uint64(1), np.uint64(2)
+WHITE_SPACE = b" \t\n\r\x0b\x0c"
+# A-Z count as a-z; white space adds nothing to a word.
+BYTES = np.array([0 if i in WHITE_SPACE else bytes([i]).lower()[0] + 1 for i in range(256)],
+                 np.uint64)
+
+
+def mixed(codes: np.ndarray) -> np.ndarray:
+    """Scatter 64-bit numbers one to one; 0 stays 0."""
+    codes = (codes ^ (codes >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    codes = (codes ^ (codes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return codes ^ (codes >> np.uint64(32))
+
+
+def word_codes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words in texts that begin at ``starts``, and each word's place in data."""
+    values = BYTES[data]
+    begins = values > 0
+    after = begins[:-1].copy()
+    begins[1:] &= ~after
+    inside = starts[starts < len(data)]
+    begins[inside] = values[inside] > 0
+    places = np.flatnonzero(begins)
+    if not len(places):
+        return np.empty(0, np.uint64), places
+    sizes = np.diff(places, append=len(data))
+    offsets = np.arange(places[0], len(data)) - np.repeat(places, sizes)
+    factors = mixed(np.arange(1, sizes.max() + 1, dtype=np.uint64)) | np.uint64(1)
+    return mixed(np.add.reduceat(values[places[0]:] * factors[offsets], places - places[0])), places
+
+
+def tokens(column: pa.Array):
+    """Yield (first row, codes, places, sizes) for some texts at a time.
+
+    ``codes`` holds each text's start, words and end one after the other,
+    ``places`` their places in the text and ``sizes`` their number by text. A
+    list column holds codes already.
+    """
+    if pa.types.is_list(column.type):
+        sizes = np.diff(column.offsets.to_numpy())
+        codes = column.flatten().to_numpy().view(np.uint64)
+        yield 0, codes, np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes), sizes
+        return
+    column = column.cast(pa.large_string()).fill_null("")
+    _, bounds, data = column.buffers()
+    bounds = np.frombuffer(bounds, np.int64)[column.offset:column.offset + len(column) + 1]
+    data = np.frombuffer(data or b"", np.uint8)
+    row = 0
+    while row < len(column):
+        stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + PIECE, "right")) - 1)
+        starts = bounds[row:stop] - bounds[row]
+        words, at = word_codes(data[bounds[row]:bounds[stop]], starts)
+        text = np.searchsorted(starts, at, "right") - 1
+        sizes = np.bincount(text, minlength=stop - row) + 2
+        first = np.cumsum(sizes) - sizes
+        codes = np.empty(sizes.sum(), np.uint64)
+        codes[first], codes[first + sizes - 1] = START, END
+        codes[np.arange(len(words)) + 2 * text + 1] = words
+        yield row, codes, np.arange(len(codes)) - np.repeat(first, sizes), sizes
+        row = stop
+
+
+def longer(strings: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The strings that end at each word, one word longer than ``strings``."""
+    return np.append(codes[:1], mixed(strings[:-1]) ^ codes[1:])
+
+
+def marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = keys >> np.uint64(64 - MAP_BITS)
+    return (bits[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)
+            & np.uint8(1)).astype(bool)
+
+
+def bit_map(keys: DataFrame) -> np.ndarray:
+    """Bit map of the leading bits of all keys."""
+    bit = F.shiftrightunsigned("key", 64 - MAP_BITS)
+    found = collected(keys.select(F.shiftright(bit, 6).alias("place"), F.expr(
+        f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - MAP_BITS}) & 63 as int))").alias("bit"))
+        .groupBy("place").agg(F.bit_or("bit").alias("bits")))
+    bits = np.zeros(1 << (MAP_BITS - 6), "<u8")
+    bits[found["place"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    return bits.view(np.uint8)
+
+
+def frequent_ends(codes, places, length: int, bits) -> tuple[np.ndarray, np.ndarray]:
+    """The string of ``length`` words that ends at each word, and whether it may be frequent."""
+    strings = codes
+    for _ in range(length - 1):
+        strings = longer(strings, codes)
+    return strings, (places >= length - 1) & marked(bits, strings)
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    def run(batches):
+        for batch in batches:
+            for _, codes, _, _ in tokens(batch.column(0)):
+                keys, n = np.unique(codes, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)],
+                                                 ["key", "n"])
+
+    return texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
 
+def count_longer(texts: DataFrame, length: int, shared) -> DataFrame:
+    """Frequent strings one word longer than ``length``: (key, context, n)."""
+    def run(batches):
+        for batch in batches:
+            for _, codes, places, _ in tokens(batch.column(0)):
+                strings, ends = frequent_ends(codes, places, length, shared.value)
+                # Both the string without its last and without its first word must be frequent.
+                at = np.flatnonzero(ends[:-1] & ends[1:] & (places[1:] >= length))
+                keys = mixed(strings[at]) ^ codes[at + 1]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys.view(np.int64)), pa.array(strings[at].view(np.int64))],
+                    ["key", "context"])
+
+    return (texts.mapInArrow(run, "key long, context long").groupBy("key")
+            .agg(F.max("context").alias("context"), F.count("*").alias("n"))
+            .filter(F.col("n") >= LEAST_COUNT))
+
+
+def frequent_runs(texts: DataFrame, length: int, shared) -> DataFrame:
+    """The runs of words in which every string of ``length`` words may be frequent."""
+    def run(batches):
+        for batch in batches:
+            for _, codes, places, _ in tokens(batch.column(0)):
+                _, ends = frequent_ends(codes, places, length, shared.value)
+                edges = np.flatnonzero(np.diff(np.concatenate([[0], ends.view(np.int8), [0]])))
+                first, stop = edges[::2] - length + 1, edges[1::2]
+                first, stop = first[stop - first > length], stop[stop - first > length]
+                sizes = stop - first
+                bounds = np.append(0, np.cumsum(sizes))
+                at = np.arange(bounds[-1]) + np.repeat(first - bounds[:-1], sizes)
+                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(
+                    pa.array(bounds, pa.int32()), pa.array(codes[at].view(np.int64)))], ["codes"])
 
-def split_words(text: str | None) -> list[bytes]:
-    """Words in UTF-8 with A-Z in lower case."""
-    return (text or "").encode("utf-8", "surrogatepass").lower().split()
+    return texts.mapInArrow(run, "codes array<long>")
 
 
-@dataclass
-class Level:
-    """Frequent strings of one length: key = (string without its last word) * symbols + last."""
+@F.pandas_udf(T.LongType())
+def without_first(key: pd.Series, context: pd.Series, context_tail: pd.Series) -> pd.Series:
+    """The string without its first word, from its context's."""
+    def scattered(x):
+        return mixed(x.to_numpy(np.int64).view(np.uint64))
 
-    keys: np.ndarray
-    counts: np.ndarray
-    tails: np.ndarray  # the same string without its first word, on the level below
+    return key ^ (scattered(context) ^ scattered(context_tail)).view(np.int64)
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Places of the keys, -1 where a key is not frequent."""
-        if not len(self.keys):
-            return np.full(len(keys), -1)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, at, -1)
 
+def grow(strings: DataFrame, below: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Next-word probabilities of counted strings, and the states that their contexts give.
 
-@dataclass
-class SuffixTree:
-    words: dict[bytes, int]
-    word_counts: np.ndarray
+    ``below`` has the strings one word shorter: (key, tail, n, log_next), where
+    tail is the string without its first word and log_next is log10 P(last word
+    | the rest). Returns a table like it, with the weight that each string adds,
+    and the states: (context, log_rest), log_rest being the weight of the parent.
+    """
+    contexts = strings.groupBy("context").agg(F.sum("n").alias("listed")).join(below.select(
+        F.col("key").alias("context"), F.col("tail").alias("context_tail"),
+        F.col("n").alias("total")), "context")
+    rest = F.greatest(F.col("total") - F.col("listed"), F.lit(0))
+    log_next = F.log10((F.col("n") + (rest + SMOOTHING) * F.pow(F.lit(10.0), "shorter"))
+                       / (F.col("total") + SMOOTHING))
+    found = stored(
+        strings.join(contexts, "context")
+        .withColumn("tail", without_first("key", "context", "context_tail"))
+        .join(below.select(F.col("key").alias("tail"), F.col("log_next").alias("shorter")), "tail")
+        .select("key", "context", "tail", "n", "total", "shorter", rest.alias("rest"),
+                log_next.alias("log_next")), "strings")
+    log_rest = F.log10((F.col("rest") + SMOOTHING) / (F.col("total") + SMOOTHING))
+    gain = (F.col("gain") + F.col("rest") * log_rest) / F.col("total") * float(np.log(10))
+    states = stored(
+        found.groupBy("context").agg(
+            F.max("total").alias("total"), F.max("rest").alias("rest"),
+            F.sum(F.col("n") * (F.col("log_next") - F.col("shorter"))).alias("gain"))
+        .filter(gain >= MIN_DIVERGENCE).select("context", "total", log_rest.alias("log_rest")),
+        "states")
+    kept = F.col("log_rest").isNotNull()
+    return found.join(states.drop("total"), "context", "left").select(
+        "key", "tail", "n", F.when(kept, F.col("log_next")).otherwise(F.col("shorter"))
+        .alias("log_next"), (F.col("log_next") - F.col("shorter") - F.col("log_rest"))
+        .alias("weight")), states
+
+
+class Totals(NamedTuple):
     tokens: int
     distinct: int
-    symbols: int = 0  # the words frequent enough for the tree come first
-    levels: list[Level] = field(default_factory=list)
-    kept: list[np.ndarray] = field(default_factory=list)  # states, by level
-    log_next: list[np.ndarray] = field(default_factory=list)  # log10 P(last word | the rest)
-    log_rest: list[np.ndarray] = field(default_factory=list)  # log10 weight of the parent
-
-    def log_word(self, counts):
-        return np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
-
-    def encode(self, text: str | None) -> tuple[np.ndarray, list[bytes]]:
-        """Word numbers between two ends, -1 outside the vocabulary, and those words."""
-        words = [END, *split_words(text), END]
-        return np.array(list(map(self.words.get, words, repeat(-1))), dtype=np.int64), words
-
-    def strings(self, ids: np.ndarray) -> list[np.ndarray]:
-        """For each length, the frequent string that ends at each word, -1 if none does."""
-        found = [np.where(ids < self.symbols, ids, -1)]
-        for level in self.levels:
-            keys = found[-1][:-1] * self.symbols + ids[1:]
-            known = (found[-1][:-1] >= 0) & (found[0][1:] >= 0)
-            found.append(np.append(-1, np.where(known, level.find(keys), -1)))
-        return found
-
-
-def sum_counts(docs: DataFrame, find, kind: str) -> DataFrame:
-    """Sum the counts that ``find`` returns for a list of texts: (key, n)."""
-    def run(batches):
-        for batch in batches:
-            keys, counts = find(batch["text"])
-            for at in range(0, len(keys), 1 << 17):
-                yield pd.DataFrame({"key": keys[at:at + (1 << 17)],
-                                    "n": counts[at:at + (1 << 17)]})
-
-    return docs.mapInPandas(run, f"key {kind}, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def count_words(texts) -> tuple[list[bytes], list[int]]:
-    counts: Counter = Counter()
-    for text in texts:
-        counts.update(split_words(text))
-    counts[END] += len(texts)
-    return list(counts), list(counts.values())
-
-
-def grow(tree: SuffixTree, docs: DataFrame) -> None:
-    """Add the next level: frequent strings one word longer, then the states they give."""
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
-
-    def longer(texts):
-        known, parts = shared.value, [np.empty(0, np.int64)]
-        for text in texts:
-            ids, _ = known.encode(text)
-            ends = known.strings(ids)[-1]
-            # Both the string without its last and without its first word must be frequent.
-            usable = (ends[:-1] >= 0) & (ends[1:] >= 0)
-            parts.append(ends[:-1][usable] * known.symbols + ids[1:][usable])
-        return np.unique(np.concatenate(parts), return_counts=True)
-
-    frequent = collected(sum_counts(docs, longer, "long").filter(
-        F.col("n") >= MIN_SHARE * tree.tokens)).sort_values("key")
-    keys, counts = frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
-    before, last = np.divmod(keys, max(1, tree.symbols))
-    if not tree.levels:
-        totals, tails, shorter = tree.word_counts[:tree.symbols], last, tree.log_word(
-            tree.word_counts[last])
-    else:
-        below = tree.levels[-1]
-        tails = below.find(below.tails[before] * tree.symbols + last)
-        totals, shorter = below.counts, tree.log_next[-1][tails]
-    listed = np.bincount(before, counts, minlength=len(totals))
-    rest = np.maximum(totals - listed, 0) + SMOOTHING
-    log_next = np.log10((counts + rest[before] * 10 ** shorter) / (totals + SMOOTHING)[before])
-    log_rest = np.log10(rest / (totals + SMOOTHING))
-    gain = np.bincount(before, counts * (log_next - shorter), minlength=len(totals))
-    gain = (gain + (totals - listed) * log_rest) / np.maximum(totals, 1) * np.log(10)
-    kept = (gain >= MIN_DIVERGENCE) & (listed > 0)
-    tree.levels.append(Level(keys, counts, tails))
-    tree.kept.append(kept)
-    tree.log_next.append(np.where(kept[before], log_next, shorter))
-    tree.log_rest.append(np.where(kept, log_rest, 0.0))
-
-
-def train(docs: DataFrame, text_col: str = "text") -> tuple[SuffixTree, DataFrame]:
-    """Learn a tree from all texts; also returns the counts of all words (key, n)."""
+    longest: int = 0  # words in the longest string with a weight
+
+    @property
+    def log_unseen(self) -> float:
+        return float(np.log10(0.5 / (self.tokens + 0.5 * (self.distinct + 1))))
+
+
+def train(docs: DataFrame, text_col: str = "text") -> tuple[Totals, DataFrame]:
+    """Learn a tree from all texts.
+
+    Returns its totals and the weights of all
+    strings: (key, n, base, weight, rest). A word's base is its log probability
+    by frequency alone, above that of an unseen word; longer strings have none.
+    A text gets the weight of a string for its last word and the rest for the
+    word that follows it.
+    """
     texts = docs.select(F.col(text_col).alias("text"))
-    counts = stored(sum_counts(texts, count_words, "binary"), "word-counts")
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = collected(counts.orderBy(F.desc("n"), "key").limit(VOCABULARY))
-    tree = SuffixTree({bytes(w): i for i, w in enumerate(top["key"])}, top["n"].to_numpy(np.int64),
-                      tokens, distinct)
-    tree.symbols = int((tree.word_counts >= MIN_SHARE * tokens).sum())
-    for _ in range(MAX_CONTEXT if tokens else 0):
-        grow(tree, texts)
-    return tree, counts
-
-
-def score_text(tree: SuffixTree, text: str | None) -> tuple[int, int, float, float, list[bytes]]:
-    """Tokens, known tokens, both scores, and the words left out of the scores so far."""
-    ids, words = tree.encode(text)
-    new = ids[1:]
-    listed = new >= 0
-    base = np.where(listed, tree.log_word(tree.word_counts[new]) if len(tree.words) else 0.0, 0.0)
-    score, strings = base.copy(), tree.strings(ids)
-    for depth, (kept, log_next, log_rest) in enumerate(
-            zip(tree.kept, tree.log_next, tree.log_rest)):
-        state, string = strings[depth][:-1], strings[depth + 1][1:]
-        use = (state >= 0) & kept[state] if len(kept) else np.zeros(len(new), bool)
-        if use.any():
-            score = np.where(use & (string >= 0), log_next[string] if len(log_next) else 0.0,
-                             np.where(use, score + log_rest[state], score))
-    rare = [words[i + 1] for i in np.flatnonzero(~listed)]
-    return len(new), int(listed.sum()), float(base.sum()), float(score.sum()), rare
-
-
-def score_texts(docs: DataFrame, model: tuple[SuffixTree, DataFrame], id_col: str = "doc_id",
+    words = stored(count_words(texts), "word-counts")
+    seen = words.filter(F.col("key") != int(START))
+    totals = Totals(*seen.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first())
+    base = F.log10((F.col("n") + 0.5) / 0.5)
+    none = F.lit(None).cast("double")
+    weights = seen.select("key", "n", base.alias("base"), base.alias("weight"), none.alias("rest"))
+    level = words.filter(F.col("n") >= LEAST_COUNT).select(
+        "key", F.lit(0).cast("long").alias("tail"), "n", (base + totals.log_unseen)
+        .alias("log_next"))
+    length, grows = 1, totals.tokens > 0
+    while grows and length <= MAX_CONTEXT:
+        shared = docs.sparkSession.sparkContext.broadcast(bit_map(level))
+        if length == RUNS_FROM:
+            texts = stored(frequent_runs(texts, length, shared), "runs")
+        level, states = grow(count_longer(texts, length, shared), level)
+        level = stored(level, "level")
+        shared.unpersist()
+        weights = weights.union(
+            level.filter("weight IS NOT NULL").select("key", "n", none, "weight", none)).union(
+            states.select("context", "total", none, none, "log_rest"))
+        length, grows = length + 1, not states.isEmpty()
+    longest = length if totals.tokens else 0
+    return totals._replace(longest=longest), stored(weights.groupBy("key").agg(
+        F.max("n").alias("n"), F.max("base").alias("base"),
+        *[F.coalesce(F.sum(x), F.lit(0.0)).alias(x) for x in ("weight", "rest")]), "weights")
+
+
+def score_texts(docs: DataFrame, model: tuple[Totals, DataFrame], id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """Score every text with a trained tree.
 
@@ -186,33 +278,60 @@ def score_texts(docs: DataFrame, model: tuple[SuffixTree, DataFrame], id_col: st
     text counts as empty and has only its end. Repeated rows are scored each;
     other columns are ignored. A model trained on nothing knows no token.
     """
-    tree, counts = model
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
+    totals, weights = model
+    weights = weights.select("key", "n", "base", (F.col("weight") + F.col("rest")).alias("weight"))
+    top = collected(weights.orderBy(F.desc("n"), "key").limit(FREQUENT).orderBy("key"))
+    keys = top["key"].to_numpy(np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast((
+        bit_map(weights), keys, top["base"].to_numpy(np.float64),
+        top["weight"].to_numpy(np.float64)))
 
     def run(batches):
+        bits, keys, bases, listed = shared.value
         for batch in batches:
-            scored = [score_text(shared.value, text) for text in batch["text"]]
-            yield pd.DataFrame(scored, columns=["n_tokens", "n_known", "base_score", "score",
-                                                "rare"]).assign(id=batch["id"].values)
+            for row, codes, places, sizes in tokens(batch.column(1)):
+                text, strings = np.repeat(np.arange(len(sizes)), sizes), codes
+                known, base, score = np.zeros((3, len(sizes)))
+                rare = []
+                for length in range(1, totals.longest + 1):
+                    strings = strings if length == 1 else longer(strings, codes)
+                    at = np.flatnonzero((places >= length - 1) & marked(bits, strings))
+                    wanted, owner = strings[at].view(np.int64), text[at]
+                    found = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+                    hit = keys[found] == wanted
+                    rare.append((owner[~hit], wanted[~hit]))
+                    found, owner = found[hit], owner[hit]
+                    score += np.bincount(owner, listed[found], len(sizes))
+                    if length == 1:
+                        is_word = ~np.isnan(bases[found])
+                        known += np.bincount(owner, is_word, len(sizes))
+                        base += np.bincount(owner, np.where(is_word, bases[found], 0), len(sizes))
+                owner, left = (np.concatenate(x) for x in zip(*rare)) if rare else (
+                    np.empty(0, np.int64), np.empty(0, np.int64))
+                bounds = np.append(0, np.cumsum(np.bincount(owner, minlength=len(sizes))))
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(row, len(sizes)), pa.array(sizes - 1),
+                    pa.array(known.astype(np.int64)), pa.array(base), pa.array(score),
+                    pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(
+                        left[np.argsort(owner, kind="stable")]))], schema.names)
 
     schema = T.StructType([
         T.StructField("id", docs.schema[id_col].dataType), T.StructField("n_tokens", T.LongType()),
         T.StructField("n_known", T.LongType()), T.StructField("base_score", T.DoubleType()),
-        T.StructField("score", T.DoubleType()), T.StructField("rare", T.ArrayType(T.BinaryType()))])
+        T.StructField("score", T.DoubleType()), T.StructField("rare", T.ArrayType(T.LongType()))])
     scored = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-                    .mapInPandas(run, schema).withColumn("row", F.monotonically_increasing_id()),
+                    .mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()),
                     "text-scores")
-    n = F.coalesce("n", F.lit(0))
-    log_word = F.log10((n + 0.5) / (tree.tokens + 0.5 * (tree.distinct + 1)))
-    rare = (scored.select("row", F.explode("rare").alias("key")).join(counts, "key", "left")
-            .groupBy("row").agg(F.sum(log_word).alias("log"),
-                                F.sum((n > 0).cast("long")).alias("known")))
-    log = F.coalesce("log", F.lit(0.0))
+    rare = (scored.select("row", F.explode("rare").alias("key")).join(weights, "key")
+            .groupBy("row").agg(F.sum("base").alias("base"), F.sum("weight").alias("weight"),
+                                F.count("base").alias("known")))
+    unseen = F.col("n_tokens") * totals.log_unseen
     return scored.drop("rare").join(rare, "row", "left").select(
         F.col("id").alias(id_col), "n_tokens",
         (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(tree.tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + log).alias("base_score"), (F.col("score") + log).alias("score"))
+        F.lit(totals.tokens).cast("long").alias("train_tokens"),
+        (unseen + F.col("base_score") + F.coalesce("base", F.lit(0.0))).alias("base_score"),
+        (unseen + F.col("score") + F.coalesce("weight", F.lit(0.0))).alias("score"))
 
 
 HELD_OUT_OF = 5

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from batchguard.llm import language_id, language_model, quality, toxicity
@@ -32,18 +34,22 @@ def test_pieces_of_a_long_text_give_the_same_ngrams(monkeypatch):
     assert total() == whole
 
 
+def split_words(text):
+    return (text or "").encode().lower().split()
+
+
 def test_suffix_tree_scores(spark):
     docs = cases.documents(spark).filter("doc_id < 12").dropDuplicates(["doc_id"])
     taught = docs.filter("doc_id <> 6")
     tree, counts = model = language_model.train(taught)
     known = Counter()
     for row in taught.collect():
-        known.update(language_model.split_words(row["text"]) + [b""])
+        known.update(split_words(row["text"]) + [b""])
     total, distinct = sum(known.values()), len(known)
     got = cases.by_id(language_model.score_texts(docs, model), "n_tokens", "n_known",
                       "train_tokens", "base_score", "score")
     for row in docs.collect():
-        words = language_model.split_words(row["text"]) + [b""]
+        words = split_words(row["text"]) + [b""]
         base = sum(math.log10((known[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in words)
         found = got[row["doc_id"]]
         assert found[:3] == (len(words), sum(known[w] > 0 for w in words), total)
@@ -59,34 +65,44 @@ def test_suffix_tree_scores(spark):
 def test_next_word_probabilities_add_up_to_one(spark):
     docs = spark.createDataFrame([(i, "a b a c a b b" * (i % 3 + 1)) for i in range(60)],
                                  "doc_id long, text string")
-    tree, _ = language_model.train(docs)
-    words = [w.decode() for w in tree.words]
+    totals, table = model = language_model.train(docs)
+    weights = {r["key"]: (r["weight"], r["rest"]) for r in table.collect()}
+    words = {w for r in docs.collect() for w in r["text"].split()}
+    unseen = 10 ** totals.log_unseen
     for before in ("", "a ", "b a ", "c a "):
-        def log(text, tree=tree):
-            return language_model.score_text(tree, text)[3]
-
-        # P(next | before) = P(before next) / P(before), both without their ends.
-        ids, _ = tree.encode(before)
-        total = 0.0
-        for word in words:
-            step = language_model.SuffixTree.encode(tree, before + word)[0]
-            assert len(step) == len(ids) + (word != "")
-            total += 10 ** next_log(tree, [*ids[:-1], tree.words[word.encode()]])
-        unseen = 0.5 / (tree.tokens + 0.5 * (tree.distinct + 1))
+        total = sum(10 ** next_log(model, weights, before + word) for word in words)
+        total += 10 ** next_log(model, weights, before)  # the end of the text
         assert 1 - 50 * unseen < total <= 1 + 1e-9
 
 
-def next_log(tree, ids):
-    import numpy as np
-    strings = tree.strings(np.array(ids))
-    log = float(tree.log_word(tree.word_counts[ids[-1]]))
-    for depth, (kept, known, rest) in enumerate(zip(tree.kept, tree.log_next, tree.log_rest)):
-        state, string = strings[depth][-2], strings[depth + 1][-1]
-        if state >= 0 and kept[state]:
-            log = known[string] if string >= 0 else log + rest[state]
+def next_log(model, weights, text):
+    """log10 probability of the last word after the others, or of the end after a space."""
+    column = pa.array([text])
+    (_, codes, _, _), = language_model.tokens(column)
+    if text and not text.endswith(" "):
+        codes = codes[:-1]
+    log, strings = model[0].log_unseen, codes
+    for length in range(1, len(codes) + 1):
+        strings = strings if length == 1 else language_model.longer(strings, codes)
+        ends = strings[length - 1:].view("int64")
+        log += weights.get(int(ends[-1]), (0, 0))[0]
+        if len(ends) > 1:
+            log += weights.get(int(ends[-2]), (0, 0))[1]
     return log
 
 
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    """Four occurrences teach a next word, however many other tokens there are."""
+    others = [f"w{i}" for i in range(20000)]
+    rows = [(i, "plum pear fig") for i in range(4)] + [
+        (i, " ".join(random.Random(i).choices(others, k=30000))) for i in range(4, 104)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    model = language_model.train(docs)
+    got = cases.by_id(language_model.score_texts(docs.filter("doc_id = 0"), model),
+                      "base_score", "score")[0]
+    assert got[1] > got[0] + 6
+
+
 def test_toxicity(spark):
     plain, insult = cases.passage("en", 30, 1), "splorgh"  # an invented insult
     rows = [(i, f"{plain} {insult if i % 4 == 0 else ''} {cases.passage('en', 5, i)}",
