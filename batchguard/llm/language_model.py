@@ -5,11 +5,11 @@ and its next words are distributed differently from those after the context
 without its first word. Next-word distributions are smoothed with that shorter
 context's. A text is scored with the longest state that ends at each word.
 
-Strings of up to MAX_CONTEXT words and the next are counted length by length in
-Spark tables. They are named by 64-bit hashes. The log probability of a text is a sum
+Strings are counted length by length in Spark tables, until a length adds no
+state. They are named by 64-bit hashes. The log probability of a text is a sum
 of one weight for every string in it, so scoring joins the strings of the texts
 to the table of weights. The weights of the most frequent strings go to every
-task instead, as does a bit map of fixed size that holds back most strings
+task instead, as does a bit map of limited size that holds back most strings
 without a weight; it may let some through but never stops one that has a weight.
 """
 
@@ -26,7 +26,6 @@ from pyspark.sql import types as T
 
 from batchguard.llm.common import bucket, collected, read_documents, stored
 
-MAX_CONTEXT = 2
 LEAST_COUNT = 4
 # Least mean log ratio (nats) between a state's and its parent's distribution.
 MIN_DIVERGENCE = 0.01
@@ -34,7 +33,7 @@ MIN_DIVERGENCE = 0.01
 SMOOTHING = 5.0
 # Most frequent strings whose weights are sent to every task.
 FREQUENT = 1 << 20
-MAP_BITS = 28
+MAP_BITS = 28  # at most
 # From this length on, only the runs of words that frequent strings cover are read.
 RUNS_FROM = 4
 PIECE = 1 << 21  # bytes of text handled at once, unless one text is longer
@@ -106,18 +105,19 @@ def longer(strings: np.ndarray, codes: np.ndarray) -> np.ndarray:
 
 
 def marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = keys >> np.uint64(64 - MAP_BITS)
+    at = keys >> np.uint64(62 - len(bits).bit_length())
     return (bits[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)
             & np.uint8(1)).astype(bool)
 
 
 def bit_map(keys: DataFrame) -> np.ndarray:
-    """Bit map of the leading bits of all keys."""
-    bit = F.shiftrightunsigned("key", 64 - MAP_BITS)
+    """Bit map of the leading bits of all keys, with 32 places or more for each while it can."""
+    size = min(MAP_BITS, max(10, (32 * keys.count()).bit_length()))
+    bit = F.shiftrightunsigned("key", 64 - size)
     found = collected(keys.select(F.shiftright(bit, 6).alias("place"), F.expr(
-        f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - MAP_BITS}) & 63 as int))").alias("bit"))
+        f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - size}) & 63 as int))").alias("bit"))
         .groupBy("place").agg(F.bit_or("bit").alias("bits")))
-    bits = np.zeros(1 << (MAP_BITS - 6), "<u8")
+    bits = np.zeros(1 << (size - 6), "<u8")
     bits[found["place"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
     return bits.view(np.uint8)
 
@@ -251,13 +251,13 @@ def train(docs: DataFrame, text_col: str = "text") -> tuple[Totals, DataFrame]:
         "key", F.lit(0).cast("long").alias("tail"), "n", (base + totals.log_unseen)
         .alias("log_next"))
     length, grows = 1, totals.tokens > 0
-    while grows and length <= MAX_CONTEXT:
+    while grows:
         shared = docs.sparkSession.sparkContext.broadcast(bit_map(level))
         if length == RUNS_FROM:
             texts = stored(frequent_runs(texts, length, shared), "runs")
         level, states = grow(count_longer(texts, length, shared), level)
         level = stored(level, "level")
-        shared.unpersist()
+        shared.destroy()
         weights = weights.union(
             level.filter("weight IS NOT NULL").select("key", "n", none, "weight", none)).union(
             states.select("context", "total", none, none, "log_rest"))

@@ -103,6 +103,17 @@ def test_rare_contexts_count_in_a_large_corpus(spark):
     assert got[1] > got[0] + 6
 
 
+def test_long_contexts_decide_the_next_word(spark):
+    """What follows "same words" depends on the word before them."""
+    rows = [(i, f"{a} same words {b}") for i in range(40)
+            for a, b in (("red", "apple"), ("blue", "plum"))]
+    model = language_model.train(spark.createDataFrame(rows, "doc_id long, text string"))
+    tests = [(1, "red same words apple"), (2, "red same words plum")]
+    got = cases.by_id(language_model.score_texts(
+        spark.createDataFrame(tests, "doc_id long, text string"), model), "score")
+    assert got[1][0] > got[2][0] + 0.5
+
+
 def test_toxicity(spark):
     plain, insult = cases.passage("en", 30, 1), "splorgh"  # an invented insult
     rows = [(i, f"{plain} {insult if i % 4 == 0 else ''} {cases.passage('en', 5, i)}",
