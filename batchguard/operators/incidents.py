@@ -54,3 +54,28 @@ def incident_patterns(log: DataFrame) -> DataFrame:
         F.count_if(is_fix & (F.upper(F.col("outcome")) == "SUCCESS")).alias("fix_successes"))
     return out.withColumn("fix_success_rate",
                           F.when(F.col("fix_attempts") > 0, F.col("fix_successes") / F.col("fix_attempts")))
+
+
+def advise(diagnoses: DataFrame, log: DataFrame) -> DataFrame:
+    """How earlier incidents with the cause of each diagnosis ended.
+
+    Causes compare trimmed and lower-cased, over all contexts. ``best_fix`` is the
+    repair that succeeded most often; on a tie the one tried less often, then the
+    alphabetically first. The log is reduced to one row per cause before the join.
+    """
+    incidents = latest_per_incident(log).withColumn("cause", F.lower(trimmed("root_cause")))
+    is_fix = F.coalesce(F.col("route") == "fix", F.lit(False))
+    worked = is_fix & F.coalesce(F.upper(F.col("outcome")) == "SUCCESS", F.lit(False))
+    per_fix = incidents.groupBy("cause", "fix_type").agg(
+        F.count(F.lit(1)).alias("incidents"), F.count_if(is_fix).alias("attempts"),
+        F.count_if(worked).alias("successes"))
+    best = F.when(F.col("fix_type").isNotNull() & (F.col("successes") > 0), F.struct(
+        (-F.col("successes")).alias("successes"), "attempts", "fix_type"))
+    record = per_fix.groupBy("cause").agg(
+        F.sum("incidents").alias("incidents"), F.sum("attempts").alias("fix_attempts"),
+        F.sum("successes").alias("fix_successes"), F.min(best)["fix_type"].alias("best_fix"))
+    asked = diagnoses.select("batch_id", F.lower(trimmed("root_cause")).alias("cause"),
+                             F.col("fix_type").alias("planned_fix"))
+    return asked.join(record, "cause", "left").fillna(
+        0, subset=["incidents", "fix_attempts", "fix_successes"]).select(
+        "batch_id", "cause", "planned_fix", "incidents", "fix_attempts", "fix_successes", "best_fix")

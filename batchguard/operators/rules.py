@@ -96,18 +96,18 @@ def metric_rules(rules: list[Rule]) -> list[Rule]:
     return [r for r in rules if r.enabled and r.is_metric]
 
 
-def _dtype(schema: T.StructType, name: str) -> T.DataType:
+def column_type(schema: T.StructType, name: str) -> T.DataType:
     if name not in schema.fieldNames():
         raise ValueError(f"rule reads column {name!r}, which the rows do not have")
     return schema[name].dataType
 
 
-def _compliance_predicate(rule: Rule, schema: T.StructType) -> Column:
+def complies(rule: Rule, schema: T.StructType) -> Column:
     """Whether a row conforms: plain integer text for a string column, else a
     present value within the rule's inclusive bounds."""
     preds = []
     for name in rule.columns:
-        dtype = _dtype(schema, name)
+        dtype = column_type(schema, name)
         if isinstance(dtype, T.StringType):
             preds.append(is_plain_int(name))
             continue
@@ -123,7 +123,7 @@ def _compliance_predicate(rule: Rule, schema: T.StructType) -> Column:
     return out
 
 
-def _single(rule: Rule) -> str:
+def only_column(rule: Rule) -> str:
     if len(rule.columns) != 1:
         raise ValueError(f"rule {rule.rule_id} ({rule.rule_kind}) needs exactly one column")
     return rule.columns[0]
@@ -141,34 +141,34 @@ def rule_aggregates(rules: list[Rule], schema: T.StructType) -> dict[str, tuple[
         if kind == "is_complete":
             pred = F.lit(True)
             for name in r.columns:
-                pred = pred & present(name, _dtype(schema, name))
+                pred = pred & present(name, column_type(schema, name))
             aggs[f"complete_{rid}"] = (F.count_if(pred), True)
         elif kind == "values_at_least":
-            name = _single(r)
-            aggs[f"min_{rid}"] = (F.min(present_value(name, _dtype(schema, name))), False)
+            name = only_column(r)
+            aggs[f"min_{rid}"] = (F.min(present_value(name, column_type(schema, name))), False)
         elif kind == "values_at_most":
-            name = _single(r)
-            aggs[f"max_{rid}"] = (F.max(present_value(name, _dtype(schema, name))), False)
+            name = only_column(r)
+            aggs[f"max_{rid}"] = (F.max(present_value(name, column_type(schema, name))), False)
         elif kind == "compliance":
-            aggs[f"comply_{rid}"] = (F.count_if(_compliance_predicate(r, schema)), True)
+            aggs[f"comply_{rid}"] = (F.count_if(complies(r, schema)), True)
         elif kind == "freshness":
-            name = _single(r)
-            _dtype(schema, name)
+            name = only_column(r)
+            column_type(schema, name)
             agg = F.min if (r.freshness_mode or "latest") == "all" else F.max
             aggs[f"fresh_{rid}"] = (agg(name), False)
         elif kind == "metric_row_count":
             aggs[f"metric_{rid}"] = (F.count(F.lit(1)).cast("double"), False)
         elif kind == "metric_completeness":
-            name = _single(r)
-            aggs[f"present_{rid}"] = (F.count_if(present(name, _dtype(schema, name))), True)
+            name = only_column(r)
+            aggs[f"present_{rid}"] = (F.count_if(present(name, column_type(schema, name))), True)
         elif kind == "metric_mean":
-            name = _single(r)
-            aggs[f"metric_{rid}"] = (F.avg(present_value(name, _dtype(schema, name))).cast("double"), False)
+            name = only_column(r)
+            aggs[f"metric_{rid}"] = (F.avg(present_value(name, column_type(schema, name))).cast("double"), False)
         elif kind == "metric_stddev":
-            name = _single(r)
-            aggs[f"metric_{rid}"] = (F.stddev_pop(present_value(name, _dtype(schema, name))), False)
+            name = only_column(r)
+            aggs[f"metric_{rid}"] = (F.stddev_pop(present_value(name, column_type(schema, name))), False)
         elif kind == "metric_distinct_count":
-            _dtype(schema, _single(r))
+            column_type(schema, only_column(r))
     return aggs
 
 
@@ -237,13 +237,13 @@ def batch_profile(rows: DataFrame, batches: DataFrame, rules: list[Rule]) -> tup
     for r in rules:
         if r.rule_kind == "is_unique":
             for name in r.columns:
-                _dtype(schema, name)
+                column_type(schema, name)
             if tuple(r.columns) not in key_sets:
                 key_sets.append(tuple(r.columns))
     distinct = []
     for r in rules:
-        if r.rule_kind == "metric_distinct_count" and _single(r) not in distinct:
-            distinct.append(_single(r))
+        if r.rule_kind == "metric_distinct_count" and only_column(r) not in distinct:
+            distinct.append(only_column(r))
     keyed = key_counts(rows, key_sets, distinct)
     if keyed is not None:
         grouped = grouped.join(keyed, "batch_id", "left")
@@ -310,6 +310,8 @@ def _rule_result(r: Rule, key_index: dict) -> tuple[Column, Column]:
     if kind == "row_count_ratio":
         ratio = F.when((F.col("hist_n") >= MIN_HISTORY) & (F.col("hist_mean") != 0),
                        n / F.col("hist_mean"))
+        if r.threshold is None:
+            return F.lit(ANOMALY), ratio
         outcome = F.when(ratio.isNull() | (ratio > _param(r.threshold)), F.lit(PASSED)) \
                    .otherwise(F.lit(ANOMALY))
         return outcome, ratio
@@ -368,7 +370,7 @@ def metric_values(profile: DataFrame, rules: list[Rule]) -> DataFrame:
         if r.rule_kind == "metric_completeness":
             value = F.when(n > 0, F.col(f"present_{r.rule_id}") / n)
         elif r.rule_kind == "metric_distinct_count":
-            value = F.col(distinct_name(_single(r)))
+            value = F.col(distinct_name(only_column(r)))
         else:
             value = F.col(f"metric_{r.rule_id}")
             if r.rule_kind == "metric_row_count":

@@ -24,6 +24,7 @@ from batchguard.operators import rules as R
 from batchguard.operators import summary as S
 from batchguard.session import shared_dir, zone_root
 from batchguard.sources import tables, zones
+from batchguard.sources.batch_store import BatchStore, content_versions
 
 GATE_COLUMNS = ["batch_id", "context", "total_rules", "passed_rules", "failed_rules",
                 "anomalies_detected", "publishable", "needs_diagnosis"]
@@ -85,9 +86,21 @@ class CheckRun:
         """This run's folder in a zone.
 
         Every run writes whole zones anew, so a zone never mixes batches of two
-        runs; its newest folder with a _SUCCESS file is the current one.
+        runs; ``latest`` finds the current one.
         """
-        return f"{zone_root(self.spark, self.data_dir)}/{self.zone_prefix}{name}/{self.snapshot}"
+        return f"{self.zone_path(name)}/{self.snapshot}"
+
+    def zone_path(self, name: str) -> str:
+        return f"{zone_root(self.spark, self.data_dir)}/{self.zone_prefix}{name}"
+
+    def latest(self, name: str) -> str | None:
+        """Folder of the newest complete run in a zone, whichever run wrote it."""
+        return zones.latest_run(self.spark, self.zone_path(name))
+
+    @property
+    def store(self) -> BatchStore:
+        """Published order rows, kept over all runs."""
+        return BatchStore(self.spark, self.zone_path("orders"))
 
     # ---- shared results -----------------------------------------------
     @cached_property
@@ -100,9 +113,14 @@ class CheckRun:
     def profile(self) -> DataFrame:
         return self._profiled[0]
 
+    @property
+    def history(self) -> DataFrame:
+        """Row counts of each feed's earlier batches, which volume rules compare with."""
+        return R.volume_history(self.profile)
+
     @cached_property
     def outcomes(self) -> DataFrame:
-        out = R.evaluate(self.profile, self.rules, self._profiled[1])
+        out = R.evaluate(self.profile, self.rules, self._profiled[1], history=self.history)
         return cut_lineage(out)
 
     @cached_property
@@ -131,31 +149,33 @@ class CheckRun:
         landed batch of the contexts it reads, so it replaces their partitions
         whole, with one commit per context instead of one per batch."""
         out = self.outcomes.join(self.batches.select("batch_id", "context"), "batch_id")
-        zones.overwrite_partitions(out, self.zone("outcomes"), ["context"], small=True)
+        zones.write_run(out, self.zone("outcomes"), ["context"], small=True)
 
     def write_metrics(self) -> None:
-        zones.overwrite_partitions(self.metric_rows, self.zone("metrics"), ["context", "batch_id"],
+        zones.write_run(self.metric_rows, self.zone("metrics"), ["context", "batch_id"],
                                    small=True)
 
     def write_summary(self) -> None:
-        zones.overwrite_partitions(self.summary_records, self.zone("summary"), ["batch_id"],
+        zones.write_run(self.summary_records, self.zone("summary"), ["batch_id"],
                                    fmt="json", options={"ignoreNullFields": "false"}, small=True)
 
-    def write_curated(self, hold_anomalies: bool = False) -> str:
-        """Publish the unchanged rows of publishable batches, and of no others."""
-        name = "curated_strict" if hold_anomalies else "curated"
-        path = self.zone(name)
-        zones.refuse_overlap(path, self.data_dir)
+    def write_curated(self, hold_anomalies: bool = False) -> None:
+        """Publish the unchanged rows of publishable batches, and of no others.
+
+        Rows of batches that an earlier run published unchanged are not written again.
+        """
+        zones.refuse_overlap(self.store.path, self.data_dir)
         gate = S.with_gate(self.summary.select("batch_id", "failed_rules", "anomalies_detected"),
                            hold_anomalies)
         publish = gate.filter("publishable").select("batch_id")
         rows = self.batch_rows(publish).select(*schemas.RAW_COLUMNS)
-        zones.overwrite_partitions(rows, path, ["batch_id"])
-        return path
+        zone = F.lit("curated").alias("zone")
+        self.store.publish("curated_strict" if hold_anomalies else "curated",
+                           content_versions(rows).select("batch_id", zone, "version"),
+                           rows.select("*", zone), self.snapshot.removeprefix("run="))
 
     def read_curated(self, hold_anomalies: bool = False) -> DataFrame:
-        name = "curated_strict" if hold_anomalies else "curated"
-        return zones.read_zone(self.spark, self.zone(name), schemas.RAW_ORDERS)
+        return self.store.read("curated_strict" if hold_anomalies else "curated").drop("zone")
 
 
 # ---- jobs -----------------------------------------------------------------
@@ -170,7 +190,7 @@ def read_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = run.load_batches.select("batch_id", "context", "source", "period_start")
     facts, n = measured(facts)
     rejected = join_small(run.raw, facts.select("batch_id"), "batch_id", "left_anti", rows=n)
-    zones.overwrite_partitions(rejected, run.zone("rejected"), ["batch_id"])
+    zones.write_run(rejected, run.zone("rejected"), ["batch_id"])
     rows = join_small(run.raw, facts, "batch_id", "inner", rows=n)
     return rows.withColumn("file_name", F.substring_index("source_file", "/", -1)).select(
         *schemas.RAW_COLUMNS, "context", "source", "period_start", "file_name")

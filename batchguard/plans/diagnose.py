@@ -189,7 +189,7 @@ def remediate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     run.write_plan_report()
     run.write_remediated()
     remediation = run.remediation
-    run.write_alerts(remediation, routes=("fix",))
+    run.write_alerts(remediation)
     return remediation.select(*REMEDIATION_COLUMNS)
 
 
@@ -234,30 +234,7 @@ def check_and_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     Outputs are written in order (check outputs, remediated, quarantine,
     alerts) and the incidents last; a job error is logged, then raised.
     """
-    run = Workflow(spark, data_dir, offline_fallback=True)
-    try:
-        run.write_outcomes()
-        run.write_metrics()
-        run.write_summary()
-        run.write_curated()
-        run.write_remediated()
-        remediation = run.remediation
-        run.write_quarantine()
-        run.write_alerts(remediation)
-        run.merge_incidents(run.incident_rows(remediation))
-    except Exception as error:
-        run.log_job_error(error)
-        raise
-    d = run.diagnoses.join(remediation.select("batch_id", "success"), "batch_id", "left")
-    s = run.summary.join(d.select("batch_id", "route", "success"), "batch_id", "left")
-    route = F.when(~F.col("needs_diagnosis"), F.lit("publish")).otherwise(F.col("route"))
-    outcome = (F.when(~F.col("needs_diagnosis"), F.lit("CURATED"))
-               .when(F.col("route") == "fix",
-                     F.when(F.coalesce("success", F.lit(False)), F.lit("SUCCESS")).otherwise(F.lit("FAILED")))
-               .when(F.col("route") == "quarantine", F.lit("QUARANTINED"))
-               .otherwise(F.lit("ALERTED")))
-    return s.select("batch_id", "failed_rules", "anomalies_detected",
-                    F.col("publishable").alias("published"), route.alias("route"), outcome.alias("outcome"))
+    return Workflow(spark, data_dir, offline_fallback=True).act()
 
 
 # ---- incident log ------------------------------------------------------------------

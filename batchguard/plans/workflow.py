@@ -59,6 +59,11 @@ ALERT_SCHEMA = T.StructType([
 MODEL_REPLY_SCHEMA = T.StructType([*schemas.DIAGNOSIS_REPLIES.fields,
                                    T.StructField("prompt", T.StringType())])
 
+DECISION_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()), T.StructField("failed_rules", T.LongType()),
+    T.StructField("anomalies_detected", T.LongType()), T.StructField("published", T.BooleanType()),
+    T.StructField("route", T.StringType()), T.StructField("outcome", T.StringType())])
+
 REMEDIATION_COLUMNS = ["batch_id", "fix_type", "valid_plan", "rows_before", "rows_after",
                        "cast_failures", "recheck_failed_rules", "success"]
 
@@ -140,6 +145,15 @@ def repair_for(rows: DataFrame, shape) -> DataFrame:
     raise ValueError(f"no repair for plan type {kind!r}")
 
 
+def answered(prompts: DataFrame, model) -> DataFrame:
+    """``batch_id`` and the model's ``reply_text`` to each prompt, asked for inside tasks."""
+    def ask(batches):
+        for pdf in batches:
+            yield pdf[["batch_id"]].assign(reply_text=model(pdf["prompt"]).astype(object))
+
+    return prompts.select("batch_id", "prompt").mapInPandas(ask, "batch_id bigint, reply_text string")
+
+
 class Workflow(CheckRun):
     """One run of the workflow over a dataset: check, diagnose, act, log."""
 
@@ -199,6 +213,36 @@ class Workflow(CheckRun):
         return self.model_replies().filter(F.col("model_name") == name).join(
             prompts, ["batch_id", "prompt"], "left_semi")
 
+    def archive_replies(self, model=None) -> DataFrame:
+        """The reply archive, after a first reply for every batch that needs one and has none.
+
+        New replies are stored before they are returned, and a batch with any
+        reply, even an empty one, is never asked for again. Without a model the
+        stand-in answers. An id is the batch's place after the largest id so far.
+        """
+        path = f"{zone_root(self.spark, self.data_dir)}/reply_archive"
+        columns = schemas.DIAGNOSIS_REPLIES.fieldNames()
+
+        def archive() -> DataFrame:
+            return self.replies.select(*columns).unionByName(
+                zones.read_zone(self.spark, path, schemas.DIAGNOSIS_REPLIES))
+
+        needing = self.summary.filter("needs_diagnosis").select("batch_id")
+        new = cut_lineage(needing.join(archive().select("batch_id"), "batch_id", "left_anti"))
+        if not new.isEmpty():
+            last = archive().agg(F.coalesce(F.max("reply_id"), F.lit(0))).first()[0]
+            first = new.agg(F.min("batch_id")).first()[0]
+            if model is None:
+                answers, name = self.offline.select("batch_id", "reply_text"), "stand-in"
+            else:
+                prompts = D.diagnosis_prompts(self.summary_records.join(new, "batch_id", "left_semi"))
+                answers, name = answered(prompts, model), getattr(model, "__name__", "model")
+            new.join(answers, "batch_id").select(
+                (F.col("batch_id") - first + last + 1).alias("reply_id"), "batch_id",
+                F.lit(1).alias("attempt"), F.lit(self.run_ts).cast("timestamp").alias("requested_at"),
+                F.lit(name).alias("model_name"), "reply_text").write.mode("append").parquet(path)
+        return archive()
+
     @cached_property
     def rule_columns(self) -> DataFrame:
         return self.spark.createDataFrame(
@@ -256,7 +300,7 @@ class Workflow(CheckRun):
         """Record the plan check of every fix-routed batch, valid or not."""
         report = self.plans.select("batch_id", "fix_type", "valid_plan",
                                    F.to_json("plan").alias("plan"))
-        zones.overwrite_partitions(report, self.zone("plans"), ["batch_id"], small=True)
+        zones.write_run(report, self.zone("plans"), ["batch_id"], small=True)
 
     @cached_property
     def fix_batch_rows(self) -> DataFrame:
@@ -290,8 +334,8 @@ class Workflow(CheckRun):
         path, cast_path = self.zone("remediated"), self.zone("remediated_cast")
         zones.refuse_overlap(path, self.data_dir)
         # Repairs shuffle rows; bring each batch's together, so that it is a few files.
-        zones.overwrite_partitions(self.fixed_rows().hint("rebalance", "batch_id"), path, ["batch_id"])
-        zones.overwrite_partitions(self.cast_rows(), cast_path, ["batch_id"])
+        zones.write_run(self.fixed_rows().hint("rebalance", "batch_id"), path, ["batch_id"])
+        zones.write_run(self.cast_rows(), cast_path, ["batch_id"])
 
     def remediated_rows(self) -> DataFrame:
         fix = self.plans.filter("valid_plan").select("batch_id")
@@ -311,8 +355,7 @@ class Workflow(CheckRun):
         batches = self.batches.join(self.plans.filter("valid_plan").select("batch_id"),
                                     "batch_id", "left_semi")
         profile, key_sets = R.batch_profile(rows, batches, R.check_rules(self.rules))
-        history = R.volume_history(self.profile)
-        return R.evaluate(profile, self.rules, key_sets, history=history)
+        return R.evaluate(profile, self.rules, key_sets, history=self.history)
 
     @cached_property
     def recheck_outcomes(self) -> DataFrame:
@@ -364,8 +407,8 @@ class Workflow(CheckRun):
     def write_quarantine(self) -> None:
         path = self.zone("quarantine")
         zones.refuse_overlap(path, self.data_dir)
-        zones.overwrite_partitions(self.quarantine_rows(), path, ["quarantine_timestamp", "batch_id"])
-        zones.overwrite_partitions(self.manifest(), self.zone("manifests"), ["batch_id"], fmt="json",
+        zones.write_run(self.quarantine_rows(), path, ["quarantine_timestamp", "batch_id"])
+        zones.write_run(self.manifest(), self.zone("manifests"), ["batch_id"], fmt="json",
                                    options={"ignoreNullFields": "false"}, small=True)
 
     def read_quarantine(self) -> DataFrame:
@@ -408,14 +451,13 @@ class Workflow(CheckRun):
             F.when(F.col("severity") == "critical", F.lit("critical")).otherwise(F.lit("normal"))
              .alias("channel"), "severity", reason.alias("reason"))
 
-    def write_alerts(self, remediation: DataFrame | None, routes: tuple | None = None) -> DataFrame:
-        """Write the alerts (of the given routes only, when given) and read them back."""
-        alerts = self.alerts(remediation)
-        if routes is not None:
-            alerts = alerts.filter(F.col("route").isin(*routes))
-        zones.overwrite_partitions(alerts, self.zone("alerts"), ["batch_id"], small=True)
-        back = zones.read_zone(self.spark, self.zone("alerts"), ALERT_SCHEMA)
-        return back.join(alerts.select("batch_id"), "batch_id", "left_semi")
+    def write_alerts(self, remediation: DataFrame | None) -> DataFrame:
+        """Write all alerts of this run and read them back.
+
+        Every job writes the full list, so the newest one is the list that counts.
+        """
+        zones.write_run(self.alerts(remediation), self.zone("alerts"), small=True)
+        return zones.read_zone(self.spark, self.zone("alerts"), ALERT_SCHEMA)
 
     def incident_rows(self, remediation: DataFrame | None) -> DataFrame:
         d = self.diagnoses.join(self.load_batches.select("batch_id", "context", "source"), "batch_id", "left")
@@ -456,12 +498,16 @@ class Workflow(CheckRun):
         path = self.incident_log
         past = tables.read_past_incidents(self.spark, self.data_dir).select(
             *schemas.INCIDENTS.fieldNames())
-        log = past.unionByName(zones.read_zone(self.spark, path, schemas.INCIDENTS))
+        log = past.unionByName(self.logged_incidents())
         fresh = new_rows.join(log.select("incident_id").distinct(), "incident_id", "left_anti")
         fresh = cut_lineage(fresh)
         if not fresh.isEmpty():
             fresh.select(*schemas.INCIDENTS.fieldNames()).write.mode("append").parquet(path)
-        return past.unionByName(zones.read_zone(self.spark, path, schemas.INCIDENTS))
+        return past.unionByName(self.logged_incidents())
+
+    def logged_incidents(self) -> DataFrame:
+        """Incidents that runs have appended to the past ones."""
+        return zones.read_zone(self.spark, self.incident_log, schemas.INCIDENTS)
 
     def log_job_error(self, error: Exception) -> None:
         """Record a job-level failure as an alert and in the incident log (then the caller re-raises)."""
@@ -479,9 +525,50 @@ class Workflow(CheckRun):
             F.lit(None).cast("bigint").alias("rows_after"))
         alert = row.select("batch_id", "route", F.lit("critical").alias("channel"), "severity",
                            F.col("root_cause").alias("reason"))
-        zones.overwrite_partitions(alert, self.zone("alerts"), ["batch_id"], small=True)
+        # Apart from the alerts about batches, which this run may not have found.
+        zones.write_run(alert, self.zone("job_alerts"), small=True)
         self.merge_incidents(row)
 
+    # ---- the whole workflow ------------------------------------------------------
+    def decisions(self, remediation: DataFrame) -> DataFrame:
+        """Route and outcome of every checked batch, as ``DECISION_SCHEMA`` has them."""
+        d = self.diagnoses.join(remediation.select("batch_id", "success"), "batch_id", "left")
+        s = self.summary.join(d.select("batch_id", "route", "success"), "batch_id", "left")
+        clean, fix = ~F.col("needs_diagnosis"), F.col("route") == "fix"
+        outcome = (F.when(clean, F.lit("CURATED"))
+                   .when(fix & F.coalesce("success", F.lit(False)), F.lit("SUCCESS"))
+                   .when(fix, F.lit("FAILED"))
+                   .when(F.col("route") == "quarantine", F.lit("QUARANTINED"))
+                   .otherwise(F.lit("ALERTED")))
+        return s.select("batch_id", "failed_rules", "anomalies_detected",
+                        F.col("publishable").alias("published"),
+                        F.when(clean, F.lit("publish")).otherwise(F.col("route")).alias("route"),
+                        outcome.alias("outcome"))
+
+    def act(self) -> DataFrame:
+        """Check, publish, repair, quarantine, alert and log; returns the decisions.
+
+        The decisions are written last: a run whose decisions are there is complete.
+        A job error is logged, then raised.
+        """
+        try:
+            self.write_outcomes()
+            self.write_metrics()
+            self.write_summary()
+            self.write_curated()
+            self.write_remediated()
+            remediation = self.remediation
+            self.write_quarantine()
+            self.write_alerts(remediation)
+            incidents = cut_lineage(self.incident_rows(remediation))
+            zones.write_run(incidents, self.zone("run_incidents"), small=True)
+            self.merge_incidents(incidents)
+            zones.write_run(self.decisions(remediation), self.zone("decisions"), small=True)
+        except Exception as error:
+            self.log_job_error(error)
+            raise
+        return zones.read_zone(self.spark, self.zone("decisions"), DECISION_SCHEMA)
+
 
 def _shape_literal(shape) -> F.Column:
     """A Column equal to a collected plan-shape Row."""

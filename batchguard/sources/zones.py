@@ -1,8 +1,10 @@
-"""Output zones: curated, summaries, metric history, remediated, quarantine, ...
+"""Output zones: summaries, metric history, remediated, quarantine, alerts, ...
 
-Every zone is partitioned by batch, and every write replaces only the
-partitions of the batches it covers (dynamic partition overwrite), so a
-rerun of a job replaces its own output and never duplicates rows.
+Every run of a job writes its whole output into a folder of its own
+(``<zone>/run=<start time>-<id>``). Spark puts a ``_SUCCESS`` file into the
+folder as the last step of a write, so a folder with that file is complete,
+also when it holds no rows. ``latest_run`` finds the newest complete folder;
+readers of another run's output go by it and never see a run that broke off.
 """
 
 from __future__ import annotations
@@ -23,6 +25,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def latest_run(spark: SparkSession, zone: str) -> str | None:
+    """The newest run folder of a zone that was written to its end, if any."""
+    if not exists(spark, zone):
+        return None
+    for name in sorted(folders(spark, zone), reverse=True):
+        if name.startswith("run=") and exists(spark, f"{zone}/{name}/_SUCCESS"):
+            return f"{zone}/{name}"
+    return None
+
+
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder (nothing if it does not exist)."""
+    p, fs = _hadoop_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def make_folders(spark: SparkSession, paths: list[str]) -> None:
+    """Create empty folders, so that batches left without rows can be read like others."""
+    for path in paths:
+        p, fs = _hadoop_path(spark, path)
+        fs.mkdirs(p)
+
+
 def refuse_overlap(output: str, *inputs: str) -> None:
     """Never write into an input folder (or an input into an output)."""
     out = output.rstrip("/") + "/"
@@ -49,6 +74,20 @@ def overwrite_partitions(df: DataFrame, path: str, by: list[str], fmt: str = "pa
     writer.save(path)
 
 
+def write_run(df: DataFrame, path: str, by: list[str] | None = None, fmt: str = "parquet",
+              options: dict | None = None, small: bool = False) -> None:
+    """Write a run's whole output to ``path``, a folder of this run alone.
+
+    ``small`` marks a per-batch control table, see ``overwrite_partitions``.
+    """
+    if small and by:
+        df = df.repartition(*by)
+    elif small:
+        df = df.coalesce(1)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static") \
+        .options(**(options or {})).partitionBy(*by or []).format(fmt).save(path)
+
+
 def read_zone(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a zone back with a fixed schema; an unwritten zone reads as empty."""
     if not exists(spark, path):

@@ -65,7 +65,7 @@ def test_job_error_is_logged_once(spark, small):
         assert errors.count() == 2
         assert errors.agg(F.max(F.length("root_cause"))).first()[0] > 2000
         assert errors.first()["outcome"] == "FAILED"
-        alert = zones.read_zone(spark, run.zone("alerts"), ALERT_SCHEMA).first()
+        alert = zones.read_zone(spark, run.zone("job_alerts"), ALERT_SCHEMA).first()
         assert alert["batch_id"] is None and alert["channel"] == "critical"
         assert alert["reason"].startswith("Job error: RuntimeError: another made-up failure")
         assert log.count() == tables.read_past_incidents(spark, small).count() + 2
