@@ -225,8 +225,9 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.try_multiply(away, away)
 
     deviation = F.aggregate(F.zip_with("x", F.lit(sums), square), F.lit(0).cast("long"), F.try_add)
-    white = whiten(vectors, "x", model).select("vec_id", deviation.alias("deviation"),
-                                               F.posexplode("whitened").alias("place", "whitened"))
+    # The deviation comes before the components are spread over rows, or each row repeats it.
+    white = whiten(vectors, "x", model).select("vec_id", deviation.alias("deviation"), "whitened") \
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
     return white.select(
         "vec_id", (F.col("place") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
         F.get(F.lit(model.explained.tolist()), F.col("place")).alias("explained"),
