@@ -11,7 +11,9 @@ length, give the probability of the toxic label.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -33,7 +35,6 @@ LETTERS = re.compile(r"[^\W_]+")
 STEMS = (4, 5, 6, 7, 8, 10, 12)
 LEAST_DOCUMENTS = 4
 LEAST_WEIGHT = 1.5
-LEXICON_TERMS = 20_000
 THRESHOLD = 0.3
 
 
@@ -69,8 +70,9 @@ def count_terms(labelled: DataFrame, terms) -> DataFrame:
                 seen[int(label)].update(terms(fold(text)))
                 seen[int(label)][""] += 1
             for label, counts in seen.items():
-                yield pd.DataFrame({"term": list(counts), "toxic": label,
-                                    "n": list(counts.values())})
+                if counts:
+                    yield pd.DataFrame({"term": list(counts), "toxic": label,
+                                        "n": list(counts.values())})
 
     return (labelled.mapInPandas(count, "term string, toxic int, n long").groupBy("term")
             .agg(F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("toxic"),
@@ -89,7 +91,10 @@ def automaton(terms: dict[str, float]) -> ahocorasick.Automaton | None:
 
 
 def learn_lexicon(labelled: DataFrame) -> tuple[dict[str, float], set[str]]:
-    """Weighted terms and exception phrases from rows with text and toxic (0 or 1)."""
+    """Weighted terms and exception phrases from rows with text and toxic (0 or 1).
+
+    All terms that qualify are used; the labelled texts bound their number.
+    """
     counts = stored(count_terms(labelled, lambda folded: stems(folded.split())).filter(
         (F.col("toxic") >= LEAST_DOCUMENTS) | (F.col("term") == "")), "term-counts")
     totals = counts.filter("term = ''").first()
@@ -99,7 +104,7 @@ def learn_lexicon(labelled: DataFrame) -> tuple[dict[str, float], set[str]]:
         (F.col("other") + 0.5) / (totals["other"] + 1))
     chosen = (counts.filter(F.col("term") != "")
               .withColumn("weight", weight).filter(F.col("weight") >= LEAST_WEIGHT)
-              .orderBy(F.desc("toxic"), "term").limit(LEXICON_TERMS).collect())
+              .orderBy("term").collect())
     lexicon = {r["term"]: r["weight"] for r in chosen}
     found = automaton(lexicon)
     if found is None:
@@ -114,20 +119,24 @@ def learn_lexicon(labelled: DataFrame) -> tuple[dict[str, float], set[str]]:
 
     harmless = (count_terms(labelled, around).filter(
         (F.col("other") >= LEAST_DOCUMENTS) & (F.col("other") > 4 * F.col("toxic"))
-        & (F.col("term") != "")).orderBy(F.desc("other"), "term").limit(LEXICON_TERMS).collect())
+        & (F.col("term") != "")).collect())
     return lexicon, {r["term"] for r in harmless}
 
 
 def measure(text: str | None, lexicon, exceptions) -> list[float]:
     """Whether a text has matches, their weight, and their weight for its length."""
     folded = fold(text)
-    spared = [] if exceptions is None else [
-        (end - length + 1, end) for end, (length, _) in exceptions.iter(folded)]
+    spared = [] if exceptions is None else sorted(
+        (end - length + 1, end) for end, (length, _) in exceptions.iter(folded))
+    # How far the exceptions reach that start at or before each of their starts.
+    reach = list(accumulate((end for _, end in spared), max))
     best: dict[int, float] = {}  # by the start of the word
     for end, (length, weight) in ([] if lexicon is None else lexicon.iter(folded)):
         start = end - length + 1
-        if weight > best.get(start, 0.0) and not any(a <= start and end <= b for a, b in spared):
-            best[start] = weight
+        if weight > best.get(start, 0.0):
+            before = bisect_right(spared, (start, len(folded)))
+            if not before or reach[before - 1] < end:
+                best[start] = weight
     total = sum(best.values())
     return [float(total > 0), float(np.log1p(total)), total / (folded.count(" ") + 10)]
 

@@ -143,3 +143,21 @@ def test_quality(spark):
     odd = cases.documents(spark)
     assert quality.score_quality(odd, labels.limit(0)).count() == 14
     assert quality.score_quality(cases.empty(spark), labels).count() == 0
+
+
+def test_toxic_lexicon_keeps_every_term_that_qualifies(spark):
+    # Made-up words, more than 20,000 of them, in four toxic texts.
+    words = ["".join(chr(97 + int(d)) for d in f"{i:05d}") for i in range(21_000)]
+    taught = spark.createDataFrame([(i, " ".join(words), 1) for i in range(4)]
+                                   + [(10 + i, "kind words only", 0) for i in range(20)],
+                                   "doc_id long, text string, toxic int")
+    lexicon, _ = toxicity.learn_lexicon(taught)
+    assert {f" {w} "[:7] for w in words} <= set(lexicon)
+
+
+def test_exceptions_cover_only_the_words_inside_them():
+    lexicon = toxicity.automaton({" bad ": 2.0})
+    spared = toxicity.automaton(dict.fromkeys([" not bad ", " bad luck "], 0.0))
+    found = [toxicity.measure(t, lexicon, spared)[0] for t in
+             ("not bad", "bad luck", "so bad", "not bad but bad", "bad luck not bad luck", "not good, bad")]
+    assert found == [0.0, 0.0, 1.0, 1.0, 0.0, 1.0]
