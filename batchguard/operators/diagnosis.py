@@ -77,23 +77,13 @@ def json_candidate(text: Column) -> Column:
     return F.when(found != "", found)
 
 
-def strict_object(candidate: Column) -> Column:
-    """``candidate`` when it is exactly one strict JSON object, else NULL.
-
-    Strict: double-quoted keys and strings, no repeated key at any depth, no
-    NaN or Infinity, nothing but blanks after the object. Wrapping the text
-    as ``[text,0]`` makes trailing content a parse error or a third element.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), candidate, F.lit(",0]")))
-    elements = F.try_variant_get(wrapped, "$", "array<variant>")
-    first = F.schema_of_variant(F.element_at(elements, 1))
-    return F.when((F.size(elements) == 2) & first.startswith("OBJECT"), candidate)
-
-
 def with_json_text(df: DataFrame, text_col: str = "reply_text") -> DataFrame:
-    """Add ``json_text``: the strict JSON object of the text, or NULL.
+    """Add ``json_text``: the text from the first to the last brace, if it is exactly one
+    strict JSON object, else NULL.
 
-    The candidate and its wrapped parse are computed once each, in their own
+    Strict: double-quoted keys and strings, no repeated key at any depth, no NaN
+    or Infinity, nothing but blanks after the object. Wrapped as ``[text,0]``,
+    trailing content is a parse error or a third element. The candidate and its wrapped parse are computed once each, in their own
     projections."""
     out = df.withColumn("_cand", json_candidate(F.col(text_col)))
     out = out.withColumn("_elems", F.try_variant_get(
@@ -206,19 +196,6 @@ def with_diagnosis_fields(df: DataFrame, json_col: str = "json_text") -> DataFra
     return out.drop("_v", "_root", "_sev", "_act", "_conf", "_fix")
 
 
-def diagnosis_fields(json_text: Column) -> dict[str, Column]:
-    """The five diagnosis fields of a strict JSON object as column expressions."""
-    v = F.parse_json(json_text)
-    severity, bad_severity = _string_field(_field(v, "severity"), DEFAULT_SEVERITY)
-    action, bad_action = _string_field(_field(v, "recommended_action"), DEFAULT_ACTION)
-    confidence, bad_confidence = _confidence(_field(v, "confidence_score"))
-    status = F.when(bad_severity | bad_action | bad_confidence, F.lit("invalid_field")) \
-        .otherwise(F.lit("ok"))
-    root = F.coalesce(F.try_variant_get(v, "$.root_cause", "string"), F.lit(DEFAULT_ROOT_CAUSE))
-    return {"root_cause": root, "raw_severity": severity, "raw_action": action,
-            "confidence_score": confidence, "fix_type": fix_type(v), "parse_status": status}
-
-
 def diagnosis_defaults(replies: DataFrame) -> DataFrame:
     found = extract_diagnosis(replies).filter("json_found")
     return with_diagnosis_fields(found).select("reply_id", *FIELD_COLUMNS)

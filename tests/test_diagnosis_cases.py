@@ -88,11 +88,12 @@ def test_strict_object_rules(spark):
         '{"a":1}, {"b":2}': False, "no braces": False, "": False, None: False,
         "```json\n{\"a\": 1}\n```": True,
     }
-    df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = {r["t"]: r["j"] for r in df.select("t", D.strict_object(D.json_candidate(F.col("t"))).alias("j"))
-           .collect()}
-    for text, found in texts.items():
-        assert (got[text] is not None) == found, text
+    df = spark.createDataFrame(list(enumerate(texts)), "reply_id long, reply_text string")
+    got = {r["reply_id"]: r for r in D.extract_diagnosis(df.union(df)).collect()}
+    assert len(got) == len(texts)
+    for i, (text, found) in enumerate(texts.items()):
+        assert got[i]["json_found"] == found, text
+        assert got[i]["json_text"] == (text[text.index("{"):text.rindex("}") + 1] if found else None)
 
 
 def test_normalisers(spark):
@@ -119,13 +120,13 @@ def test_confidence_and_fix_type(spark):
         '{"fix_instructions": {"type": 3}}': (0.5, "ok", None),
         '{"fix_instructions": "deduplicate"}': (0.5, "ok", None),
     }
-    df = spark.createDataFrame([(t,) for t in texts], "t string")
-    fields = D.diagnosis_fields(F.col("t"))
-    rows = df.select("t", fields["confidence_score"].alias("c"), fields["parse_status"].alias("s"),
-                     fields["fix_type"].alias("f")).collect()
-    for r in rows:
-        c, s, f = texts[r["t"]]
-        assert (r["c"], r["s"], r["f"]) == (pytest.approx(c), s, f), r
+    df = spark.createDataFrame([*enumerate(texts), (99, "no object")], "reply_id long, reply_text string")
+    rows = {r["reply_id"]: r for r in D.diagnosis_defaults(df).collect()}
+    assert set(rows) == set(range(len(texts)))
+    for i, (c, s, f) in enumerate(texts.values()):
+        r = rows[i]
+        assert (r["confidence_score"], r["parse_status"], r["fix_type"]) == (pytest.approx(c), s, f), r
+        assert (r["root_cause"], r["raw_severity"], r["raw_action"]) == ("Unknown", "medium", "ALERT_ONLY")
 
 
 def test_latest_reply_per_batch(spark):
