@@ -1,14 +1,12 @@
 """Removal of word passages that occur earlier in the corpus.
 
-All suffixes of the texts, cut after WINDOW words, form one suffix tree. It is
-built in parts: sorting splits the suffixes at prefixes as long as it takes to
-get groups of like size, and within a group neighbours in sorted order that
-share all their words lie below one deep node, a repeat. Its first suffix is the
-earliest occurrence and the others are copies. A group may end inside a node;
-comparing the ends of the groups settles these nodes, so even a passage that
-most texts hold is spread over many tasks.
-
-Most suffixes are unique. To leave them out early, every window names one of its
+Every window of WINDOW words is named by two hashes. Sorting the windows by these
+brings equal ones together, the earliest first, and all others are copies. A
+task's range of the sorted windows may end among equal ones; comparing the ends of
+the ranges settles these, so even a passage that most texts hold is spread over
+many tasks.
+
+Most windows are unique. To leave them out early, every window names one of its
 phrases by content, and only windows whose phrase occurs again are sorted. The
 repeated phrases go to the tasks as a bit map of fixed size, which lets through
 some unique windows but never stops a repeated one.
