@@ -1,7 +1,7 @@
 """What the workflow leaves for others to read: served orders, repair report, batch status.
 
-Each job runs the whole workflow first and then builds its table from what the
-run wrote.
+Serving and the repair report take the workflow's decisions and repairs, without
+its quarantine copies, alerts and incidents. The batch status needs the whole run.
 """
 
 from __future__ import annotations
@@ -68,7 +68,9 @@ def serve_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one orders table for downstream readers: published batches as landed,
     successfully repaired ones in their repaired version, and no others."""
     run = Workflow(spark, data_dir, offline_fallback=True)
-    publish_served(run, run.act())
+    run.write_curated()
+    run.write_remediated()
+    publish_served(run, cut_lineage(run.decisions(run.remediation)))
     return run.store.read("served")
 
 
@@ -110,10 +112,10 @@ def repair_details(plan: F.Column) -> F.Column:
 
 
 def remediation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per repair of a whole workflow run: what was done, how much data it
+    """One row per automatic repair: what was done, how much data it
     changed, and the folder with the repaired rows. The report is stored."""
     run = Workflow(spark, data_dir, offline_fallback=True)
-    run.act()
+    run.write_remediated()
     changed = changed_values(run.fix_batch_rows, run.remediated_rows(), run.plans)
     report = run.remediation.select("batch_id", "success", "rows_before", "rows_after", "cast_failures") \
         .join(run.plans.select("batch_id", "fix_type", "valid_plan", "plan"), "batch_id") \
