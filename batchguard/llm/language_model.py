@@ -1,16 +1,21 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
 A context becomes a state of the tree if it occurs at least LEAST_COUNT times
-and its next words are distributed differently from those after the context
-without its first word. Next-word distributions are smoothed with that shorter
-context's. A text is scored with the longest state that ends at each word.
-
-Strings are counted length by length in Spark tables, until a length adds no
-state. They are named by 64-bit hashes. The log probability of a text is a sum
-of one weight for every string in it, so scoring joins the strings of the texts
-to the table of weights. The weights of the most frequent strings go to every
-task instead, as does a bit map of limited size that holds back most strings
-without a weight; it may let some through but never stops one that has a weight.
+and its next words are distributed differently from those after the next shorter
+context. Next-word distributions are smoothed with that shorter context's. A
+text is scored with the longest state that ends at each word.
+
+Contexts have 1, 2, 3, 4, 6, 8, 12, 16, ... words, so that copied texts of any
+length take few steps. One that is always followed by the same word needs no
+longer ones, as these have the same next word. Strings are counted in Spark
+tables until no context is left that longer ones could tell apart. They are
+named by 64-bit hashes.
+
+The log probability of a text is a sum of one weight for every string in it, so
+scoring joins the strings of the texts to the table of weights. The weights of
+the most frequent strings go to every task instead, as does a bit map of limited
+size that holds back most strings without a weight; it may let some through but
+never stops one that has a weight.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,7 +39,7 @@ SMOOTHING = 5.0
 # Most frequent strings whose weights are sent to every task.
 FREQUENT = 1 << 20
 MAP_BITS = 28  # at most
-# From this length on, only the runs of words that frequent strings cover are read.
+# From contexts of this length on, only the runs of words that frequent strings cover are read.
 RUNS_FROM = 4
 PIECE = 1 << 21  # bytes of text handled at once, unless one text is longer
 START, END = np.uint64(1), np.uint64(2)
@@ -130,6 +135,30 @@ def frequent_ends(codes, places, length: int, bits) -> tuple[np.ndarray, np.ndar
     return strings, (places >= length - 1) & marked(bits, strings)
 
 
+def contexts(codes: np.ndarray, places: np.ndarray, sizes: np.ndarray):
+    """Yield (length, ends, strings) for contexts of 1, 2, 3, 4, 6, 8, 12, 16, ... words.
+
+    ``ends`` are the positions in ``codes`` where one ends, ``strings`` their
+    hashes. From four words on, a hash is made of two of half the length, and
+    texts whose size, given for each of their words, is no greater are left out.
+    """
+    ends = np.arange(len(codes))
+    half, last = (1, codes), (2, longer(codes, codes))
+    yield 1, ends, codes
+    yield 2, ends[places >= 1], last[1][places >= 1]
+    length, strings = 3, longer(last[1], codes)
+    while True:
+        full = places[ends] >= length - 1
+        yield length, ends[full], strings[full]
+        half, last = last, (length, strings)
+        length = 2 * half[0]
+        kept = sizes > length
+        if not kept.any():
+            return
+        strings = mixed(np.append(half[1][:half[0]], mixed(half[1][:-half[0]]) + half[1][half[0]:]))
+        ends, sizes, strings, last = ends[kept], sizes[kept], strings[kept], (last[0], last[1][kept])
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
@@ -141,8 +170,12 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def count_longer(texts: DataFrame, length: int, shared) -> DataFrame:
-    """Frequent strings one word longer than ``length``: (key, context, n)."""
+def longer_strings(texts: DataFrame, length: int, shared, wanted=None) -> DataFrame:
+    """All strings one word longer than ``length`` that may be frequent: (key, context).
+
+    ``shared`` maps the frequent strings of ``length`` words and ``wanted``, if
+    given, the longer ones to return.
+    """
     def run(batches):
         for batch in batches:
             for _, codes, places, _ in tokens(batch.column(0)):
@@ -150,11 +183,28 @@ def count_longer(texts: DataFrame, length: int, shared) -> DataFrame:
                 # Both the string without its last and without its first word must be frequent.
                 at = np.flatnonzero(ends[:-1] & ends[1:] & (places[1:] >= length))
                 keys = mixed(strings[at]) ^ codes[at + 1]
+                if wanted is not None:
+                    kept = marked(wanted.value, keys)
+                    at, keys = at[kept], keys[kept]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys.view(np.int64)), pa.array(strings[at].view(np.int64))],
                     ["key", "context"])
 
-    return (texts.mapInArrow(run, "key long, context long").groupBy("key")
+    return texts.mapInArrow(run, "key long, context long")
+
+
+def count_longer(texts: DataFrame, length: int, shared) -> DataFrame:
+    """Frequent strings one word longer than ``length``: (key, context, n).
+
+    Most strings are rare. Halves of their hashes are counted first, which takes
+    little room, and whole strings only where a half is frequent.
+    """
+    halves = stored(longer_strings(texts, length, shared)
+                    .groupBy(F.shiftright("key", 32).cast("int").alias("half"))
+                    .agg(F.count("*").alias("n")).filter(F.col("n") >= LEAST_COUNT)
+                    .select(F.shiftleft(F.col("half").cast("long"), 32).alias("key")), "halves")
+    wanted = texts.sparkSession.sparkContext.broadcast(bit_map(halves))
+    return (longer_strings(texts, length, shared, wanted).groupBy("key")
             .agg(F.max("context").alias("context"), F.count("*").alias("n"))
             .filter(F.col("n") >= LEAST_COUNT))
 
@@ -167,7 +217,6 @@ def frequent_runs(texts: DataFrame, length: int, shared) -> DataFrame:
                 _, ends = frequent_ends(codes, places, length, shared.value)
                 edges = np.flatnonzero(np.diff(np.concatenate([[0], ends.view(np.int8), [0]])))
                 first, stop = edges[::2] - length + 1, edges[1::2]
-                first, stop = first[stop - first > length], stop[stop - first > length]
                 sizes = stop - first
                 bounds = np.append(0, np.cumsum(sizes))
                 at = np.arange(bounds[-1]) + np.repeat(first - bounds[:-1], sizes)
@@ -177,6 +226,41 @@ def frequent_runs(texts: DataFrame, length: int, shared) -> DataFrame:
     return texts.mapInArrow(run, "codes array<long>")
 
 
+def count_after(runs: DataFrame, lengths: list[int], shared) -> DataFrame:
+    """Frequent strings of a context and a word: (length, context, key, tail, n, total).
+
+    ``length`` is that of the context, one of the given ones, and ``tail`` the
+    word after the next shorter context. ``shared`` maps the contexts just
+    shorter than the first length that have several next words.
+    """
+    def run(batches):
+        for batch in batches:
+            for _, codes, places, sizes in tokens(batch.column(0)):
+                following = np.append(codes[1:], np.uint64(0))
+                ended = np.append(places[1:] == 0, True)
+                shorter, is_open = np.zeros_like(codes), np.zeros(len(codes), bool)
+                for length, ends, strings in contexts(codes, places, np.repeat(sizes + 1, sizes)):
+                    if length > lengths[-1]:
+                        break
+                    if length in lengths:  # where the run ends, a context counts without a next word
+                        at, found = ends[is_open[ends]], strings[is_open[ends]]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.full(len(at), length, np.int32)),
+                             pa.array(found.view(np.int64))]
+                            + [pa.array((mixed(x) ^ following[at]).view(np.int64), mask=ended[at])
+                               for x in (found, shorter[at])], ["length", "context", "key", "tail"])
+                    elif length < lengths[0]:
+                        is_open[:] = False
+                        is_open[ends] = marked(shared.value, strings)
+                    shorter[ends] = strings
+
+    return (runs.mapInArrow(run, "length int, context long, key long, tail long")
+            .groupBy("length", "context", "key").agg(F.max("tail").alias("tail"),
+                                                     F.count("*").alias("n"))
+            .withColumn("total", F.sum("n").over(Window.partitionBy("context")))
+            .filter((F.col("n") >= LEAST_COUNT) & F.col("key").isNotNull()))
+
+
 @F.pandas_udf(T.LongType())
 def without_first(key: pd.Series, context: pd.Series, context_tail: pd.Series) -> pd.Series:
     """The string without its first word, from its context's."""
@@ -186,45 +270,59 @@ def without_first(key: pd.Series, context: pd.Series, context_tail: pd.Series) -
     return key ^ (scattered(context) ^ scattered(context_tail)).view(np.int64)
 
 
-def grow(strings: DataFrame, below: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Next-word probabilities of counted strings, and the states that their contexts give.
+def grow(strings: DataFrame, below: DataFrame) -> DataFrame:
+    """Next-word probabilities of counted strings, and what their contexts add.
 
-    ``below`` has the strings one word shorter: (key, tail, n, log_next), where
-    tail is the string without its first word and log_next is log10 P(last word
-    | the rest). Returns a table like it, with the weight that each string adds,
-    and the states: (context, log_rest), log_rest being the weight of the parent.
+    ``strings`` has (key, context, tail, n, total): total counts the context, and
+    tail is the same next word after the next shorter context. ``below`` has the
+    strings of that context: (key, n, total, log_next), log_next being
+    log10 P(last word | the rest). Returns a table like it, with the context, the
+    weight that each string adds and ``log_rest``, the weight of the shorter
+    context's distribution; both are missing unless the context is a state. A
+    context is ``open`` if it has several next words, and ``first`` marks one of
+    its rows.
     """
-    contexts = strings.groupBy("context").agg(F.sum("n").alias("listed")).join(below.select(
-        F.col("key").alias("context"), F.col("tail").alias("context_tail"),
-        F.col("n").alias("total")), "context")
-    rest = F.greatest(F.col("total") - F.col("listed"), F.lit(0))
-    log_next = F.log10((F.col("n") + (rest + SMOOTHING) * F.pow(F.lit(10.0), "shorter"))
-                       / (F.col("total") + SMOOTHING))
-    found = stored(
-        strings.join(contexts, "context")
-        .withColumn("tail", without_first("key", "context", "context_tail"))
-        .join(below.select(F.col("key").alias("tail"), F.col("log_next").alias("shorter")), "tail")
-        .select("key", "context", "tail", "n", "total", "shorter", rest.alias("rest"),
-                log_next.alias("log_next")), "strings")
-    log_rest = F.log10((F.col("rest") + SMOOTHING) / (F.col("total") + SMOOTHING))
-    gain = (F.col("gain") + F.col("rest") * log_rest) / F.col("total") * float(np.log(10))
-    states = stored(
-        found.groupBy("context").agg(
-            F.max("total").alias("total"), F.max("rest").alias("rest"),
-            F.sum(F.col("n") * (F.col("log_next") - F.col("shorter"))).alias("gain"))
-        .filter(gain >= MIN_DIVERGENCE).select("context", "total", log_rest.alias("log_rest")),
-        "states")
-    kept = F.col("log_rest").isNotNull()
-    return found.join(states.drop("total"), "context", "left").select(
-        "key", "tail", "n", F.when(kept, F.col("log_next")).otherwise(F.col("shorter"))
-        .alias("log_next"), (F.col("log_next") - F.col("shorter") - F.col("log_rest"))
-        .alias("weight")), states
+    found = strings.join(below.select(
+        F.col("key").alias("tail"), F.col("log_next").alias("shorter"),
+        F.col("n").alias("tail_n"), F.col("total").alias("tail_total")), "tail")
+    after = Window.partitionBy("context")
+    ratio = F.log(F.col("n") / F.col("total") * F.col("tail_total") / F.col("tail_n"))
+    found = found.select(
+        "*", F.sum(F.col("n") * ratio).over(after).alias("gain"),
+        (F.col("total") - F.sum("n").over(after)).alias("rest"),
+        (F.col("tail_total") - F.sum("tail_n").over(after)).alias("tail_rest"),
+        (F.max("n").over(after) < F.col("total")).alias("open"),
+        (F.row_number().over(after.orderBy("key")) == 1).alias("first"))
+    # Rare next words count as one.
+    gain = F.col("gain") + F.when((F.col("rest") > 0) & (F.col("tail_rest") > 0), F.col("rest") * F.log(
+        F.col("rest") / F.col("total") * F.col("tail_total") / F.col("tail_rest"))).otherwise(0)
+    log_rest = F.log10((F.greatest("rest", F.lit(0)) + SMOOTHING) / (F.col("total") + SMOOTHING))
+    log_next = F.log10(F.col("n") / (F.col("total") + SMOOTHING)
+                       + F.pow(F.lit(10.0), F.col("log_rest") + F.col("shorter")))
+    return stored(
+        found.withColumn("log_rest", F.when(gain / F.col("total") >= MIN_DIVERGENCE, log_rest))
+        .select("key", "context", "tail", "n", "total", "log_rest", "open", "first",
+                F.coalesce(log_next, "shorter").alias("log_next"),
+                (log_next - F.col("shorter") - F.col("log_rest")).alias("weight")), "level")
+
+
+def weights_of(level: DataFrame) -> DataFrame:
+    """The weights of a level's states: (key, n, base, weight, rest)."""
+    none = F.lit(None).cast("double")
+
+    def entry(key, n, weight, rest):
+        return F.struct(F.col(key).alias("key"), F.col(n).alias("n"), none.alias("base"),
+                        weight.alias("weight"), rest.alias("rest"))
+
+    pair = F.array(entry("key", "n", F.col("weight"), none),
+                   F.when(F.col("first"), entry("context", "total", none, F.col("log_rest"))))
+    return level.filter("log_rest IS NOT NULL").select(F.inline(pair)).filter("key IS NOT NULL")
 
 
 class Totals(NamedTuple):
     tokens: int
     distinct: int
-    longest: int = 0  # words in the longest string with a weight
+    longest: int = 0  # words in the longest context
 
     @property
     def log_unseen(self) -> float:
@@ -248,26 +346,45 @@ def train(docs: DataFrame, text_col: str = "text") -> tuple[Totals, DataFrame]:
     none = F.lit(None).cast("double")
     weights = seen.select("key", "n", base.alias("base"), base.alias("weight"), none.alias("rest"))
     level = words.filter(F.col("n") >= LEAST_COUNT).select(
-        "key", F.lit(0).cast("long").alias("tail"), "n", (base + totals.log_unseen)
-        .alias("log_next"))
-    length, grows = 1, totals.tokens > 0
-    while grows:
-        shared = docs.sparkSession.sparkContext.broadcast(bit_map(level))
-        if length == RUNS_FROM:
-            texts = stored(frequent_runs(texts, length, shared), "runs")
-        level, states = grow(count_longer(texts, length, shared), level)
-        level = stored(level, "level")
-        shared.destroy()
-        weights = weights.union(
-            level.filter("weight IS NOT NULL").select("key", "n", none, "weight", none)).union(
-            states.select("context", "total", none, none, "log_rest"))
-        length, grows = length + 1, not states.isEmpty()
-    longest = length if totals.tokens else 0
+        "key", F.lit(0).cast("long").alias("tail"), "n", F.lit(totals.tokens).alias("total"),
+        (base + totals.log_unseen).alias("log_next"))
+    context = docs.sparkSession.sparkContext
+
+    for length in range(1, RUNS_FROM):
+        shared = context.broadcast(bit_map(level))
+        below = level.select(F.col("key").alias("context"), F.col("tail").alias("context_tail"),
+                             F.col("n").alias("total"))
+        level = grow(count_longer(texts, length, shared).join(below, "context").withColumn(
+            "tail", without_first("key", "context", "context_tail")), level)
+        weights = weights.union(weights_of(level))
+    runs = stored(frequent_runs(texts, RUNS_FROM, context.broadcast(bit_map(level))), "runs")
+    lengths, longest = [4, 6, 8, 12], RUNS_FROM - 1 if totals.tokens else 0
+    while not (is_open := level.filter("open AND first").select(F.col("context").alias("key"))).isEmpty():
+        counted = stored(count_after(runs, lengths, context.broadcast(bit_map(is_open))), "next-words")
+        for length in lengths:
+            level = grow(counted.filter(F.col("length") == length), level)
+            weights, longest = weights.union(weights_of(level)), length
+        lengths = [4 * length for length in lengths]
     return totals._replace(longest=longest), stored(weights.groupBy("key").agg(
         F.max("n").alias("n"), F.max("base").alias("base"),
         *[F.coalesce(F.sum(x), F.lit(0.0)).alias(x) for x in ("weight", "rest")]), "weights")
 
 
+def weighted_strings(codes, places, sizes, longest: int):
+    """Yield (length, ends, strings) for all strings of the texts that may have a weight."""
+    if not longest:
+        return
+    for length, ends, strings in contexts(codes, places, np.repeat(sizes, sizes)):
+        if length > longest:
+            return
+        yield length, ends, strings
+        if length >= RUNS_FROM - 1:  # shorter contexts with a next word are contexts, too
+            inside = ends + 1 < len(codes)
+            ends, strings = ends[inside] + 1, strings[inside]
+            inside = places[ends] > 0
+            yield length + 1, ends[inside], mixed(strings[inside]) ^ codes[ends[inside]]
+
+
 def score_texts(docs: DataFrame, model: tuple[Totals, DataFrame], id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """Score every text with a trained tree.
@@ -290,13 +407,12 @@ def score_texts(docs: DataFrame, model: tuple[Totals, DataFrame], id_col: str =
         bits, keys, bases, listed = shared.value
         for batch in batches:
             for row, codes, places, sizes in tokens(batch.column(1)):
-                text, strings = np.repeat(np.arange(len(sizes)), sizes), codes
+                text = np.repeat(np.arange(len(sizes)), sizes)
                 known, base, score = np.zeros((3, len(sizes)))
                 rare = []
-                for length in range(1, totals.longest + 1):
-                    strings = strings if length == 1 else longer(strings, codes)
-                    at = np.flatnonzero((places >= length - 1) & marked(bits, strings))
-                    wanted, owner = strings[at].view(np.int64), text[at]
+                for length, ends, strings in weighted_strings(codes, places, sizes, totals.longest):
+                    at = marked(bits, strings)
+                    wanted, owner = strings[at].view(np.int64), text[ends[at]]
                     found = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
                     hit = keys[found] == wanted
                     rare.append((owner[~hit], wanted[~hit]))

@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -81,13 +82,12 @@ def next_log(model, weights, text):
     (_, codes, _, _), = language_model.tokens(column)
     if text and not text.endswith(" "):
         codes = codes[:-1]
-    log, strings = model[0].log_unseen, codes
-    for length in range(1, len(codes) + 1):
-        strings = strings if length == 1 else language_model.longer(strings, codes)
-        ends = strings[length - 1:].view("int64")
-        log += weights.get(int(ends[-1]), (0, 0))[0]
-        if len(ends) > 1:
-            log += weights.get(int(ends[-2]), (0, 0))[1]
+    log, last = model[0].log_unseen, len(codes) - 1
+    for _, ends, strings in language_model.weighted_strings(
+            codes, np.arange(len(codes)), np.array([len(codes)]), model[0].longest):
+        for end, key in zip(ends, strings.view("int64")):
+            weight, rest = weights.get(int(key), (0, 0))
+            log += weight * (end == last) + rest * (end == last - 1)
     return log
 
 
