@@ -193,17 +193,19 @@ def longer_strings(texts: DataFrame, length: int, shared, wanted=None) -> DataFr
     return texts.mapInArrow(run, "key long, context long")
 
 
-def count_longer(texts: DataFrame, length: int, shared) -> DataFrame:
-    """Frequent strings one word longer than ``length``: (key, context, n).
+def frequent_map(texts: DataFrame, length: int, shared) -> np.ndarray:
+    """Bit map of the strings one word longer than ``length`` that may be frequent.
 
-    Most strings are rare. Halves of their hashes are counted first, which takes
-    little room, and whole strings only where a half is frequent.
+    It counts halves of their hashes: most strings are rare, and halves take little room.
     """
-    halves = stored(longer_strings(texts, length, shared)
-                    .groupBy(F.shiftright("key", 32).cast("int").alias("half"))
-                    .agg(F.count("*").alias("n")).filter(F.col("n") >= LEAST_COUNT)
-                    .select(F.shiftleft(F.col("half").cast("long"), 32).alias("key")), "halves")
-    wanted = texts.sparkSession.sparkContext.broadcast(bit_map(halves))
+    half = F.shiftright("key", 32).cast("int").alias("half")
+    return bit_map(stored(longer_strings(texts, length, shared).groupBy(half).count()
+                          .filter(F.col("count") >= LEAST_COUNT)
+                          .select(F.shiftleft(F.col("half").cast("long"), 32).alias("key")), "halves"))
+
+
+def count_longer(texts: DataFrame, length: int, shared, wanted) -> DataFrame:
+    """Frequent strings one word longer than ``length``: (key, context, n)."""
     return (longer_strings(texts, length, shared, wanted).groupBy("key")
             .agg(F.max("context").alias("context"), F.count("*").alias("n"))
             .filter(F.col("n") >= LEAST_COUNT))
@@ -344,7 +346,8 @@ def train(docs: DataFrame, text_col: str = "text") -> tuple[Totals, DataFrame]:
     totals = Totals(*seen.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first())
     base = F.log10((F.col("n") + 0.5) / 0.5)
     none = F.lit(None).cast("double")
-    weights = seen.select("key", "n", base.alias("base"), base.alias("weight"), none.alias("rest"))
+    listed = seen.select("key", "n", base.alias("base"), base.alias("weight"), none.alias("rest"))
+    weights = listed.filter(F.col("n") >= LEAST_COUNT)
     level = words.filter(F.col("n") >= LEAST_COUNT).select(
         "key", F.lit(0).cast("long").alias("tail"), "n", F.lit(totals.tokens).alias("total"),
         (base + totals.log_unseen).alias("log_next"))
@@ -354,20 +357,29 @@ def train(docs: DataFrame, text_col: str = "text") -> tuple[Totals, DataFrame]:
         shared = context.broadcast(bit_map(level))
         below = level.select(F.col("key").alias("context"), F.col("tail").alias("context_tail"),
                              F.col("n").alias("total"))
-        level = grow(count_longer(texts, length, shared).join(below, "context").withColumn(
+        wanted = context.broadcast(frequent_map(texts, length, shared))
+        level = grow(count_longer(texts, length, shared, wanted).join(below, "context").withColumn(
             "tail", without_first("key", "context", "context_tail")), level)
         weights = weights.union(weights_of(level))
-    runs = stored(frequent_runs(texts, RUNS_FROM, context.broadcast(bit_map(level))), "runs")
+        shared.destroy()
+        wanted.destroy()
+    shared = context.broadcast(bit_map(level))
+    runs = stored(frequent_runs(texts, RUNS_FROM, shared), "runs")
+    shared.destroy()
     lengths, longest = [4, 6, 8, 12], RUNS_FROM - 1 if totals.tokens else 0
     while not (is_open := level.filter("open AND first").select(F.col("context").alias("key"))).isEmpty():
-        counted = stored(count_after(runs, lengths, context.broadcast(bit_map(is_open))), "next-words")
+        shared = context.broadcast(bit_map(is_open))
+        counted = stored(count_after(runs, lengths, shared), "next-words")
+        shared.destroy()
         for length in lengths:
             level = grow(counted.filter(F.col("length") == length), level)
             weights, longest = weights.union(weights_of(level)), length
         lengths = [4 * length for length in lengths]
-    return totals._replace(longest=longest), stored(weights.groupBy("key").agg(
+    weights = weights.groupBy("key").agg(
         F.max("n").alias("n"), F.max("base").alias("base"),
-        *[F.coalesce(F.sum(x), F.lit(0.0)).alias(x) for x in ("weight", "rest")]), "weights")
+        *[F.coalesce(F.sum(x), F.lit(0.0)).alias(x) for x in ("weight", "rest")])
+    rare = listed.filter(F.col("n") < LEAST_COUNT).fillna(0.0, "rest")  # no contexts
+    return totals._replace(longest=longest), stored(weights.union(rare), "weights")
 
 
 def weighted_strings(codes, places, sizes, longest: int):
@@ -438,7 +450,8 @@ def score_texts(docs: DataFrame, model: tuple[Totals, DataFrame], id_col: str =
     scored = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
                     .mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()),
                     "text-scores")
-    rare = (scored.select("row", F.explode("rare").alias("key")).join(weights, "key")
+    unsent = weights.filter(F.col("n") <= int(top["n"].min())) if len(top) else weights
+    rare = (scored.select("row", F.explode("rare").alias("key")).join(unsent.drop("n"), "key")
             .groupBy("row").agg(F.sum("base").alias("base"), F.sum("weight").alias("weight"),
                                 F.count("base").alias("known")))
     unseen = F.col("n_tokens") * totals.log_unseen
