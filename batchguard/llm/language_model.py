@@ -211,19 +211,27 @@ def count_longer(texts: DataFrame, length: int, shared, wanted) -> DataFrame:
             .filter(F.col("n") >= LEAST_COUNT))
 
 
+def runs_of(ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of words covered by strings of ``length`` words that end where ``ends`` is true.
+
+    Returns the positions of their words, each word's place in its run, and the sizes of the runs.
+    """
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], ends.view(np.int8), [0]])))
+    first, stop = edges[::2] - length + 1, edges[1::2]
+    sizes = stop - first
+    places = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return places + np.repeat(first, sizes), places, sizes
+
+
 def frequent_runs(texts: DataFrame, length: int, shared) -> DataFrame:
     """The runs of words in which every string of ``length`` words may be frequent."""
     def run(batches):
         for batch in batches:
             for _, codes, places, _ in tokens(batch.column(0)):
-                _, ends = frequent_ends(codes, places, length, shared.value)
-                edges = np.flatnonzero(np.diff(np.concatenate([[0], ends.view(np.int8), [0]])))
-                first, stop = edges[::2] - length + 1, edges[1::2]
-                sizes = stop - first
-                bounds = np.append(0, np.cumsum(sizes))
-                at = np.arange(bounds[-1]) + np.repeat(first - bounds[:-1], sizes)
+                at, _, sizes = runs_of(frequent_ends(codes, places, length, shared.value)[1], length)
                 yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(
-                    pa.array(bounds, pa.int32()), pa.array(codes[at].view(np.int64)))], ["codes"])
+                    pa.array(np.append(0, np.cumsum(sizes)), pa.int32()),
+                    pa.array(codes[at].view(np.int64)))], ["codes"])
 
     return texts.mapInArrow(run, "codes array<long>")
 
@@ -325,6 +333,7 @@ class Totals(NamedTuple):
     tokens: int
     distinct: int
     longest: int = 0  # words in the longest context
+    repeated: np.ndarray | None = None  # bit map of the frequent strings of RUNS_FROM words
 
     @property
     def log_unseen(self) -> float:
@@ -363,7 +372,8 @@ def train(docs: DataFrame, text_col: str = "text") -> tuple[Totals, DataFrame]:
         weights = weights.union(weights_of(level))
         shared.destroy()
         wanted.destroy()
-    shared = context.broadcast(bit_map(level))
+    repeated = bit_map(level)
+    shared = context.broadcast(repeated)
     runs = stored(frequent_runs(texts, RUNS_FROM, shared), "runs")
     shared.destroy()
     lengths, longest = [4, 6, 8, 12], RUNS_FROM - 1 if totals.tokens else 0
@@ -379,22 +389,53 @@ def train(docs: DataFrame, text_col: str = "text") -> tuple[Totals, DataFrame]:
         F.max("n").alias("n"), F.max("base").alias("base"),
         *[F.coalesce(F.sum(x), F.lit(0.0)).alias(x) for x in ("weight", "rest")])
     rare = listed.filter(F.col("n") < LEAST_COUNT).fillna(0.0, "rest")  # no contexts
-    return totals._replace(longest=longest), stored(weights.union(rare), "weights")
+    return totals._replace(longest=longest, repeated=repeated), stored(weights.union(rare), "weights")
 
 
-def weighted_strings(codes, places, sizes, longest: int):
-    """Yield (length, ends, strings) for all strings of the texts that may have a weight."""
+def weighted_strings(codes, places, longest: int, repeated):
+    """Yield (length, ends, strings) for all strings of the texts that may have a weight.
+
+    Beyond RUNS_FROM words these lie in runs of words that ``repeated``, the map
+    of the frequent strings of that length, covers.
+    """
     if not longest:
         return
-    for length, ends, strings in contexts(codes, places, np.repeat(sizes, sizes)):
+    strings = codes
+    for length in range(1, RUNS_FROM + 1):
+        ends = np.flatnonzero(places >= length - 1)
+        yield length, ends, strings[ends]
+        if length < RUNS_FROM:
+            strings = longer(strings, codes)
+    at, places, sizes = runs_of((places >= RUNS_FROM - 1) & marked(repeated, strings), RUNS_FROM)
+    codes = codes[at]
+    # What follows a run counts for its last context.
+    for length, ends, strings in contexts(codes, places, np.repeat(sizes + 1, sizes)):
         if length > longest:
             return
-        yield length, ends, strings
-        if length >= RUNS_FROM - 1:  # shorter contexts with a next word are contexts, too
+        if length >= RUNS_FROM:
+            yield length, at[ends], strings
             inside = ends + 1 < len(codes)
             ends, strings = ends[inside] + 1, strings[inside]
             inside = places[ends] > 0
-            yield length + 1, ends[inside], mixed(strings[inside]) ^ codes[ends[inside]]
+            yield length + 1, at[ends[inside]], mixed(strings[inside]) ^ codes[ends[inside]]
+
+
+def key_groups(keys: np.ndarray) -> np.ndarray:
+    """Where the keys of each combination of leading bits start in sorted ``keys``."""
+    return np.searchsorted(keys, np.arange(-1 << 20, 1 << 20) << 43)
+
+
+def look_up(keys: np.ndarray, groups: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Places of the first keys that are not below the wanted ones; the last key is the greatest long.
+
+    Keys are hashes, so that each group holds few.
+    """
+    at = groups[(wanted >> 43) + (1 << 20)]
+    below = np.flatnonzero(keys[at] < wanted)
+    while len(below):
+        at[below] += 1
+        below = below[keys[at[below]] < wanted[below]]
+    return at
 
 
 def score_texts(docs: DataFrame, model: tuple[Totals, DataFrame], id_col: str = "doc_id",
@@ -408,24 +449,26 @@ def score_texts(docs: DataFrame, model: tuple[Totals, DataFrame], id_col: str =
     other columns are ignored. A model trained on nothing knows no token.
     """
     totals, weights = model
+    longest = totals.longest
     weights = weights.select("key", "n", "base", (F.col("weight") + F.col("rest")).alias("weight"))
     top = collected(weights.orderBy(F.desc("n"), "key").limit(FREQUENT).orderBy("key"))
-    keys = top["key"].to_numpy(np.int64)
+    keys = np.append(top["key"].to_numpy(np.int64), np.iinfo(np.int64).max)
     shared = docs.sparkSession.sparkContext.broadcast((
-        bit_map(weights), keys, top["base"].to_numpy(np.float64),
-        top["weight"].to_numpy(np.float64)))
+        bit_map(weights), totals.repeated, keys, key_groups(keys),
+        np.append(top["base"].to_numpy(np.float64), np.nan),
+        np.append(top["weight"].to_numpy(np.float64), 0)))
 
     def run(batches):
-        bits, keys, bases, listed = shared.value
+        bits, repeated, keys, groups, bases, listed = shared.value
         for batch in batches:
             for row, codes, places, sizes in tokens(batch.column(1)):
                 text = np.repeat(np.arange(len(sizes)), sizes)
                 known, base, score = np.zeros((3, len(sizes)))
                 rare = []
-                for length, ends, strings in weighted_strings(codes, places, sizes, totals.longest):
+                for length, ends, strings in weighted_strings(codes, places, longest, repeated):
                     at = marked(bits, strings)
                     wanted, owner = strings[at].view(np.int64), text[ends[at]]
-                    found = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+                    found = look_up(keys, groups, wanted)
                     hit = keys[found] == wanted
                     rare.append((owner[~hit], wanted[~hit]))
                     found, owner = found[hit], owner[hit]

@@ -35,6 +35,14 @@ def test_pieces_of_a_long_text_give_the_same_ngrams(monkeypatch):
     assert total() == whole
 
 
+def test_look_up_finds_all_keys_and_no_others():
+    last = np.iinfo(np.int64).max
+    keys = np.unique(np.append(np.random.default_rng(1).integers(-last, last, 5000), [-last - 1, 7, 8, 9, last]))
+    wanted = np.concatenate([keys, keys[:-1] + 1, keys[1:] - 1])
+    found = language_model.look_up(keys, language_model.key_groups(keys), wanted)
+    assert (found == np.searchsorted(keys, wanted)).all()
+
+
 def split_words(text):
     return (text or "").encode().lower().split()
 
@@ -84,7 +92,7 @@ def next_log(model, weights, text):
         codes = codes[:-1]
     log, last = model[0].log_unseen, len(codes) - 1
     for _, ends, strings in language_model.weighted_strings(
-            codes, np.arange(len(codes)), np.array([len(codes)]), model[0].longest):
+            codes, np.arange(len(codes)), model[0].longest, model[0].repeated):
         for end, key in zip(ends, strings.view("int64")):
             weight, rest = weights.get(int(key), (0, 0))
             log += weight * (end == last) + rest * (end == last - 1)
