@@ -25,7 +25,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -446,7 +446,9 @@ def score_texts(docs: DataFrame, model: tuple[Totals, DataFrame], id_col: str =
     n_known (tokens seen in training), train_tokens, base_score (log10
     probability by word frequency alone) and score (by the tree). A missing
     text counts as empty and has only its end. Repeated rows are scored each;
-    other columns are ignored. A model trained on nothing knows no token.
+    other columns are ignored. A model trained on nothing knows no token. Store
+    ``docs`` first if shuffles made them: a task that is run again must see the
+    same rows in the same order.
     """
     totals, weights = model
     longest = totals.longest
@@ -479,31 +481,41 @@ def score_texts(docs: DataFrame, model: tuple[Totals, DataFrame], id_col: str =
                         base += np.bincount(owner, np.where(is_word, bases[found], 0), len(sizes))
                 owner, left = (np.concatenate(x) for x in zip(*rare)) if rare else (
                     np.empty(0, np.int64), np.empty(0, np.int64))
-                bounds = np.append(0, np.cumsum(np.bincount(owner, minlength=len(sizes))))
-                yield pa.RecordBatch.from_arrays([
+                rows = batch.column(2).slice(row, len(sizes))
+                own = pa.StructArray.from_arrays([
                     batch.column(0).slice(row, len(sizes)), pa.array(sizes - 1),
-                    pa.array(known.astype(np.int64)), pa.array(base), pa.array(score),
-                    pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(
-                        left[np.argsort(owner, kind="stable")]))], schema.names)
-
-    schema = T.StructType([
+                    pa.array(known.astype(np.int64)), pa.array(base), pa.array(score)],
+                    schema["own"].dataType.names)
+                # Texts spread over all tasks of the join by a scattered row number.
+                yield pa.RecordBatch.from_arrays([rows, pa.array(mixed(
+                    rows.to_numpy().view(np.uint64)).view(np.int64)), own], schema.names)
+                yield pa.RecordBatch.from_arrays([rows.take(pa.array(owner)), pa.array(left), pa.nulls(
+                    len(left), own.type)], schema.names)
+
+    own = T.StructType([
         T.StructField("id", docs.schema[id_col].dataType), T.StructField("n_tokens", T.LongType()),
         T.StructField("n_known", T.LongType()), T.StructField("base_score", T.DoubleType()),
-        T.StructField("score", T.DoubleType()), T.StructField("rare", T.ArrayType(T.LongType()))])
-    scored = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-                    .mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()),
-                    "text-scores")
+        T.StructField("score", T.DoubleType())])
+    schema = T.StructType([T.StructField("row", T.LongType()), T.StructField("key", T.LongType()),
+                           T.StructField("own", own)])
+    scored = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                         F.monotonically_increasing_id().alias("row")).mapInArrow(run, schema)
     unsent = weights.filter(F.col("n") <= int(top["n"].min())) if len(top) else weights
-    rare = (scored.select("row", F.explode("rare").alias("key")).join(unsent.drop("n"), "key")
-            .groupBy("row").agg(F.sum("base").alias("base"), F.sum("weight").alias("weight"),
-                                F.count("base").alias("known")))
+    is_string = F.col("own").isNull()
+
+    def total(own: str, rare: Column) -> Column:
+        return F.sum(F.when(is_string, F.coalesce(rare, F.lit(0))).otherwise(F.col(f"own.{own}")))
+
     unseen = F.col("n_tokens") * totals.log_unseen
-    return scored.drop("rare").join(rare, "row", "left").select(
-        F.col("id").alias(id_col), "n_tokens",
-        (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(totals.tokens).cast("long").alias("train_tokens"),
-        (unseen + F.col("base_score") + F.coalesce("base", F.lit(0.0))).alias("base_score"),
-        (unseen + F.col("score") + F.coalesce("weight", F.lit(0.0))).alias("score"))
+    return (scored.join(unsent.drop("n"), "key", "left").groupBy("row").agg(
+        F.first("own.id", ignorenulls=True).alias("id"), F.sum("own.n_tokens").alias("n_tokens"),
+        total("n_known", F.col("base").isNotNull().cast("long")).alias("n_known"),
+        total("base_score", F.col("base")).alias("base_score"),
+        total("score", F.col("weight")).alias("score"))
+        .select(F.col("id").alias(id_col), "n_tokens", "n_known",
+                F.lit(totals.tokens).cast("long").alias("train_tokens"),
+                (unseen + F.col("base_score")).alias("base_score"),
+                (unseen + F.col("score")).alias("score")))
 
 
 HELD_OUT_OF = 5
