@@ -1,7 +1,7 @@
 """Check batches that arrive as deliveries of their own, so that a broken one fails alone.
 
 A landing folder holds one folder ``batch_id=<id>`` per delivery. Every file's
-schema is read before any row. A delivery that lacks a declared column, or
+schema is checked before any row is read. A delivery that lacks a declared column, or
 carries it with another type, becomes a failed row with an alert and an incident;
 all sound deliveries are checked and published together, in one scan.
 """
@@ -11,7 +11,9 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +28,38 @@ BATCH = T.StructType([schemas.RAW_ORDERS["batch_id"]])
 # Schemas are read by small jobs of their own; this many run at a time.
 SCHEMA_READERS = 16
 
+# Tasks hold files up to this size in memory to compare their layouts. The schema
+# of a larger file is read on its own.
+LAYOUT_BYTES = 32 << 20
+
+
+def file_layouts(files: DataFrame) -> DataFrame:
+    """``path`` and ``layout`` of Parquet files, given with their ``content``.
+
+    The layout is all that Spark derives a schema from: the columns in the file's
+    footer and the types that Spark noted there. A file without a readable footer
+    has its path as its layout.
+    """
+    # A file ends with its footer, the footer's length (4 bytes, lowest first) and 4 more bytes.
+    size = F.hex(F.expr("substring(content, -8, 4)"))
+    size = F.conv(F.concat(*[F.substring(size, i, 2) for i in (7, 5, 3, 1)]), 16, 10).cast("bigint") + 8
+    size = F.least(size, F.col("length")).cast("int")
+    ends = files.select("path", F.col("content").substr(-size, size).alias("footer"))
+
+    def layout(path: str, footer: bytes) -> str:
+        try:
+            found = pq.read_metadata(pa.BufferReader(footer))
+        except (pa.ArrowInvalid, OSError):
+            return path
+        columns = repr(found.schema).split("\n", 1)[1]  # its first line is the object's address
+        return columns + str((found.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata"))
+
+    def layouts(batches):
+        for pdf in batches:
+            yield pdf[["path"]].assign(layout=[layout(p, bytes(f)) for p, f in zip(pdf.path, pdf.footer)])
+
+    return ends.mapInPandas(layouts, "path string, layout string")
+
 
 class DeliveryCheck(Workflow):
     """A check run over the deliveries of a landing folder."""
@@ -36,28 +70,41 @@ class DeliveryCheck(Workflow):
         super().__init__(spark, data_dir, **options)
         self.landing = landing.rstrip("/")
 
-    def read(self, files: list[str], schema: T.StructType) -> DataFrame:
-        if not files:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", self.landing).parquet(*files) \
+    def read(self, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).option("pathGlobFilter", "*.parquet").parquet(self.landing) \
             .select(*schema.fieldNames())
 
     @cached_property
-    def files(self) -> dict[str, str | None]:
-        """Every landed file with what is wrong with its schema."""
+    def wrong_schemas(self) -> DataFrame:
+        """``batch_id, reason`` of the deliveries with a broken file.
+
+        Files of equal layout have equal schemas, so Spark reads one of each.
+        """
         found = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet") \
-            .option("recursiveFileLookup", True).load(self.landing).select("path")
+            .option("recursiveFileLookup", True).load(self.landing)
+        large = found.filter(F.col("length") > LAYOUT_BYTES).select("path", F.col("path").alias("layout"))
+        files = cut_lineage(file_layouts(found.filter(F.col("length") <= LAYOUT_BYTES)).unionByName(large))
 
-        def problem(path: str) -> str | None:
-            schema = T.StructType(self.spark.read.parquet(path).schema.fields + BATCH.fields)
+        def problem(file) -> tuple[str, str | None]:
+            schema = T.StructType(self.spark.read.parquet(file.path).schema.fields + BATCH.fields)
             try:
                 tables.check_declared(schema, schemas.RAW_ORDERS, "broken delivery")
             except tables.SchemaMismatch as mismatch:
-                return str(mismatch)
+                return file.layout, str(mismatch)
+            return file.layout, None
 
-        paths = [r.path for r in found.toLocalIterator()]
+        examples = files.groupBy("layout").agg(F.min("path").alias("path")).collect()
         with ThreadPoolExecutor(SCHEMA_READERS) as readers:
-            return dict(zip(paths, readers.map(problem, paths)))
+            wrong = [found for found in readers.map(problem, examples) if found[1]]
+        wrong = self.spark.createDataFrame(wrong, "layout string, reason string")
+        batch_id = F.regexp_extract("path", "batch_id=([0-9-]+)/[^/]*$", 1).cast("bigint")
+        return cut_lineage(files.join(wrong, "layout").groupBy(batch_id.alias("batch_id")).agg(
+            F.min("reason").alias("reason")))
+
+    @cached_property
+    def is_broken(self) -> Column:
+        """Whether a row's delivery is broken; as a list of folders, so that Spark opens no others."""
+        return F.col("batch_id").isin([r.batch_id for r in self.wrong_schemas.select("batch_id").collect()])
 
     @cached_property
     def failures(self) -> DataFrame:
@@ -65,25 +112,14 @@ class DeliveryCheck(Workflow):
 
         One broken file fails its delivery, whose rows are counted over all its files.
         """
-        reasons = {}
-        for path, reason in self.files.items():
-            if reason:
-                folder = path.rsplit("/", 1)[0]
-                reasons[folder] = min(reason, reasons.get(folder, reason))
-        self.broken = set(reasons)
-        rows = self.read([p for p in self.files if p.rsplit("/", 1)[0] in reasons], BATCH)
-        known = self.spark.createDataFrame(
-            [(int(folder.rsplit("=", 1)[1]), reason) for folder, reason in reasons.items()],
-            "batch_id bigint, reason string")
+        rows = self.read(BATCH).filter(self.is_broken)
         return cut_lineage(rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows")).join(
-            known, "batch_id").select("batch_id", "reason", "rows"))
+            self.wrong_schemas, "batch_id").select("batch_id", "reason", "rows"))
 
     @cached_property
     def raw(self) -> DataFrame:
         """Rows of all sound deliveries."""
-        self.failures
-        return self.read([p for p in self.files if p.rsplit("/", 1)[0] not in self.broken],
-                         schemas.RAW_ORDERS)
+        return self.read(schemas.RAW_ORDERS).filter(~self.is_broken)
 
     @property
     def history(self) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from batchguard import schemas
-from batchguard.plans import diagnose, serve
+from batchguard.plans import deliveries, diagnose, serve
 from batchguard.plans.deliveries import DeliveryCheck, check_deliveries
 from batchguard.plans.workflow import ALERT_SCHEMA, Workflow
 from batchguard.sources import tables, zones
@@ -206,3 +206,19 @@ def test_broken_deliveries_fail_alone(spark, own_copy, tmp_path):
     assert run.alerts_written().count() == run.logged_incidents().count() == 2
     published = {r[0] for r in run.read_curated().select("batch_id").distinct().collect()}
     assert published == {b for b in want if want[b].publishable and b in ids} - {lacking, mistyped}
+
+
+@pytest.mark.parametrize("largest", [deliveries.LAYOUT_BYTES, 0])
+def test_schemas_are_read_once_per_layout(spark, own_copy, tmp_path, monkeypatch, largest):
+    landing = f"{tmp_path}/landing"
+    raw = tables.read_raw_orders(spark, own_copy).filter("batch_id IS NOT NULL")
+    ids = sorted(r[0] for r in raw.select("batch_id").distinct().collect())
+    sound, lacking = raw.filter(F.col("batch_id") != ids[0]), raw.filter(F.col("batch_id") == ids[0])
+    sound.coalesce(1).write.partitionBy("batch_id").parquet(landing)
+    lacking.drop("units").coalesce(1).write.mode("append").partitionBy("batch_id").parquet(landing)
+    read, check = [], tables.check_declared
+    monkeypatch.setattr(deliveries, "LAYOUT_BYTES", largest)
+    monkeypatch.setattr(tables, "check_declared", lambda *args: (read.append(args), check(*args)))
+    wrong = DeliveryCheck(spark, own_copy, landing).wrong_schemas.collect()
+    assert [(r.batch_id, r.reason) for r in wrong] == [(ids[0], "broken delivery: missing column units")]
+    assert len(read) == (2 if largest else len(ids))
