@@ -74,3 +74,12 @@ def test_job_error_is_logged_once(spark, small):
             spark.conf.unset("batchguard.zones")
         else:
             spark.conf.set("batchguard.zones", previous)
+
+
+@pytest.mark.parametrize("write", [zones.write_run, zones.overwrite_partitions])
+def test_many_small_partitions_are_written_by_several_tasks(spark, tmp_path, write):
+    table = spark.range(40).withColumnRenamed("id", "batch_id").withColumn("v", F.lit(1))
+    write(table, f"{tmp_path}/zone", ["batch_id"], small=True)
+    files = [f.name for f in tmp_path.glob("zone/batch_id=*/*.parquet")]
+    assert len(files) == 40
+    assert len({name.split("-")[1] for name in files}) > 2
