@@ -84,6 +84,27 @@ def test_failing_rows_name_every_broken_rule(spark):
     assert row_verdicts.failing_rows(orders(spark, []), known, rules).count() == 0
 
 
+def test_failing_rows_shuffles_order_rows_at_most_once(spark, capsys):
+    rules = [Rule(1, "c", "alone", "is_unique", ("order_id",)),
+             Rule(2, "c", "pair_alone", "is_unique", ("customer_id", "order_id"))]
+    rows = orders(spark, [(b, i, None if i > 7 else i // 2 if b < 3 else i, 1.0, "1", "f", DAY)
+                          for b in range(9) for i in range(10)])
+    known = batches(spark, [(b, "c", "s", b + 1, True, 1) for b in range(9)])
+    small = {"batchguard.broadcastRows": "9", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key, None) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        found = row_verdicts.failing_rows(rows, known, rules)
+        found.explain()
+        got = Counter((r.batch_id, r.ingest_seq, tuple(r.broken_rules)) for r in found.collect())
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert got == Counter((b, i, ("alone", "pair_alone")) for b in range(3) for i in range(8))
+    assert capsys.readouterr().out.count("SortMergeJoin") == 1
+
+
 def largest_gap(own, pool):
     points = set(own) | set(pool)
     return max(abs(sum(v <= x for v in own) / len(own) - sum(v <= x for v in pool) / len(pool))
