@@ -39,9 +39,11 @@ SMOOTHING = 5.0
 # Most frequent strings whose weights are sent to every task.
 FREQUENT = 1 << 20
 MAP_BITS = 28  # at most
+SECOND_PLACE = 0x5E3779B1  # odd factor that scatters a key to its second place in a map
 # From contexts of this length on, only the runs of words that frequent strings cover are read.
 RUNS_FROM = 4
-PIECE = 1 << 21  # bytes of text handled at once, unless one text is longer
+PIECE = 1 << 20  # bytes of text handled at once, unless one text is longer
+GROUP_STRINGS = 1 << 20  # strings counted together, about
 START, END = np.uint64(1), np.uint64(2)
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
 # A-Z count as a-z; white space adds nothing to a word.
@@ -110,17 +112,30 @@ def longer(strings: np.ndarray, codes: np.ndarray) -> np.ndarray:
 
 
 def marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = keys >> np.uint64(62 - len(bits).bit_length())
-    return (bits[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)
-            & np.uint8(1)).astype(bool)
+    """Whether a map from ``bit_map`` may hold the keys."""
+    def is_set(at):
+        return (bits[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)
+                & np.uint8(1)).astype(bool)
+
+    size = len(bits).bit_length() + 2
+    found = is_set(keys >> np.uint64(64 - size))
+    likely = np.flatnonzero(found)
+    scattered = (keys[likely] >> np.uint64(32)) * np.uint64(SECOND_PLACE) & np.uint64(0xFFFFFFFF)
+    found[likely] = is_set(scattered >> np.uint64(32 - size))
+    return found
 
 
 def bit_map(keys: DataFrame) -> np.ndarray:
-    """Bit map of the leading bits of all keys, with 32 places or more for each while it can."""
+    """Bit map of the leading halves of all keys, with 32 places or more for each while it can.
+
+    Each key marks two places, so that few others pass even when the map is rather full.
+    """
     size = min(MAP_BITS, max(10, (32 * keys.count()).bit_length()))
-    bit = F.shiftrightunsigned("key", 64 - size)
-    found = collected(keys.select(F.shiftright(bit, 6).alias("place"), F.expr(
-        f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - size}) & 63 as int))").alias("bit"))
+    half = F.shiftrightunsigned("key", 32)
+    second = F.shiftright((half * SECOND_PLACE).bitwiseAND(0xFFFFFFFF), 32 - size)
+    places = keys.select(F.explode(F.array(F.shiftright(half, 32 - size), second)).alias("at"))
+    found = collected(places.select(F.shiftright("at", 6).alias("place"), F.expr(
+        "shiftleft(1L, cast(at & 63 as int))").alias("bit"))
         .groupBy("place").agg(F.bit_or("bit").alias("bits")))
     bits = np.zeros(1 << (size - 6), "<u8")
     bits[found["place"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
@@ -170,44 +185,73 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def longer_strings(texts: DataFrame, length: int, shared, wanted=None) -> DataFrame:
-    """All strings one word longer than ``length`` that may be frequent: (key, context).
+def longer_strings(column: pa.Array, length: int, bits: np.ndarray):
+    """Yield all strings one word longer than ``length`` that may be frequent, and their contexts.
 
-    ``shared`` maps the frequent strings of ``length`` words and ``wanted``, if
-    given, the longer ones to return.
+    They come for some texts at a time. ``bits`` maps the frequent strings of ``length`` words.
     """
-    def run(batches):
-        for batch in batches:
-            for _, codes, places, _ in tokens(batch.column(0)):
-                strings, ends = frequent_ends(codes, places, length, shared.value)
-                # Both the string without its last and without its first word must be frequent.
-                at = np.flatnonzero(ends[:-1] & ends[1:] & (places[1:] >= length))
-                keys = mixed(strings[at]) ^ codes[at + 1]
-                if wanted is not None:
-                    kept = marked(wanted.value, keys)
-                    at, keys = at[kept], keys[kept]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), pa.array(strings[at].view(np.int64))],
-                    ["key", "context"])
+    for _, codes, places, _ in tokens(column):
+        strings, ends = frequent_ends(codes, places, length, bits)
+        # Both the string without its last and without its first word must be frequent.
+        at = np.flatnonzero(ends[:-1] & ends[1:] & (places[1:] >= length))
+        yield mixed(strings[at]) ^ codes[at + 1], strings[at]
 
-    return texts.mapInArrow(run, "key long, context long")
 
+def without_surplus(values: np.ndarray) -> np.ndarray:
+    """Sorted values with LEAST_COUNT copies of each at most, which show that it is frequent."""
+    return values[np.append(np.ones(min(LEAST_COUNT, len(values)), bool),
+                            values[LEAST_COUNT:] != values[:-LEAST_COUNT])]
 
-def frequent_map(texts: DataFrame, length: int, shared) -> np.ndarray:
+
+def frequent_map(texts: DataFrame, length: int, shared, n_tokens: int) -> np.ndarray:
     """Bit map of the strings one word longer than ``length`` that may be frequent.
 
-    It counts halves of their hashes: most strings are rare, and halves take little room.
+    It counts halves of their hashes: most strings are rare, and halves take little
+    room. They are shuffled in sorted runs, one for each group of neighbouring
+    halves, as a row for every string would cost far more. ``n_tokens`` sets the
+    number of groups, so that each stays small.
     """
-    half = F.shiftright("key", 32).cast("int").alias("half")
-    return bit_map(stored(longer_strings(texts, length, shared).groupBy(half).count()
-                          .filter(F.col("count") >= LEAST_COUNT)
-                          .select(F.shiftleft(F.col("half").cast("long"), 32).alias("key")), "halves"))
+    bits = max(0, n_tokens // GROUP_STRINGS).bit_length()
+
+    def pack(batches):
+        starts = np.arange(1 << bits, dtype=np.uint64) << np.uint64(32 - bits)
+        for batch in batches:
+            for keys, _ in longer_strings(batch.column(0), length, shared.value):
+                halves = without_surplus(np.sort((keys >> np.uint64(32)).astype(np.uint32)))
+                bounds = np.append(np.searchsorted(halves, starts.astype(np.uint32)), len(halves))
+                runs = pa.Array.from_buffers(pa.binary(), len(starts), [
+                    None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(halves)])
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(starts), dtype=np.int32)), runs],
+                                                 ["group", "halves"])
+
+    def count(group: pa.Table) -> pa.Table:
+        halves = np.sort(np.concatenate([np.frombuffer(run.as_buffer(), np.uint32)
+                                         for run in group.column("halves")]))
+        frequent = halves[LEAST_COUNT - 1:][halves[LEAST_COUNT - 1:] == halves[:1 - LEAST_COUNT]]
+        keys = np.unique(frequent).astype(np.uint64) << np.uint64(32)
+        return pa.table({"key": keys.view(np.int64)})
+
+    return bit_map(stored(texts.mapInArrow(pack, "group int, halves binary")
+                          .groupBy("group").applyInArrow(count, "key long"), "halves"))
 
 
 def count_longer(texts: DataFrame, length: int, shared, wanted) -> DataFrame:
-    """Frequent strings one word longer than ``length``: (key, context, n)."""
-    return (longer_strings(texts, length, shared, wanted).groupBy("key")
-            .agg(F.max("context").alias("context"), F.count("*").alias("n"))
+    """Frequent strings one word longer than ``length``: (key, context, n).
+
+    ``shared`` maps the frequent strings of ``length`` words and ``wanted`` the
+    longer ones that may be frequent.
+    """
+    def run(batches):
+        for batch in batches:
+            for keys, strings in longer_strings(batch.column(0), length, shared.value):
+                kept = marked(wanted.value, keys)
+                keys, first, n = np.unique(keys[kept], return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys.view(np.int64)), pa.array(strings[kept][first].view(np.int64)),
+                     pa.array(n)], ["key", "context", "n"])
+
+    return (texts.mapInArrow(run, "key long, context long, n long").groupBy("key")
+            .agg(F.max("context").alias("context"), F.sum("n").alias("n"))
             .filter(F.col("n") >= LEAST_COUNT))
 
 
@@ -366,7 +410,7 @@ def train(docs: DataFrame, text_col: str = "text") -> tuple[Totals, DataFrame]:
         shared = context.broadcast(bit_map(level))
         below = level.select(F.col("key").alias("context"), F.col("tail").alias("context_tail"),
                              F.col("n").alias("total"))
-        wanted = context.broadcast(frequent_map(texts, length, shared))
+        wanted = context.broadcast(frequent_map(texts, length, shared, totals.tokens))
         level = grow(count_longer(texts, length, shared, wanted).join(below, "context").withColumn(
             "tail", without_first("key", "context", "context_tail")), level)
         weights = weights.union(weights_of(level))

@@ -169,3 +169,32 @@ def test_exceptions_cover_only_the_words_inside_them():
     found = [toxicity.measure(t, lexicon, spared)[0] for t in
              ("not bad", "bad luck", "so bad", "not bad but bad", "bad luck not bad luck", "not good, bad")]
     assert found == [0.0, 0.0, 1.0, 1.0, 0.0, 1.0]
+
+
+def test_frequent_strings_are_found_over_all_groups_and_pieces(spark, monkeypatch):
+    texts = spark.createDataFrame([(" ".join(f"w{j}" for j in range(i, i + 40)),) for i in range(0, 400, 3)],
+                                  "text string").repartition(3)
+    _, every, _, _ = next(language_model.tokens(pa.array([r["text"] for r in texts.collect()])))
+    everything = spark.sparkContext.broadcast(language_model.bit_map(
+        spark.createDataFrame([(int(x),) for x in np.unique(every).view(np.int64)], "key long")))
+    counts = Counter(int(x) for x in np.concatenate([keys for keys, _ in language_model.longer_strings(
+        pa.array([r["text"] for r in texts.collect()]), 1, everything.value)]))
+    frequent = {x for x, n in counts.items() if n >= language_model.LEAST_COUNT}
+    assert 0 < len(frequent) < len(counts)
+    monkeypatch.setattr(language_model, "GROUP_STRINGS", 100)
+    found = language_model.frequent_map(texts, 1, everything, len(every))
+    keys = np.array(sorted(counts), np.uint64)
+    assert {int(x) for x in keys[language_model.marked(found, keys)]} >= frequent
+    assert language_model.marked(found, keys).sum() < len(keys)
+    wanted = spark.sparkContext.broadcast(found)
+    got = language_model.count_longer(texts, 1, everything, wanted).collect()
+    assert {r["key"] % 2**64: r["n"] for r in got} == {x: counts[x] for x in frequent}
+
+
+def test_full_map_holds_back_most_other_strings(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "MAP_BITS", 14)
+    keys = language_model.mixed(np.arange(1, 41_001, dtype=np.uint64))
+    own, others = keys[:1000], keys[1000:]
+    bits = language_model.bit_map(spark.createDataFrame([(int(x),) for x in own.view(np.int64)], "key long"))
+    assert language_model.marked(bits, own).all()
+    assert language_model.marked(bits, others).mean() < 0.03  # one place for each key lets 6% pass
