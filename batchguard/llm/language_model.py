@@ -25,11 +25,12 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from batchguard.llm.common import bucket, collected, read_documents, stored
+from batchguard.llm.common import bucket, read_documents, stored
 
 LEAST_COUNT = 4
 # Least mean log ratio (nats) between a state's and its parent's distribution.
@@ -39,6 +40,7 @@ SMOOTHING = 5.0
 # Most frequent strings whose weights are sent to every task.
 FREQUENT = 1 << 20
 MAP_BITS = 28  # at most
+BLOCK_BITS = 22  # of a map, filled by one task
 SECOND_PLACE = 0x5E3779B1  # odd factor that scatters a key to its second place in a map
 # From contexts of this length on, only the runs of words that frequent strings cover are read.
 RUNS_FROM = 4
@@ -128,18 +130,36 @@ def marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def bit_map(keys: DataFrame) -> np.ndarray:
     """Bit map of the leading halves of all keys, with 32 places or more for each while it can.
 
-    Each key marks two places, so that few others pass even when the map is rather full.
+    Each key marks two places, so that few others pass even when the map is rather
+    full. Tasks fill blocks of the map, so that only the map itself is collected.
     """
     size = min(MAP_BITS, max(10, (32 * keys.count()).bit_length()))
-    half = F.shiftrightunsigned("key", 32)
-    second = F.shiftright((half * SECOND_PLACE).bitwiseAND(0xFFFFFFFF), 32 - size)
-    places = keys.select(F.explode(F.array(F.shiftright(half, 32 - size), second)).alias("at"))
-    found = collected(places.select(F.shiftright("at", 6).alias("place"), F.expr(
-        "shiftleft(1L, cast(at & 63 as int))").alias("bit"))
-        .groupBy("place").agg(F.bit_or("bit").alias("bits")))
-    bits = np.zeros(1 << (size - 6), "<u8")
-    bits[found["place"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
-    return bits.view(np.uint8)
+    inside = min(size, BLOCK_BITS)
+
+    def pack(batches):
+        for batch in batches:
+            half = batch.column(0).to_numpy().view(np.uint64) >> np.uint64(32)
+            second = half * np.uint64(SECOND_PLACE) & np.uint64(0xFFFFFFFF)
+            places = np.sort((np.append(half, second) >> np.uint64(32 - size)).astype(np.uint32))
+            blocks, first = np.unique(places >> np.uint32(inside), return_index=True)
+            bounds = (4 * np.append(first, len(places))).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(blocks.astype(np.int32)), pa.Array.from_buffers(
+                pa.binary(), len(blocks), [None, pa.py_buffer(bounds), pa.py_buffer(places)])],
+                ["block", "places"])
+
+    def fill(group: pa.Table) -> pa.Table:
+        is_set = np.zeros(1 << inside, bool)
+        for run in group.column("places"):
+            is_set[np.frombuffer(run.as_buffer(), np.uint32) & np.uint32((1 << inside) - 1)] = True
+        return pa.table({"block": group.column("block").slice(0, 1),
+                         "bits": [np.packbits(is_set, bitorder="little").tobytes()]})
+
+    found = (keys.select("key").mapInArrow(pack, "block int, places binary")
+             .groupBy("block").applyInArrow(fill, "block int, bits binary").toArrow())
+    bits = np.zeros((1 << (size - inside), 1 << (inside - 3)), np.uint8)
+    for block, part in zip(found.column("block").to_pylist(), found.column("bits")):
+        bits[block] = np.frombuffer(part.as_buffer(), np.uint8)
+    return bits.reshape(-1)
 
 
 def frequent_ends(codes, places, length: int, bits) -> tuple[np.ndarray, np.ndarray]:
@@ -466,7 +486,7 @@ def weighted_strings(codes, places, longest: int, repeated):
 
 def key_groups(keys: np.ndarray) -> np.ndarray:
     """Where the keys of each combination of leading bits start in sorted ``keys``."""
-    return np.searchsorted(keys, np.arange(-1 << 20, 1 << 20) << 43)
+    return np.searchsorted(keys, np.arange(-1 << 20, 1 << 20) << 43).astype(np.int32)
 
 
 def look_up(keys: np.ndarray, groups: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -497,12 +517,15 @@ def score_texts(docs: DataFrame, model: tuple[Totals, DataFrame], id_col: str =
     totals, weights = model
     longest = totals.longest
     weights = weights.select("key", "n", "base", (F.col("weight") + F.col("rest")).alias("weight"))
-    top = collected(weights.orderBy(F.desc("n"), "key").limit(FREQUENT).orderBy("key"))
-    keys = np.append(top["key"].to_numpy(np.int64), np.iinfo(np.int64).max)
+    bits = bit_map(weights)
+    top = weights.orderBy(F.desc("n"), "key").limit(FREQUENT).orderBy("key").toArrow()
+    keys = np.append(top.column("key").to_numpy(), np.iinfo(np.int64).max)
+    least = pc.min(top.column("n")).as_py()
     shared = docs.sparkSession.sparkContext.broadcast((
-        bit_map(weights), totals.repeated, keys, key_groups(keys),
-        np.append(top["base"].to_numpy(np.float64), np.nan),
-        np.append(top["weight"].to_numpy(np.float64), 0)))
+        bits, totals.repeated, keys, key_groups(keys),
+        np.append(top.column("base").to_numpy(), np.nan),
+        np.append(top.column("weight").to_numpy(), 0)))
+    del bits, top
 
     def run(batches):
         bits, repeated, keys, groups, bases, listed = shared.value
@@ -544,7 +567,7 @@ def score_texts(docs: DataFrame, model: tuple[Totals, DataFrame], id_col: str =
                            T.StructField("own", own)])
     scored = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                          F.monotonically_increasing_id().alias("row")).mapInArrow(run, schema)
-    unsent = weights.filter(F.col("n") <= int(top["n"].min())) if len(top) else weights
+    unsent = weights if least is None else weights.filter(F.col("n") <= least)
     is_string = F.col("own").isNull()
 
     def total(own: str, rare: Column) -> Column:

@@ -198,3 +198,17 @@ def test_full_map_holds_back_most_other_strings(spark, monkeypatch):
     bits = language_model.bit_map(spark.createDataFrame([(int(x),) for x in own.view(np.int64)], "key long"))
     assert language_model.marked(bits, own).all()
     assert language_model.marked(bits, others).mean() < 0.03  # one place for each key lets 6% pass
+
+
+def test_only_the_map_itself_is_collected(spark, monkeypatch):
+    keys = spark.range(1 << 18).selectExpr("xxhash64(id) AS key")
+    fetched, fetch = [], type(keys).toArrow
+
+    def counted(df):
+        fetched.append(fetch(df))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(keys), "toArrow", counted)
+    bits = language_model.bit_map(keys)
+    assert language_model.marked(bits, fetch(keys).column("key").to_numpy().view(np.uint64)).all()
+    assert sum(table.nbytes for table in fetched) < 1.1 * len(bits)
