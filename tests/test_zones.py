@@ -83,3 +83,17 @@ def test_many_small_partitions_are_written_by_several_tasks(spark, tmp_path, wri
     files = [f.name for f in tmp_path.glob("zone/batch_id=*/*.parquet")]
     assert len(files) == 40
     assert len({name.split("-")[1] for name in files}) > 2
+
+
+def test_folders_of_many_batches_are_listed_in_few_tasks(spark, tmp_path):
+    table = spark.range(80).withColumnRenamed("id", "batch_id").withColumn("v", F.lit(1))
+    zones.write_run(table, f"{tmp_path}/zone", ["batch_id"], small=True)
+    before = spark.conf.get(zones.LISTING_TASKS)
+    spark.sparkContext.setJobGroup("listing", "open a zone")
+    back = zones.read_zone(spark, f"{tmp_path}/zone", table.schema)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(s).numTasks for s in stages) <= 16
+    assert spark.conf.get(zones.LISTING_TASKS) == before
+    assert back.count() == 80
