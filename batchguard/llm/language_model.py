@@ -23,9 +23,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -335,13 +333,11 @@ def count_after(runs: DataFrame, lengths: list[int], shared) -> DataFrame:
             .filter((F.col("n") >= LEAST_COUNT) & F.col("key").isNotNull()))
 
 
-@F.pandas_udf(T.LongType())
-def without_first(key: pd.Series, context: pd.Series, context_tail: pd.Series) -> pd.Series:
+@F.arrow_udf(T.LongType())
+def without_first(key: pa.Array, context: pa.Array, context_tail: pa.Array) -> pa.Array:
     """The string without its first word, from its context's."""
-    def scattered(x):
-        return mixed(x.to_numpy(np.int64).view(np.uint64))
-
-    return key ^ (scattered(context) ^ scattered(context_tail)).view(np.int64)
+    key, context, context_tail = (x.to_numpy().view(np.uint64) for x in (key, context, context_tail))
+    return pa.array((key ^ mixed(context) ^ mixed(context_tail)).view(np.int64))
 
 
 def grow(strings: DataFrame, below: DataFrame) -> DataFrame:
@@ -502,6 +498,22 @@ def look_up(keys: np.ndarray, groups: np.ndarray, wanted: np.ndarray) -> np.ndar
     return at
 
 
+def among_most_frequent(weights: DataFrame, most: int) -> Column:
+    """Condition for about ``most`` of the most frequent strings, or all if there are fewer.
+
+    Counts decide, and the hash among strings with the last count that has room, so
+    that no task has to sort or hold the strings.
+    """
+    counts = weights.groupBy("n").agg(F.count("*").alias("strings"))
+    reached = F.sum("strings").over(Window.orderBy(F.desc("n")))
+    last = counts.withColumn("reached", reached).filter(F.col("reached") > most).orderBy(F.desc("n")).first()
+    if last is None:
+        return F.lit(True)
+    room = most - (last["reached"] - last["strings"])
+    return (F.col("n") > last["n"]) | (
+        (F.col("n") == last["n"]) & (F.col("key") < (room << 64) // last["strings"] - (1 << 63)))
+
+
 def score_texts(docs: DataFrame, model: tuple[Totals, DataFrame], id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """Score every text with a trained tree.
@@ -518,9 +530,9 @@ def score_texts(docs: DataFrame, model: tuple[Totals, DataFrame], id_col: str =
     longest = totals.longest
     weights = weights.select("key", "n", "base", (F.col("weight") + F.col("rest")).alias("weight"))
     bits = bit_map(weights)
-    top = weights.orderBy(F.desc("n"), "key").limit(FREQUENT).orderBy("key").toArrow()
+    is_sent = among_most_frequent(weights, FREQUENT)
+    top = weights.filter(is_sent).drop("n").orderBy("key").toArrow()
     keys = np.append(top.column("key").to_numpy(), np.iinfo(np.int64).max)
-    least = pc.min(top.column("n")).as_py()
     shared = docs.sparkSession.sparkContext.broadcast((
         bits, totals.repeated, keys, key_groups(keys),
         np.append(top.column("base").to_numpy(), np.nan),
@@ -567,7 +579,7 @@ def score_texts(docs: DataFrame, model: tuple[Totals, DataFrame], id_col: str =
                            T.StructField("own", own)])
     scored = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                          F.monotonically_increasing_id().alias("row")).mapInArrow(run, schema)
-    unsent = weights if least is None else weights.filter(F.col("n") <= least)
+    unsent = weights.filter(~is_sent)
     is_string = F.col("own").isNull()
 
     def total(own: str, rare: Column) -> Column:

@@ -212,3 +212,31 @@ def test_only_the_map_itself_is_collected(spark, monkeypatch):
     bits = language_model.bit_map(keys)
     assert language_model.marked(bits, fetch(keys).column("key").to_numpy().view(np.uint64)).all()
     assert sum(table.nbytes for table in fetched) < 1.1 * len(bits)
+
+
+def test_strings_sent_to_tasks_are_chosen_without_a_sort_by_count(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"a b c d{i % 5} e{i % 7} f a b") for i in range(60)],
+                                 "doc_id long, text string")
+    model = language_model.train(docs)
+    weights, plans, fetch = model[1], [], type(docs).toArrow
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return fetch(df)
+
+    monkeypatch.setattr(type(docs), "toArrow", noted)
+    every = cases.by_id(language_model.score_texts(docs, model), "n_known", "base_score", "score")
+    monkeypatch.setattr(language_model, "FREQUENT", 10)
+    few = cases.by_id(language_model.score_texts(docs, model), "n_known", "base_score", "score")
+    assert len(every) == 60
+    for doc_id, values in every.items():
+        assert few[doc_id] == pytest.approx(values)
+    assert plans and not any("TakeOrdered" in plan for plan in plans)
+
+    total = weights.count()
+    assert weights.filter(language_model.among_most_frequent(weights, total)).count() == total
+    keys = language_model.mixed(np.arange(1, 10_001, dtype=np.uint64)).view(np.int64)
+    table = spark.createDataFrame([(int(x), 9 if i < 100 else 4) for i, x in enumerate(keys)], "key long, n long")
+    sent = table.filter(language_model.among_most_frequent(table, 5_000)).groupBy("n").count().collect()
+    sent = {r["n"]: r["count"] for r in sent}
+    assert sent[9] == 100 and 4_700 < sent[4] < 5_100
